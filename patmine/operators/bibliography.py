@@ -135,7 +135,7 @@ def publication_codes(bibliography: DataFrame) -> DataFrame:
 def cpc_cooccurrence(bibliography: DataFrame) -> DataFrame:
     """Publications carrying both codes, per unordered pair of distinct codes."""
     per_pub = publication_codes(bibliography).groupBy("publ_document_number").agg(
-        F.array_sort(F.collect_list("code")).alias("codes")
+        F.sort_array(F.collect_list("code")).alias("codes")
     )
     pairs = per_pub.select(
         F.explode(
@@ -160,7 +160,7 @@ def family_rollup(records: DataFrame) -> DataFrame:
     ).where(F.col("family_id").isNotNull())
     return rows.groupBy("family_id").agg(
         F.count_distinct("pub").alias("n_publications"),
-        F.array_sort(F.collect_set("country")).alias("countries"),
+        F.sort_array(F.collect_set("country")).alias("countries"),
         F.min("date").alias("earliest_date"),
     )
 
@@ -214,3 +214,13 @@ def refetch_list(responses: DataFrame) -> DataFrame:
         "response_file", "search_id", "range_begin", "range_end", "attempts",
         F.col("_last.http_status").alias("last_status"),
     )
+
+
+# Reference SQL (DuckDB dialect) for refetch_list.
+REFETCH_LIST_SQL = """
+SELECT response_file, min(search_id) AS search_id, min(range_begin) AS range_begin, min(range_end) AS range_end,
+       count(*) AS attempts, arg_max(http_status, (fetched_at, http_status)) AS last_status
+FROM search_responses
+GROUP BY response_file
+HAVING NOT coalesce(bool_or(http_status = 200 AND rtrim(body, ' ' || chr(9) || chr(10) || chr(13)) LIKE '%</ops:world-patent-data>'), false)
+"""

@@ -69,7 +69,7 @@ def _lemmatize_by_join(df: DataFrame, forms: DataFrame, text: str, out: str) ->
     looked = exploded.join(forms, "form", "left").select(
         "_row", F.struct("_pos", F.coalesce("lemma", "form").alias("w")).alias("_tok")
     )
-    regrouped = looked.groupBy("_row").agg(F.array_sort(F.collect_list("_tok")).alias("_toks"))
+    regrouped = looked.groupBy("_row").agg(F.sort_array(F.collect_list("_tok")).alias("_toks"))
     rebuilt = regrouped.select("_row", F.array_join(F.transform("_toks", lambda t: t["w"]), " ").alias("_new"))
     return rowed.join(rebuilt, "_row", "left").withColumn(
         out, F.when(F.col(text).isNotNull(), F.col("_new"))

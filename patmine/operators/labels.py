@@ -109,3 +109,18 @@ def stratified_sample(candidates: DataFrame, per_stratum: int = 50, seed: int =
     return ranked.where(F.col("rank") <= per_stratum).select(
         "stratum", F.col("rank").cast("int"), "EPDocNumber", F.col("found_count").cast("long")
     )
+
+
+# Reference SQL (DuckDB dialect) for validate_labels.
+LABEL_STATUS_SQL = """
+WITH cleaned AS (
+  SELECT EPDocNumber, regexp_replace(replace(greenPlastic, '"', ''), '^\\s+|\\s+$', '', 'g') AS v FROM patent_labels),
+per_key AS (
+  SELECT EPDocNumber, count(*) AS n_rows,
+         coalesce(bool_or(v = '0'), false) AS has0, coalesce(bool_or(v = '1'), false) AS has1
+  FROM cleaned GROUP BY EPDocNumber)
+SELECT EPDocNumber, n_rows,
+       CASE WHEN has0 AND NOT has1 THEN 0 WHEN has1 AND NOT has0 THEN 1 END AS label,
+       CASE WHEN has0 AND has1 THEN 'conflict' WHEN has0 OR has1 THEN 'ok' ELSE 'invalid' END AS status
+FROM per_key
+"""

@@ -12,11 +12,17 @@ Anchors are counted, not pairs: ``plastic plastic recycled`` has two hits and
 ``plastic recycled recycled`` one.  A token that matches two terms anchors
 once per term but is never its own partner.
 
-Everything runs in native expressions.  Each sentence becomes an array of
-tokens; each distinct term is matched once per token, giving sorted arrays
-of matching positions; patterns then only compare small position arrays.
-Per-document results are computed inside the document's row, so mining
-needs no shuffle, and a long document costs one task its own length only.
+Everything runs in native Spark SQL expressions.  Each sentence becomes an
+array of tokens; one regex per token finds the candidates that begin with
+any term; each distinct term is then checked on the candidates only, giving
+small sorted position arrays that patterns compare.  Sentences that cannot
+contain a term skip tokenisation, and sentences with fewer than two
+candidates skip the pattern checks.  Per-document results are computed
+inside the document's row, so mining needs no shuffle.
+
+The per-pattern expressions are generated as SQL text and planned with one
+``selectExpr``: building them call by call from Python costs more than
+running them.
 """
 
 from __future__ import annotations
@@ -26,10 +32,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patmine.functions.text import is_punct, sentence_prefilter, sentences, term_regex, tokens, word_count
+from patmine.functions.text import (
+    EDGE_SPACE,
+    PUNCTUATION,
+    SENTENCE_END,
+    TOKEN,
+    is_punct,
+    sentence_prefilter,
+    sentences,
+    term_regex,
+    tokens,
+    word_count,
+)
 from patmine.operators.patterns import Pattern, check_patterns
 
 
+def sql_string(s: str) -> str:
+    """A Spark SQL string literal holding exactly ``s``."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _distinct_terms(patterns: Sequence[Pattern]) -> list[str]:
@@ -41,86 +61,66 @@ def _distinct_terms(patterns: Sequence[Pattern]) -> list[str]:
     return seen
 
 
-def term_positions(toks: Column, term: str) -> Column:
-    """Sorted positions of the tokens that begin with ``term`` (case ignored)."""
-    rx = term_regex(term)
-    return F.array_compact(F.transform(toks, lambda w, i: F.when(w.rlike(rx), i)))
-
-
 def any_term_regex(terms: Sequence[str]) -> str:
     """One regex matching a token that begins with any of ``terms``."""
     return "(?iu)^(?:" + "|".join("(?:" + t + ")" for t in terms) + ")"
 
 
-def candidate_positions(toks: Column, terms: Sequence[str]) -> Column:
-    """Sorted positions of tokens that begin with any term: one regex per token."""
-    rx = any_term_regex(terms)
-    return F.array_compact(F.transform(toks, lambda w, i: F.when(w.rlike(rx), i)))
-
-
-def positions_among(toks: Column, candidates: Column, term: str) -> Column:
-    """Positions among ``candidates`` whose token begins with ``term``."""
-    rx = term_regex(term)
-    return F.filter(candidates, lambda i: toks[i].rlike(rx))
-
-
-def _anchors(positions: dict[str, Column], toks: Column, pattern: Pattern, k: int, distance: int | None = None) -> Column:
-    """Positions where term ``k`` of ``pattern`` anchors a hit in one sentence."""
-    d = pattern.max_distance if distance is None else distance
-    others = [positions[t] for j, t in enumerate(pattern.terms) if j != k]
-
-    def near(i):
-        cond = ~is_punct(toks[i])
-        for other in others:
-            cond = cond & F.exists(other, lambda j: (j > i) & (j <= i + F.lit(d)))
-        return cond
-
-    return F.filter(positions[pattern.terms[k]], near)
-
-
-def _anchor_need(positions: dict[str, Column], toks: Column, pattern: Pattern, k: int) -> Column:
-    """For each non-punctuation anchor of term ``k``: the distance it needs, or null.
+def candidate_tokens(sentence, terms: Sequence[str]) -> Column:
+    """Tokens of a sentence that may contain a term; an empty array otherwise.
 
-    The need is the largest, over the other terms, of the gap to their
-    nearest later match; the anchor is a hit for every distance >= need.
+    Skipping the other sentences changes no result: their tokens cannot
+    begin with any of the terms.
     """
-    others = [positions[t] for j, t in enumerate(pattern.terms) if j != k]
-
-    def need(i):
-        gaps = [F.try_element_at(F.filter(o, lambda j: j > i), F.lit(1)) - i for o in others]
-        g = gaps[0] if len(gaps) == 1 else F.when(
-            F.greatest(*[x.isNull() for x in gaps]) == F.lit(False), F.greatest(*gaps)
-        )
-        return F.when(~is_punct(toks[i]), g)
-
-    return F.array_compact(F.transform(positions[pattern.terms[k]], need))
-
+    sentence = F.col(sentence) if isinstance(sentence, str) else sentence
+    screen = sentence_prefilter(terms)
+    if screen is None:
+        return tokens(sentence)
+    return F.when(sentence.rlike(screen), tokens(sentence)).otherwise(F.array().cast("array<string>"))
 
-# PySpark passes one argument per lambda parameter, so lambdas that need
-# loop values are built by these factories instead of default arguments.
 
+# ---------------------------------------------------------------------------
+# SQL text for one sentence: ``toks`` is the token array, ``pos[t]`` the
+# sorted positions of term ``t``.  Lambda variables get unique names.
+# ---------------------------------------------------------------------------
 
-def _tagger(token_no: str, term: str):
-    return lambda i: F.struct(i.cast(token_no).alias("token_no"), F.lit(term).alias("term"))
 
+def _candidates_sql(toks: str, terms: Sequence[str], w: str = "w_", i: str = "i_") -> str:
+    rx = sql_string(any_term_regex(terms))
+    return f"array_compact(transform({toks}, ({w}, {i}) -> CASE WHEN {w} RLIKE {rx} THEN {i} END))"
 
-def _hit_tagger(pattern_col: str, no: int, term_no: int):
-    return lambda i: F.struct(F.lit(no).alias(pattern_col), i.cast("int").alias("token_no"), F.lit(term_no).alias("term_no"))
 
+def _positions_sql(toks: str, cand: str, term: str, i: str = "c_") -> str:
+    return f"filter({cand}, {i} -> {toks}[{i}] RLIKE {sql_string(term_regex(term))})"
 
-def _positions_of(term: str):
-    return lambda c, s: positions_among(F.col("_toks")[s], c, term)
 
+def _anchor_cond_sql(toks: str, others: list[str], d: int, i: str) -> str:
+    parts = [f"NOT ({toks}[{i}] RLIKE {sql_string(PUNCTUATION)})"]
+    for n, o in enumerate(others):
+        j = f"{i}_j{n}"
+        parts.append(f"exists({o}, {j} -> {j} > {i} AND {j} <= {i} + {d})")
+    return " AND ".join(parts)
 
-def _evidence_tagger(n: int, k: int):
-    return lambda h: F.struct(F.lit(n).alias("p"), h["s"].alias("s"), h["i"].alias("i"), F.lit(k).alias("k"))
 
+def _anchors_sql(toks: str, pos: dict[str, str], p: Pattern, k: int, d: int | None = None, i: str = "a_") -> str:
+    """Positions where term ``k`` of ``p`` anchors a hit in one sentence."""
+    d = p.max_distance if d is None else d
+    others = [pos[t] for j, t in enumerate(p.terms) if j != k]
+    return f"filter({pos[p.terms[k]]}, {i} -> {_anchor_cond_sql(toks, others, d, i)})"
 
-def _need_per_sentence(positions: dict, p: Pattern, k: int):
-    def fn(pos, toks, s):
-        return _anchor_need(pos, toks, p, k)
 
-    return lambda _, s: _per_sentence(positions, fn)(s)
+def _need_sql(toks: str, pos: dict[str, str], p: Pattern, k: int, i: str = "n_") -> str:
+    """For each non-punctuation anchor of term ``k``: the distance it needs (nulls dropped)."""
+    others = [pos[t] for j, t in enumerate(p.terms) if j != k]
+    gaps = []
+    for n, o in enumerate(others):
+        j = f"{i}_g{n}"
+        gaps.append(f"(try_element_at(filter({o}, {j} -> {j} > {i}), 1) - {i})")
+    need = gaps[0] if len(gaps) == 1 else (
+        "CASE WHEN " + " OR ".join(f"{g} IS NULL" for g in gaps) + " THEN NULL ELSE greatest(" + ", ".join(gaps) + ") END"
+    )
+    punct = sql_string(PUNCTUATION)
+    return f"array_compact(transform({pos[p.terms[k]]}, {i} -> CASE WHEN NOT ({toks}[{i}] RLIKE {punct}) THEN {need} END))"
 
 
 # ---------------------------------------------------------------------------
@@ -142,126 +142,118 @@ def tokenize_sentences(sentence_rows: DataFrame, keys: Sequence[str]) -> DataFra
     ).select(*keys, "sentence_no", F.col("token_no").cast("int"), "token", is_punct("token").alias("is_punct"))
 
 
-def candidate_tokens(sentence, terms: Sequence[str]) -> Column:
-    """Tokens of a sentence that may contain a term; an empty array otherwise.
+def _quoted(keys: Sequence[str]) -> list[str]:
+    return [f"`{k}`" for k in keys]
 
-    Skipping the other sentences changes no result: their tokens cannot
-    begin with any of the terms.
-    """
-    sentence = F.col(sentence) if isinstance(sentence, str) else sentence
-    screen = sentence_prefilter(terms)
-    if screen is None:
-        return tokens(sentence)
-    return F.when(sentence.rlike(screen), tokens(sentence)).otherwise(F.array().cast("array<string>"))
 
-
-def match_terms(sentence_rows: DataFrame, keys: Sequence[str], terms: Sequence[str]) -> DataFrame:
-    """One row per (keys, sentence_no, token_no, term) where the token begins with the term."""
+def _sentence_positions(sentence_rows: DataFrame, keys: Sequence[str], terms: Sequence[str]) -> tuple[DataFrame, dict]:
     staged = sentence_rows.select(*keys, "sentence_no", candidate_tokens("sentence", terms).alias("_toks"))
-    staged = staged.withColumn("_cand", candidate_positions(F.col("_toks"), terms))
-    toks = F.col("_toks")
-    found = F.concat(*[
-        F.transform(positions_among(toks, F.col("_cand"), t), _tagger(token_no="int", term=t))
-        for t in terms
-    ])
-    return staged.select(*keys, "sentence_no", F.inline(found))
+    staged = staged.selectExpr(*_quoted(keys), "sentence_no", "_toks", f"{_candidates_sql('_toks', terms)} AS _cand")
+    staged = staged.selectExpr(
+        *_quoted(keys), "sentence_no", "_toks",
+        *[f"{_positions_sql('_toks', '_cand', t)} AS _p{n}" for n, t in enumerate(terms)],
+    )
+    return staged, {t: f"_p{n}" for n, t in enumerate(terms)}
 
 
-def _sentence_positions(sentence_rows: DataFrame, keys: Sequence[str], patterns: Sequence[Pattern]) -> tuple[DataFrame, dict]:
-    terms = _distinct_terms(patterns)
-    staged = sentence_rows.select(*keys, "sentence_no", candidate_tokens("sentence", terms).alias("_toks"))
-    staged = staged.withColumn("_cand", candidate_positions(F.col("_toks"), terms))
-    staged = staged.select(
-        *keys, "sentence_no", "_toks",
-        *[positions_among(F.col("_toks"), F.col("_cand"), t).alias(f"_p{n}") for n, t in enumerate(terms)],
-    )
-    return staged, {t: F.col(f"_p{n}") for n, t in enumerate(terms)}
+def match_terms(sentence_rows: DataFrame, keys: Sequence[str], terms: Sequence[str]) -> DataFrame:
+    """One row per (keys, sentence_no, token_no, term) where the token begins with the term."""
+    staged, pos = _sentence_positions(sentence_rows, keys, terms)
+    parts = [
+        f"transform({pos[t]}, x_ -> named_struct('token_no', CAST(x_ AS INT), 'term', {sql_string(t)}))" for t in terms
+    ]
+    return staged.selectExpr(*_quoted(keys), "sentence_no", f"inline(concat({', '.join(parts)}))")
 
 
 def proximity_hits(sentence_rows: DataFrame, keys: Sequence[str], patterns: Sequence[Pattern], pattern_col: str = "pattern_no") -> DataFrame:
     """One row per hit: keys, pattern number, sentence_no, token_no, term_no (1-based)."""
     patterns = check_patterns(list(patterns))
-    staged, positions = _sentence_positions(sentence_rows, keys, patterns)
-    toks = F.col("_toks")
+    staged, pos = _sentence_positions(sentence_rows, keys, _distinct_terms(patterns))
+    pattern_type = "INT" if pattern_col == "pattern_no" else "BIGINT"
     parts = []
     for p in patterns:
         for k in range(len(p.terms)):
-            parts.append(F.transform(_anchors(positions, toks, p, k), _hit_tagger(pattern_col, p.no, k + 1)))
-    hits = staged.select(*keys, "sentence_no", F.inline(F.concat(*parts)))
-    pattern_type = "int" if pattern_col == "pattern_no" else "long"
-    return hits.select(*keys, F.col(pattern_col).cast(pattern_type), "sentence_no", "token_no", F.col("term_no").cast("int"))
+            parts.append(
+                f"transform({_anchors_sql('_toks', pos, p, k)}, x_ -> named_struct("
+                f"'{pattern_col}', CAST({p.no} AS {pattern_type}), 'token_no', CAST(x_ AS INT), 'term_no', {k + 1}))"
+            )
+    hits = staged.selectExpr(*_quoted(keys), "sentence_no", f"inline(concat({', '.join(parts)}))")
+    return hits.select(*keys, pattern_col, "sentence_no", "token_no", "term_no")
 
 
 # ---------------------------------------------------------------------------
 # Per-document mining, computed inside each row
+#
+# Values used several times (a sentence's tokens, its candidate positions,
+# the per-term positions) are bound once with ``_let``, a one-element
+# ``transform``.  Separate projections would not do: the optimizer inlines a
+# column that a lambda mentions once, and the lambda then recomputes it for
+# every element.
 # ---------------------------------------------------------------------------
 
 
-def with_sentence_tokens(df: DataFrame, text: str, terms: Sequence[str]) -> DataFrame:
-    """Add ``_sents`` (array of sentences) and ``_toks`` (token arrays of candidate sentences)."""
-    sents = F.coalesce(sentences(text), F.array().cast("array<string>"))
-    return df.withColumn("_sents", sents).withColumn("_toks", F.transform("_sents", lambda s: candidate_tokens(s, terms)))
-
-
-def with_term_positions(df: DataFrame, patterns: Sequence[Pattern]) -> tuple[DataFrame, dict]:
-    """Add one array of per-sentence positions for each distinct term.
-
-    Candidate positions (tokens beginning with any term) are found with one
-    regex per token; each term is then checked on the candidates only.
-    """
-    terms = _distinct_terms(patterns)
-    out = df.withColumn("_dcand", F.transform("_toks", lambda t: candidate_positions(t, terms)))
-    out = out.select(
-        "*", *[F.transform("_dcand", _positions_of(term)).alias(f"_dp{n}") for n, term in enumerate(terms)]
-    ).drop("_dcand")
-    return out, {t: F.col(f"_dp{n}") for n, t in enumerate(terms)}
-
-
-def _per_sentence(positions: dict, fn):
-    """Bind per-sentence position arrays: fn(sentence_positions, tokens_of_sentence, s)."""
-
-    def at(s):
-        return fn({t: c[s] for t, c in positions.items()}, F.col("_toks")[s], s)
+def _let(value: str, var: str, body: str) -> str:
+    """SQL for ``body`` evaluated with ``var`` bound to ``value`` once."""
+    return f"element_at(transform(array({value}), {var} -> {body}), 1)"
 
-    return at
 
+def _sentences_sql(text: str) -> str:
+    split = f"split(regexp_replace({text}, {sql_string(SENTENCE_END)}, {sql_string(chr(36) + '1' + chr(10))}), {sql_string(chr(10))}, -1)"
+    trimmed = f"transform({split}, y_ -> regexp_replace(y_, {sql_string(EDGE_SPACE)}, ''))"
+    return f"coalesce(filter({trimmed}, y_ -> y_ != ''), CAST(array() AS array<string>))"
 
-def _hits_with_sentence(positions: dict, p: Pattern, k: int, distance: int | None = None) -> Column:
-    """Hits of term ``k`` of ``p`` in a document: array<struct<s, i>>."""
-    def fn(pos, toks, s):
-        return F.transform(_anchors(pos, toks, p, k, distance), lambda i: F.struct(s.alias("s"), i.alias("i")))
 
-    return F.flatten(F.transform(F.col("_sents"), lambda _, s: _per_sentence(positions, fn)(s)))
+def _sentence_tokens_sql(sentence: str, terms: Sequence[str]) -> str:
+    toks = f"regexp_extract_all({sentence}, {sql_string(TOKEN)}, 0)"
+    screen = sentence_prefilter(terms)
+    if screen is None:
+        return toks
+    return f"CASE WHEN {sentence} RLIKE {sql_string(screen)} THEN {toks} ELSE CAST(array() AS array<string>) END"
 
 
-def _hit_count(positions: dict, p: Pattern, k: int, distance: int | None = None) -> Column:
-    def fn(pos, toks, s):
-        return F.size(_anchors(pos, toks, p, k, distance))
+def _per_sentence_sql(terms: Sequence[str], empty: str, body) -> str:
+    """Per sentence ``x_`` (index ``s_``): ``body(pos)`` with positions bound, else ``empty``.
 
-    per_sentence = F.transform(F.col("_sents"), lambda _, s: _per_sentence(positions, fn)(s))
-    return F.aggregate(per_sentence, F.lit(0).cast("long"), lambda acc, x: acc + x)
+    ``body`` gets the token array name and a dict term -> positions SQL.
+    """
+    pos = {t: f"q_.p{n}" for n, t in enumerate(terms)}
+    per_term = "named_struct(" + ", ".join(
+        f"'p{n}', {_positions_sql('t_', 'c_', t, 'k_')}" for n, t in enumerate(terms)
+    ) + ")"
+    inner = f"CASE WHEN size(c_) < 2 THEN {empty} ELSE {_let(per_term, 'q_', body('t_', pos))} END"
+    return _let(_sentence_tokens_sql("x_", terms), "t_", _let(_candidates_sql("t_", terms), "c_", inner))
 
 
-def pattern_counts_columns(positions: dict, patterns: Sequence[Pattern]) -> list[Column]:
-    """Hits per pattern (long), in pattern order."""
-    out = []
-    for p in patterns:
-        total = None
-        for k in range(len(p.terms)):
-            c = _hit_count(positions, p, k)
-            total = c if total is None else total + c
-        out.append(total)
-    return out
+_HIT = "struct<p:int,s:int,i:int,k:int,text:string>"
 
 
-def evidence_column(positions: dict, patterns: Sequence[Pattern]) -> Column:
-    """Sentence of every hit, ordered by pattern, sentence, token, term."""
-    parts = []
-    for n, p in enumerate(patterns):
-        for k in range(len(p.terms)):
-            parts.append(F.transform(_hits_with_sentence(positions, p, k), _evidence_tagger(n, k)))
-    ordered = F.array_sort(F.concat(*parts))
-    return F.transform(ordered, lambda h: F.col("_sents")[h["s"]])
+def _document_sql(text: str, patterns: Sequence[Pattern], evidence: bool) -> str:
+    """One struct per document: n (sentences), counts (per pattern), evidence."""
+    terms = _distinct_terms(patterns)
+    width = len(patterns)
+    zeros = f"array_repeat(CAST(0 AS BIGINT), {width})"
+    no_hits = f"CAST(array() AS array<{_HIT}>)"
+
+    def body(toks: str, pos: dict) -> str:
+        counts = []
+        hits = []
+        for n, p in enumerate(patterns):
+            sizes = []
+            for k in range(len(p.terms)):
+                anchors = _anchors_sql(toks, pos, p, k)
+                sizes.append(f"size({anchors})")
+                if evidence:
+                    hits.append(f"transform({anchors}, a2_ -> named_struct('p', {n}, 's', s_, 'i', a2_, 'k', {k}, 'text', x_))")
+            counts.append("CAST(" + " + ".join(sizes) + " AS BIGINT)")
+        ev = f"concat({', '.join(hits)})" if evidence else no_hits
+        return f"named_struct('c', array({', '.join(counts)}), 'e', {ev})"
+
+    empty = f"named_struct('c', {zeros}, 'e', {no_hits})"
+    per_sentence = f"transform(S_, (x_, s_) -> {_per_sentence_sql(terms, empty, body)})"
+    totals = f"aggregate(R_, {zeros}, (acc_, r_) -> zip_with(acc_, r_.c, (u_, v_) -> u_ + v_))"
+    found = "transform(sort_array(flatten(transform(R_, r_ -> r_.e))), h_ -> h_.text)" if evidence else "CAST(NULL AS array<string>)"
+    result = f"named_struct('n', CAST(size(S_) AS BIGINT), 'counts', {totals}, 'evidence', {found})"
+    return _let(_sentences_sql(text), "S_", _let(per_sentence, "R_", result))
 
 
 def mine_documents(df: DataFrame, patterns: Sequence[Pattern], text: str = "Descr", evidence: bool = True) -> DataFrame:
@@ -269,30 +261,24 @@ def mine_documents(df: DataFrame, patterns: Sequence[Pattern], text: str = "Desc
 
     Added columns: found_count, patterns_count_amount (hits per pattern in
     order), pattern_counts (map from ``[t1,t2]`` to hits), evidence (sentence
-    of each hit, no placeholder), n_sentences, totalWords,
-    occurrencesPer100Words (null when the text has no words).
+    of each hit, no placeholder; only when ``evidence``), n_sentences,
+    totalWords, occurrencesPer100Words (null when the text has no words).
     """
     patterns = check_patterns(list(patterns))
-    staged = with_sentence_tokens(df, text, _distinct_terms(patterns))
-    staged, positions = with_term_positions(staged, patterns)
-    counts = F.array(*pattern_counts_columns(positions, patterns))
-    out = staged.withColumn("patterns_count_amount", counts)
-    out = out.withColumn(
-        "found_count", F.aggregate("patterns_count_amount", F.lit(0).cast("long"), lambda a, x: a + x)
-    )
-    out = out.withColumn(
-        "pattern_counts",
-        F.map_from_arrays(F.array(*[F.lit(p.key) for p in patterns]), F.col("patterns_count_amount")),
-    )
+    keys = ", ".join(sql_string(p.key) for p in patterns)
+    mined = df.selectExpr("*", f"{_document_sql(f'`{text}`', patterns, evidence)} AS _m")
+    cols = [
+        "*",
+        "_m.counts AS patterns_count_amount",
+        "_m.n AS n_sentences",
+        "aggregate(_m.counts, CAST(0 AS BIGINT), (a_, x_) -> a_ + x_) AS found_count",
+        f"map_from_arrays(array({keys}), _m.counts) AS pattern_counts",
+    ]
     if evidence:
-        out = out.withColumn("evidence", evidence_column(positions, patterns))
-    out = (
-        out.withColumn("n_sentences", F.size("_sents").cast("long"))
-        .withColumn("totalWords", word_count(text))
-        .withColumn("occurrencesPer100Words", density(F.col("found_count"), F.col("totalWords")))
-    )
-    helper = ["_sents", "_toks", *[c for c in out.columns if c.startswith("_dp")]]
-    return out.drop(*helper)
+        cols.append("_m.evidence AS evidence")
+    out = mined.selectExpr(*cols).drop("_m")
+    out = out.withColumn("totalWords", word_count(text))
+    return out.withColumn("occurrencesPer100Words", density(F.col("found_count"), F.col("totalWords")))
 
 
 def density(found: Column, words: Column) -> Column:
@@ -322,12 +308,26 @@ def findings(df: DataFrame, patterns: Sequence[Pattern], text: str = "Descr", ke
 def distance_profile(df: DataFrame, patterns: Sequence[Pattern], max_d: int, text: str = "Descr") -> DataFrame:
     """Per row: ``hits_by_d`` = total hits for each distance 1..max_d."""
     patterns = check_patterns(list(patterns))
-    staged = with_sentence_tokens(df, text, _distinct_terms(patterns))
-    staged, positions = with_term_positions(staged, patterns)
-    needs = []
-    for p in patterns:
-        for k in range(len(p.terms)):
-            needs.append(F.flatten(F.transform(F.col("_sents"), _need_per_sentence(positions, p, k))))
-    staged = staged.withColumn("_needs", F.concat(*needs))
-    by_d = F.transform(F.sequence(F.lit(1), F.lit(max_d)), lambda d: F.size(F.filter("_needs", lambda x: x <= d)).cast("long"))
-    return staged.withColumn("hits_by_d", by_d).drop("_sents", "_toks", "_needs", *[c for c in staged.columns if c.startswith("_dp")])
+    terms = _distinct_terms(patterns)
+
+    def body(toks: str, pos: dict) -> str:
+        return "concat(" + ", ".join(_need_sql(toks, pos, p, k) for p in patterns for k in range(len(p.terms))) + ")"
+
+    per_sentence = f"transform(S_, (x_, s_) -> {_per_sentence_sql(terms, 'CAST(array() AS array<int>)', body)})"
+    needs = _let(_sentences_sql(f"`{text}`"), "S_", f"flatten({per_sentence})")
+    by_d = _let(needs, "N_", f"transform(sequence(1, {max_d}), d_ -> CAST(size(filter(N_, z_ -> z_ <= d_)) AS BIGINT))")
+    return df.selectExpr("*", f"{by_d} AS hits_by_d")
+
+
+# Reference SQL (DuckDB dialect) for sentence splitting over assembled patents;
+# ``{patents}`` is a query giving the assembled patent text.
+SENTENCES_SQL = """
+WITH patents AS ({patents}),
+pieces AS (
+  SELECT EPDocNumber,
+         list_filter(list_transform(string_split(regexp_replace(Descr, '([.!?])\\s+', '\\1' || chr(10), 'g'), chr(10)),
+                                    lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '') AS s
+  FROM patents)
+SELECT EPDocNumber, CAST(i AS INTEGER) AS sentence_no, s[i] AS sentence
+FROM pieces, range(1, len(s) + 1) AS r(i)
+"""

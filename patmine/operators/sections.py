@@ -123,3 +123,59 @@ def split_paragraphs(sections: DataFrame, pattern: str = r"</?p[^>]*>", section:
     return sections.where(F.col("Section") == F.lit(section)).select(
         "Entity", "EPNumber", "Type", "Lang", F.split(F.col("Detail"), pattern, -1).alias("parts")
     )
+
+
+# Reference SQL (DuckDB dialect) over the section table, used to check the
+# operators above.  RE2's '<[^>\n]*>' equals Java's shortest '<.*?>' on a line.
+
+LATEST_SECTION_ROWS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY Entity, EPNumber, Lang, Section
+    ORDER BY Date DESC NULLS LAST, Detail DESC NULLS LAST, Type DESC NULLS LAST, Published DESC NULLS LAST) AS rn
+  FROM patent_sections)
+SELECT Entity, EPNumber, Type, Date, Lang, Section, Published, Detail FROM ranked WHERE rn = 1
+"""
+
+ASSEMBLED_PATENTS_SQL = """
+WITH wanted AS (
+  SELECT * FROM patent_sections WHERE Lang = 'en' AND Section IN ('TITLE', 'ABSTR', 'DESCR')),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY Entity, EPNumber, Section ORDER BY Date DESC NULLS LAST, Detail DESC NULLS LAST) AS rn
+  FROM wanted),
+best AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT t.Entity || t.EPNumber AS EPDocNumber, t.Date, t.Detail AS Title,
+       regexp_replace(a.Detail, '<[^>\\n]*>', '', 'g') AS Abstr,
+       regexp_replace(d.Detail, '<[^>\\n]*>', '', 'g') AS Descr,
+       t.Entity, t.EPNumber AS IDNumber, t.Lang
+FROM best t
+JOIN best d ON d.Entity = t.Entity AND d.EPNumber = t.EPNumber AND d.Section = 'DESCR'
+LEFT JOIN best a ON a.Entity = t.Entity AND a.EPNumber = t.EPNumber AND a.Section = 'ABSTR'
+WHERE t.Section = 'TITLE'
+"""
+
+SECTION_COVERAGE_SQL = """
+SELECT Entity, EPNumber, count(*) AS n_rows, count(DISTINCT Type) AS n_kinds,
+       coalesce(bool_or(Lang = 'en' AND Section = 'TITLE'), false) AS has_title,
+       coalesce(bool_or(Lang = 'en' AND Section = 'ABSTR'), false) AS has_abstract,
+       coalesce(bool_or(Lang = 'en' AND Section = 'DESCR'), false) AS has_description,
+       coalesce(bool_or(Lang = 'en' AND Section = 'TITLE'), false)
+         AND coalesce(bool_or(Lang = 'en' AND Section = 'DESCR'), false) AS assembled
+FROM patent_sections GROUP BY Entity, EPNumber
+"""
+
+QUARANTINED_SECTION_ROWS_SQL = """
+SELECT * FROM (SELECT *, CASE
+  WHEN NOT coalesce(regexp_full_match(EPNumber, '[0-9]{7}'), false) THEN 'number'
+  WHEN NOT coalesce(regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), false)
+       OR try_strptime(Date, '%Y-%m-%d') IS NULL THEN 'date'
+  WHEN NOT coalesce(Lang IN ('en', 'de', 'fr'), false) THEN 'lang'
+  WHEN NOT coalesce(Section IN ('TITLE', 'ABSTR', 'DESCR', 'CLAIM'), false) THEN 'section'
+  WHEN Detail IS NULL OR Detail = '' THEN 'detail' END AS reason
+FROM patent_sections) WHERE reason IS NOT NULL
+"""
+
+MARKUP_FREE_SQL = """
+SELECT Entity, EPNumber, Lang, Section, regexp_replace(Detail, '<[^>\\n]*>', '', 'g') AS text FROM patent_sections
+"""

@@ -405,3 +405,32 @@ def approx_frequent_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def top_keywords(spark: SparkSession, root: str) -> DataFrame:
     return keywords.top_keywords(keyword_text(spark, root), 5)
+
+
+# ---------------------------------------------------------------------------
+# Full-text PDFs
+# ---------------------------------------------------------------------------
+
+
+def scan_pdf_text(spark: SparkSession, root: str) -> DataFrame:
+    """Text of every stored PDF, pages in order; unreadable files give an error."""
+    from patmine.sources import pdf
+
+    return pdf.extract_text(tables.pdf_files(spark, root))
+
+
+def pdf_text_findings(spark: SparkSession, root: str) -> DataFrame:
+    """PDF text mined with the default pairs, as descriptions are mined.
+
+    One row per file: path, EPDocNumber (from the file name), n_pages, error,
+    found_count, patterns_count_amount, pattern_counts, totalWords and
+    occurrencesPer100Words.  Unreadable files keep zero counts.
+    """
+    from patmine.sources import pdf
+
+    texts = pdf.extract_text(tables.pdf_files(spark, root)).withColumn("EPDocNumber", pdf.publication_number("path"))
+    mined = proximity.mine_documents(texts, default_patterns(spark, root), "text", evidence=False)
+    return mined.select(
+        "path", "EPDocNumber", "n_pages", "error", "found_count", "patterns_count_amount",
+        "pattern_counts", "totalWords", "occurrencesPer100Words",
+    )

@@ -97,3 +97,15 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.S
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def read_labelled_text(spark: SparkSession, path: str, text: str = "Descr", label: str = "greenPlastic", sep: str = SEPARATOR) -> DataFrame:
+    """Read a labelled text file with a header: every double quote removed from
+    every cell, and the label as 0/1 when its trimmed rest is exactly '0' or
+    '1', else null.  Columns: ``text`` and ``label`` (int).
+    """
+    raw = read_delimited(spark, path, [text, label], sep)
+    no_quotes = [F.regexp_replace(F.col(c), '"', "").alias(c) for c in (text, label)]
+    cleaned = raw.select(*no_quotes)
+    value = F.regexp_replace(F.col(label), r"(?U)^\s+|\s+$", "")
+    return cleaned.select(text, F.when(value.isin("0", "1"), value.cast("int")).alias("label"))
