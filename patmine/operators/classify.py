@@ -9,6 +9,7 @@ so the penalty applies to the raw counts.
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import dataclass, field
 
@@ -32,6 +33,8 @@ NO_VOCABULARY_CAP = 2**31 - 1
 
 TEST_SHARE = 0.2
 
+ROWS_PER_TASK = 100_000
+
 
 def split_test_flag(seed: int = 42, key: str = "EPDocNumber"):
     """True for about 20% of keys: MD5 of ``seed|key``, first 8 hex digits < 0.2 * 2^32.
@@ -91,13 +94,26 @@ class FitResult:
     extra: dict = field(default_factory=dict)
 
 
-def fit(train_rows: DataFrame, text: str = "text") -> FitResult:
-    """Fit the classifier on labelled rows (``label`` 0/1, ``text``)."""
+def fit(train_rows: DataFrame, model_dir: str, text: str = "text", tol: float = 1e-9, max_iter: int = 1000) -> FitResult:
+    """Fit the classifier on labelled rows (``label`` 0/1, ``text``) and save it to ``model_dir``.
+
+    The returned model is the saved one read back: it carries no training
+    summary, which holds the session and cannot be shipped to executors.
+    ``tol`` bounds the relative change of the objective at convergence.
+    """
     staged = with_terms(train_rows, text).select("_terms", F.col("label").cast("double").alias("label"))
     n = staged.count()
+    # Every optimizer iteration is one pass over the training rows; one task
+    # per ROWS_PER_TASK rows keeps small, hand-labelled sets from paying for
+    # many near-empty tasks on each of hundreds of iterations.
+    staged = staged.repartition(max(1, math.ceil(n / ROWS_PER_TASK))).cache()
     started = time.monotonic()
-    model = pipeline(n, text).fit(staged)
-    return FitResult(model, n, time.monotonic() - started)
+    fitted = pipeline(n, text, max_iter=max_iter, tol=tol).fit(staged)
+    seconds = time.monotonic() - started
+    iterations = fitted.stages[-1].summary.totalIterations if fitted.stages[-1].hasSummary else None
+    staged.unpersist()
+    fitted.write().overwrite().save(model_dir)
+    return FitResult(PipelineModel.load(model_dir), n, seconds, {"iterations": iterations, "path": model_dir})
 
 
 def weights(result: FitResult) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,33 +94,35 @@ def count_vectorize(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
     return classify.term_counts(split, "text")
 
 
-def _fit_variant(split: DataFrame, text: str) -> classify.FitResult:
+def _model_dir(spark: SparkSession, root: str, name: str) -> str:
+    return paths.job_dir(spark, "models", _root_tag(root), name)
+
+
+def _fit_variant(split: DataFrame, text: str, model_dir: str, tol: float = 1e-9) -> classify.FitResult:
     train = split.where(~F.col("is_test")).select(F.col(text).alias("text"), "label")
-    return classify.fit(train, "text")
+    return classify.fit(train, model_dir, "text", tol=tol)
 
 
 def fit_logistic(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     split = _split(prepared_text(spark, root), seed)
-    return classify.weights(_fit_variant(split, "WOstopwords"))
+    return classify.weights(_fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}"), tol=1e-10))
 
 
 def predict_labels(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     split = _split(prepared_text(spark, root), seed)
-    result = _fit_variant(split, "WOstopwords")
+    result = _fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}"), tol=1e-10)
     test = split.where(F.col("is_test")).select("EPDocNumber", "label", F.col("WOstopwords").alias("text"))
     return classify.predict(result, test, "text").select(
         "EPDocNumber", F.col("label").cast("int"), "probability", F.col("prediction").cast("int")
     )
 
 
-def _trial(split: DataFrame, variant: str, model_dir: str | None = None) -> dict:
+def _trial(split: DataFrame, variant: str, model_dir: str, tol: float) -> dict:
     text = VARIANTS[variant]
     started = time.monotonic()
-    result = _fit_variant(split, text)
+    result = _fit_variant(split, text, model_dir, tol)
     test = split.where(F.col("is_test")).select(F.col(text).alias("text"), "label")
     metrics = classify.evaluate(result, test, "text").first().asDict()
-    if model_dir:
-        result.model.write().overwrite().save(model_dir)
     return {
         "variant": variant, "n_train": result.n_train, "n_test": int(metrics["n"]),
         "accuracy": metrics["accuracy"], "precision": metrics["precision"],
@@ -128,15 +131,22 @@ def _trial(split: DataFrame, variant: str, model_dir: str | None = None) -> dict
     }
 
 
+def _run_trials(specs: list[tuple]) -> list[dict]:
+    """Run independent trials as concurrent Spark jobs.
+
+    Each optimizer iteration is a small job; running the fits side by side
+    keeps the cluster busy instead of waiting on one fit at a time.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        return list(pool.map(lambda spec: _trial(*spec), specs))
+
+
 def classify_patents(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Hold-out metrics per text variant, both on the same split; models are saved."""
     split = _split(prepared_text(spark, root), seed).cache()
-    rows = []
-    for variant in VARIANTS:
-        model_dir = paths.job_dir(spark, "models", _root_tag(root), variant)
-        r = _trial(split, variant, model_dir)
-        log.info("variant %s trained in %.2f s: %s", variant, r["fit_seconds"], r)
-        rows.append(r)
+    rows = _run_trials([(split, variant, _model_dir(spark, root, variant), 1e-8) for variant in VARIANTS])
+    for r in rows:
+        log.info("variant %s trained in %.2f s: %s", r["variant"], r["fit_seconds"], r)
     split.unpersist()
     _record_trials(spark, root, "classify", [dict(r, seed=seed) for r in rows])
     return spark.createDataFrame(
@@ -157,11 +167,12 @@ def _record_trials(spark: SparkSession, root: str, name: str, rows: list[dict])
 def compare_trials(spark: SparkSession, root: str, seeds=(1, 2, 3, 4, 5)) -> DataFrame:
     """Mean hold-out metrics per variant over several seeds; each seed's split is shared."""
     prepared = prepared_text(spark, root).cache()
-    rows = []
-    for seed in seeds:
-        split = _split(prepared, seed)
-        for variant in VARIANTS:
-            rows.append(dict(_trial(split, variant), seed=seed))
+    specs = [
+        (_split(prepared, seed), variant, _model_dir(spark, root, f"trial_{seed}_{variant}"), 1e-6)
+        for seed in seeds for variant in VARIANTS
+    ]
+    seeds_of = [seed for seed in seeds for _ in VARIANTS]
+    rows = [dict(r, seed=seed) for r, seed in zip(_run_trials(specs), seeds_of)]
     prepared.unpersist()
     _record_trials(spark, root, "compare", rows)
     trials = spark.createDataFrame(
@@ -183,8 +194,7 @@ def score_unlabelled_patents(spark: SparkSession, root: str) -> DataFrame:
     train = prepared.where(F.col("Descr").isNotNull()).select(
         F.col("WOstopwords").alias("text"), F.col("greenPlastic").cast("int").alias("label")
     )
-    result = classify.fit(train, "text")
-    result.model.write().overwrite().save(paths.job_dir(spark, "models", _root_tag(root), "score_stopwords"))
+    result = classify.fit(train, _model_dir(spark, root, "score_stopwords"), "text", tol=1e-8)
     raw_labels = tables.patent_labels(spark, root)
     usable_keys = raw_labels.where(labels.usable_label("greenPlastic").isNotNull()).select("EPDocNumber").distinct()
     scored_rows = corpus.in_corpus(patents(spark, root), bibliography_rows(spark, root)).select("EPDocNumber", "Descr")
