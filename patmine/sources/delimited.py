@@ -29,7 +29,13 @@ _WRITE_OPTIONS = {
     "emptyValue": '""',
 }
 
+# The reader sees an unquoted empty field as null and a quoted one as ''.  The
+# null marker below only stands for "unquoted empty field" inside the reader.
+_NULL_MARKER = "\u0000\u0001null\u0001\u0000"
+
 _READ_OPTIONS = {
+    "nullValue": _NULL_MARKER,
+    "emptyValue": "",
     "header": "true",
     "quote": '"',
     "escape": '"',
