@@ -21,6 +21,11 @@ from patmine.functions.text import document_key, strip_markup
 TITLE, ABSTRACT, DESCRIPTION, CLAIMS = "TITLE", "ABSTR", "DESCR", "CLAIM"
 
 
+def filter_language(sections: DataFrame, lang: str = "en") -> DataFrame:
+    """Section rows of one language (exact text), without the kind and level columns."""
+    return sections.where(F.col("Lang") == F.lit(lang)).select("Entity", "EPNumber", "Date", "Lang", "Section", "Detail")
+
+
 def latest_section_versions(sections: DataFrame, lang: str = "en") -> DataFrame:
     """One row per (Entity, EPNumber) with the latest title, abstract and description.
 

@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patmine import paths
+from patmine import __version__, paths
 from patmine.operators import classify, corpus, keywords, labels, sections
 from patmine.operators.bibliography import flatten_bibliography
 from patmine.sources import tables
@@ -30,7 +30,8 @@ VARIANTS = {"stopwords": "WOstopwords", "lemmas": "lemmzd"}
 
 
 def _root_tag(root: str) -> str:
-    return hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
+    """Folder name for one input folder and library version (text rules may change)."""
+    return hashlib.sha1(f"{root}|{__version__}".encode("utf-8")).hexdigest()[:12]
 
 
 def labelled_training_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -79,9 +80,10 @@ def persist_prepared_text(spark: SparkSession, root: str) -> DataFrame:
     return prepared_text(spark, root, refresh=True).select("Descr", "greenPlastic", "WOstopwords", "lemmzd")
 
 
-def _split(prepared: DataFrame, seed: int) -> DataFrame:
-    rows = prepared.where(F.col("Descr").isNotNull()).withColumn("label", F.col("greenPlastic").cast("int"))
-    return classify.train_test_split(rows, seed)
+def _split(prepared: DataFrame, seed: int, with_text_only: bool = False) -> DataFrame:
+    """Split prepared rows; ``with_text_only`` drops rows whose description is null."""
+    rows = prepared.where(F.col("Descr").isNotNull()) if with_text_only else prepared
+    return classify.train_test_split(rows.withColumn("label", F.col("greenPlastic").cast("int")), seed)
 
 
 def train_test_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -143,7 +145,7 @@ def _run_trials(specs: list[tuple]) -> list[dict]:
 
 def classify_patents(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Hold-out metrics per text variant, both on the same split; models are saved."""
-    split = _split(prepared_text(spark, root), seed).cache()
+    split = _split(prepared_text(spark, root), seed, with_text_only=True).cache()
     rows = _run_trials([(split, variant, _model_dir(spark, root, variant), 1e-8) for variant in VARIANTS])
     for r in rows:
         log.info("variant %s trained in %.2f s: %s", r["variant"], r["fit_seconds"], r)
@@ -168,7 +170,7 @@ def compare_trials(spark: SparkSession, root: str, seeds=(1, 2, 3, 4, 5)) -> Dat
     """Mean hold-out metrics per variant over several seeds; each seed's split is shared."""
     prepared = prepared_text(spark, root).cache()
     specs = [
-        (_split(prepared, seed), variant, _model_dir(spark, root, f"trial_{seed}_{variant}"), 1e-6)
+        (_split(prepared, seed, with_text_only=True), variant, _model_dir(spark, root, f"trial_{seed}_{variant}"), 1e-6)
         for seed in seeds for variant in VARIANTS
     ]
     seeds_of = [seed for seed in seeds for _ in VARIANTS]
@@ -191,9 +193,7 @@ def score_unlabelled_patents(spark: SparkSession, root: str) -> DataFrame:
     from patmine.plans.queries import bibliography_rows, patents
 
     prepared = prepared_text(spark, root)
-    train = prepared.where(F.col("Descr").isNotNull()).select(
-        F.col("WOstopwords").alias("text"), F.col("greenPlastic").cast("int").alias("label")
-    )
+    train = prepared.select(F.col("WOstopwords").alias("text"), F.col("greenPlastic").cast("int").alias("label"))
     result = classify.fit(train, _model_dir(spark, root, "score_stopwords"), "text", tol=1e-8)
     raw_labels = tables.patent_labels(spark, root)
     usable_keys = raw_labels.where(labels.usable_label("greenPlastic").isNotNull()).select("EPDocNumber").distinct()

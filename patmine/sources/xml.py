@@ -84,3 +84,17 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
         .select(F.input_file_name().alias("response_file"), F.col("value").alias("body"))
     )
+
+
+def read_xml_files(spark: SparkSession, path: str, row_tag: str = RECORD_TAG, schema=schemas.EXCHANGE_DOCUMENT) -> DataFrame:
+    """One nested row per ``row_tag`` element of well-formed XML files, with a declared schema.
+
+    Spark's XML reader is fine for files holding one response each; files with
+    responses back to back or cut off should go through :func:`read_response_files`
+    and :func:`cut_records` instead.  Unparsable records keep their text in
+    ``_corrupt_record``.
+    """
+    reader = spark.read.format("xml").option("rowTag", row_tag).schema(schema)
+    for k, v in XML_OPTIONS.items():
+        reader = reader.option(k, v)
+    return reader.option("recursiveFileLookup", "true").load(path)
