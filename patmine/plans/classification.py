@@ -16,6 +16,7 @@ import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,19 +101,26 @@ def _model_dir(spark: SparkSession, root: str, name: str) -> str:
     return paths.job_dir(spark, "models", _root_tag(root), name)
 
 
-def _fit_variant(split: DataFrame, text: str, model_dir: str, tol: float = 1e-9) -> classify.FitResult:
+def _fit_variant(split: DataFrame, text: str, model_dir: str, tol: float = 1e-9, reuse: bool = False) -> classify.FitResult:
+    """Fit on the training side; with ``reuse``, load the model saved by an identical earlier fit."""
     train = split.where(~F.col("is_test")).select(F.col(text).alias("text"), "label")
+    if reuse:
+        try:
+            model = PipelineModel.load(model_dir)
+            return classify.FitResult(model, train.count(), 0.0, {"path": model_dir, "reused": True})
+        except Exception:  # not fitted yet
+            pass
     return classify.fit(train, model_dir, "text", tol=tol)
 
 
 def fit_logistic(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     split = _split(prepared_text(spark, root), seed)
-    return classify.weights(_fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}"), tol=1e-10))
+    return classify.weights(_fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}"), tol=1e-10, reuse=True))
 
 
 def predict_labels(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     split = _split(prepared_text(spark, root), seed)
-    result = _fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}"), tol=1e-10)
+    result = _fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}"), tol=1e-10, reuse=True)
     test = split.where(F.col("is_test")).select("EPDocNumber", "label", F.col("WOstopwords").alias("text"))
     return classify.predict(result, test, "text").select(
         "EPDocNumber", F.col("label").cast("int"), "probability", F.col("prediction").cast("int")

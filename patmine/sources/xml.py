@@ -38,9 +38,24 @@ XML_OPTIONS = {
 }
 
 
+CLOSING_TAG = "</exchange-document>"
+
+# Within the text before one closing tag: the last start tag and what follows.
+_LAST_START = r"(?s)^.*(<exchange-document[\s>].*)$"
+
+
 def complete_records(body) -> Column:
-    """array<string> of the complete records of a body, in text order."""
-    return F.regexp_extract_all(col_of(body), F.lit(COMPLETE_RECORD), 0)
+    """array<string> of the complete records of a body, in text order.
+
+    The body is split at each closing tag; the record ending there starts at
+    the last start tag before it.  The piece after the final closing tag has
+    no closing tag and is dropped.  This equals matching ``COMPLETE_RECORD``
+    left to right, in one linear pass.
+    """
+    pieces = F.split(col_of(body), CLOSING_TAG, -1)
+    closed = F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0)))
+    starts = F.transform(closed, lambda p: F.regexp_extract(p, _LAST_START, 1))
+    return F.transform(F.filter(starts, lambda r: r != F.lit("")), lambda r: F.concat(r, F.lit(CLOSING_TAG)))
 
 
 def start_tag_attribute(record, name: str) -> Column:
