@@ -34,13 +34,15 @@ class Pattern:
         return "[" + ",".join(self.terms) + "]"
 
 
-def pattern_problems(patterns: DataFrame) -> DataFrame:
+def pattern_problems(patterns: DataFrame, check_distance: bool = True) -> DataFrame:
     """Check every stored pattern: pattern_id, set_name, valid, reason.
 
     Checks in order: ``terms`` (null or fewer than two terms), ``repeat_term``
     (two terms equal ignoring case), ``distance`` (null or below 1) and
     ``duplicate`` (an earlier pattern of the same set has the same terms in
-    order, ignoring case).  ``reason`` is the first failing check.
+    order, ignoring case).  ``reason`` is the first failing check.  Without
+    ``check_distance`` (a job that fixes the distance itself) the stored
+    distance is not checked.
     """
     lowered = F.transform(F.col("terms"), lambda t: F.lower(t))
     earlier = Window.partitionBy("set_name", "_key").orderBy("pattern_id")
@@ -48,7 +50,7 @@ def pattern_problems(patterns: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("terms").isNull() | (F.size("terms") < 2), F.lit("terms"))
         .when(F.size(F.array_distinct(F.col("_key"))) < F.size("_key"), F.lit("repeat_term"))
-        .when(F.col("max_distance").isNull() | (F.col("max_distance") < 1), F.lit("distance"))
+        .when(F.lit(check_distance) & (F.col("max_distance").isNull() | (F.col("max_distance") < 1)), F.lit("distance"))
         .when(F.col("_rank") > 1, F.lit("duplicate"))
     )
     return checked.select(
@@ -82,7 +84,7 @@ def load_pattern_set(patterns: DataFrame, set_name: str, max_distance: int | Non
     given, replaces each pattern's own distance.  Fails if none is valid.
     """
     wanted = patterns.where(F.col("set_name") == F.lit(set_name))
-    checked = pattern_problems(wanted).join(wanted.select("pattern_id", "terms", "max_distance"), "pattern_id")
+    checked = pattern_problems(wanted, check_distance=max_distance is None).join(wanted.select("pattern_id", "terms", "max_distance"), "pattern_id")
     rows = checked.orderBy("pattern_id").limit(MAX_PATTERNS + 1).collect()
     if len(rows) > MAX_PATTERNS:
         raise ValueError(f"pattern set {set_name!r} has more than {MAX_PATTERNS} patterns")
