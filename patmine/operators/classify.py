@@ -112,7 +112,7 @@ def fit(train_rows: DataFrame, model_dir: str, text: str = "text", tol: float =
     seconds = time.monotonic() - started
     iterations = fitted.stages[-1].summary.totalIterations if fitted.stages[-1].hasSummary else None
     staged.unpersist()
-    fitted.write().overwrite().save(model_dir)
+    fitted.write().save(model_dir)
     return FitResult(PipelineModel.load(model_dir), n, seconds, {"iterations": iterations, "path": model_dir})
 
 

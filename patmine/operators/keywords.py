@@ -63,17 +63,22 @@ def lemmatize(df: DataFrame, lemmas: DataFrame, text: str = "text", out: str = "
 
 
 def _lemmatize_by_join(df: DataFrame, forms: DataFrame, text: str, out: str) -> DataFrame:
-    """Join-based lemmas for large tables: explode, join, regroup in order."""
+    """Join-based lemmas for large tables: explode, join, regroup in order.
+
+    The row's own columns ride along as ``first`` values of the regroup; they
+    are combined on the map side, so each row crosses the shuffle once, and no
+    second branch is joined back on a generated id.
+    """
+    cols = df.columns
     rowed = df.withColumn("_row", F.monotonically_increasing_id())
-    exploded = rowed.select("_row", F.posexplode(_space_tokens(F.col(text))).alias("_pos", "form"))
-    looked = exploded.join(forms, "form", "left").select(
-        "_row", F.struct("_pos", F.coalesce("lemma", "form").alias("w")).alias("_tok")
+    exploded = rowed.select("*", F.posexplode_outer(_space_tokens(F.col(text))).alias("_pos", "_form"))
+    looked = exploded.join(forms.withColumnRenamed("form", "_form"), "_form", "left")
+    token = F.when(F.col("_pos").isNotNull(), F.struct("_pos", F.coalesce("lemma", "_form").alias("w")))
+    regrouped = looked.groupBy("_row").agg(
+        *[F.first(c).alias(c) for c in cols], F.sort_array(F.collect_list(token)).alias("_toks")
     )
-    regrouped = looked.groupBy("_row").agg(F.sort_array(F.collect_list("_tok")).alias("_toks"))
-    rebuilt = regrouped.select("_row", F.array_join(F.transform("_toks", lambda t: t["w"]), " ").alias("_new"))
-    return rowed.join(rebuilt, "_row", "left").withColumn(
-        out, F.when(F.col(text).isNotNull(), F.col("_new"))
-    ).drop("_row", "_new")
+    rebuilt = F.when(F.col(text).isNotNull(), F.array_join(F.transform("_toks", lambda t: t["w"]), " "))
+    return regrouped.withColumn(out, rebuilt).select(*[c for c in cols if c != out], out)
 
 
 def term_frequency(keyword_text: DataFrame, key: str = "EPDocNumber", text: str = "text") -> DataFrame:

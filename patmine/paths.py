@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,11 +32,19 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for one job's output under the shared directory."""
+    """A stable folder for one job's output under the shared directory."""
     base = shared_dir(spark)
     return "/".join([base.rstrip("/"), "patmine", *parts])
 
 
+def fresh_dir(spark: SparkSession, *parts: str) -> str:
+    """A new folder name under the shared directory, unique to this call.
+
+    Query wrappers write here, so they never replace output of another run.
+    """
+    return job_dir(spark, *parts, uuid.uuid4().hex)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"

@@ -60,25 +60,26 @@ def prepare_text(training: DataFrame, lemmas: DataFrame) -> DataFrame:
     return keywords.lemmatize(with_keywords, lemmas, "WOstopwords", "lemmzd")
 
 
-def prepared_text(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
+def prepared_text(spark: SparkSession, root: str) -> DataFrame:
     """Normalised training text, written once and reloaded afterwards.
 
-    Columns: EPDocNumber, Descr, greenPlastic, WOstopwords, lemmzd.
+    Columns: EPDocNumber, Descr, greenPlastic, WOstopwords, lemmzd.  The
+    folder is keyed by input folder and library version and written only
+    when absent.
     """
     path = paths.job_dir(spark, "prepared_text", _root_tag(root))
-    if not refresh:
-        try:
-            return spark.read.parquet(path)
-        except Exception:  # not written yet
-            pass
+    try:
+        return spark.read.parquet(path)
+    except Exception:  # not written yet
+        pass
     rows = prepare_text(usable_rows(labelled_training_rows(spark, root)), tables.lemma_forms(spark, root))
-    rows.select("EPDocNumber", "Descr", "greenPlastic", "WOstopwords", "lemmzd").write.mode("overwrite").parquet(path)
+    rows.select("EPDocNumber", "Descr", "greenPlastic", "WOstopwords", "lemmzd").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def persist_prepared_text(spark: SparkSession, root: str) -> DataFrame:
-    """Write the prepared training text and return it read back (four columns)."""
-    return prepared_text(spark, root, refresh=True).select("Descr", "greenPlastic", "WOstopwords", "lemmzd")
+    """The prepared training text as written (four columns); later calls reload it."""
+    return prepared_text(spark, root).select("Descr", "greenPlastic", "WOstopwords", "lemmzd")
 
 
 def _split(prepared: DataFrame, seed: int, with_text_only: bool = False) -> DataFrame:
@@ -97,8 +98,11 @@ def count_vectorize(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
     return classify.term_counts(split, "text")
 
 
-def _model_dir(spark: SparkSession, root: str, name: str) -> str:
-    return paths.job_dir(spark, "models", _root_tag(root), name)
+def _model_dir(spark: SparkSession, root: str, name: str, stable: bool = False) -> str:
+    """Where a fitted model is saved: a stable folder for fits reused later, else a new one."""
+    if stable:
+        return paths.job_dir(spark, "models", _root_tag(root), name)
+    return paths.fresh_dir(spark, "models", _root_tag(root), name)
 
 
 def _fit_variant(split: DataFrame, text: str, model_dir: str, tol: float = 1e-9, reuse: bool = False) -> classify.FitResult:
@@ -115,12 +119,12 @@ def _fit_variant(split: DataFrame, text: str, model_dir: str, tol: float = 1e-9,
 
 def fit_logistic(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     split = _split(prepared_text(spark, root), seed)
-    return classify.weights(_fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}"), tol=1e-10, reuse=True))
+    return classify.weights(_fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}", stable=True), tol=1e-10, reuse=True))
 
 
 def predict_labels(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     split = _split(prepared_text(spark, root), seed)
-    result = _fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}"), tol=1e-10, reuse=True)
+    result = _fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}", stable=True), tol=1e-10, reuse=True)
     test = split.where(F.col("is_test")).select("EPDocNumber", "label", F.col("WOstopwords").alias("text"))
     return classify.predict(result, test, "text").select(
         "EPDocNumber", F.col("label").cast("int"), "probability", F.col("prediction").cast("int")
@@ -171,7 +175,7 @@ def _record_trials(spark: SparkSession, root: str, name: str, rows: list[dict])
         [(r["variant"], r["seed"], r["n_train"], r["n_test"], r["accuracy"], r["precision"], r["recall"], r["f1"], r["seconds"]) for r in rows],
         "variant string, seed int, n_train bigint, n_test bigint, accuracy double, precision double, recall double, f1 double, seconds double",
     )
-    df.write.mode("overwrite").parquet(paths.job_dir(spark, "trials", _root_tag(root), name))
+    df.write.parquet(paths.fresh_dir(spark, "trials", _root_tag(root), name))
 
 
 def compare_trials(spark: SparkSession, root: str, seeds=(1, 2, 3, 4, 5)) -> DataFrame:
@@ -211,6 +215,6 @@ def score_unlabelled_patents(spark: SparkSession, root: str) -> DataFrame:
     out = classify.predict(result, text, "text").select(
         "EPDocNumber", "probability", F.col("prediction").cast("int")
     )
-    path = paths.job_dir(spark, "scored", _root_tag(root))
-    out.write.mode("overwrite").parquet(path)
+    path = paths.fresh_dir(spark, "scored", _root_tag(root))
+    out.write.parquet(path)
     return spark.read.parquet(path)

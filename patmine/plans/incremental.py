@@ -43,7 +43,7 @@ def _buckets(spark: SparkSession, table_dir: str, requested: int) -> int:
     meta = f"{table_dir}/meta"
     if _exists(spark, meta):
         return int(spark.read.parquet(meta).first()["buckets"])
-    spark.createDataFrame([(requested,)], "buckets int").write.mode("overwrite").parquet(meta)
+    spark.createDataFrame([(requested,)], "buckets int").write.parquet(meta)
     return requested
 
 

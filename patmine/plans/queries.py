@@ -73,7 +73,7 @@ def _sentence_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def assemble_patents(spark: SparkSession, root: str) -> DataFrame:
     """Run the assembly job on the section table and return the written patent text."""
-    out = paths.job_dir(spark, "patent_text")
+    out = paths.fresh_dir(spark, "patent_text")
     jobs.assemble_job(spark, paths.table_path(root, "patent_sections"), out)
     return spark.read.parquet(out)
 
@@ -89,7 +89,7 @@ def section_coverage_report(spark: SparkSession, root: str) -> DataFrame:
 def validate_section_rows(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined section rows with the first failed check; writes the quarantine table."""
     _, quarantine = sections.validate_section_rows(tables.patent_sections(spark, root))
-    out = paths.job_dir(spark, "section_quarantine")
+    out = paths.fresh_dir(spark, "section_quarantine")
     quarantine.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -115,25 +115,25 @@ def scan_xml_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_bibliography(spark: SparkSession, root: str) -> DataFrame:
     """Run the flattening job on the saved responses and return the written table."""
-    out = paths.job_dir(spark, "bibliography")
+    out = paths.fresh_dir(spark, "bibliography")
     jobs.flatten_job(spark, paths.table_path(root, "search_responses"), out)
     return spark.read.parquet(out)
 
 
 def enrich_patents(spark: SparkSession, root: str) -> DataFrame:
     """Run the enrichment job over written patent text and bibliography tables."""
-    text_dir = paths.job_dir(spark, "enrich_input", "patent_text")
-    biblio_dir = paths.job_dir(spark, "enrich_input", "bibliography")
+    text_dir = paths.fresh_dir(spark, "enrich_input", "patent_text")
+    biblio_dir = paths.fresh_dir(spark, "enrich_input", "bibliography")
     jobs.assemble_job(spark, paths.table_path(root, "patent_sections"), text_dir)
     jobs.flatten_job(spark, paths.table_path(root, "search_responses"), biblio_dir)
-    out = paths.job_dir(spark, "corpus_enriched")
+    out = paths.fresh_dir(spark, "corpus_enriched")
     jobs.enrich_job(spark, text_dir, biblio_dir, out)
     return spark.read.parquet(out)
 
 
 def build_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Raw tables to the written corpus in one job."""
-    out = paths.job_dir(spark, "corpus")
+    out = paths.fresh_dir(spark, "corpus")
     jobs.build_corpus_job(
         spark, paths.table_path(root, "patent_sections"), paths.table_path(root, "search_responses"), out
     )
@@ -247,7 +247,7 @@ def hit_density(spark: SparkSession, root: str) -> DataFrame:
 
 def mine_patterns(spark: SparkSession, root: str) -> DataFrame:
     """Findings of every corpus row with the default pairs; writes the findings table."""
-    out = paths.job_dir(spark, "findings")
+    out = paths.fresh_dir(spark, "findings")
     corpus_findings(spark, root).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -255,7 +255,7 @@ def mine_patterns(spark: SparkSession, root: str) -> DataFrame:
 def export_findings_delimited(spark: SparkSession, root: str) -> DataFrame:
     """Findings written as '╬'-separated text with JSON for nested columns, read back."""
     found = corpus_findings(spark, root)
-    out = paths.job_dir(spark, "findings_delimited")
+    out = paths.fresh_dir(spark, "findings_delimited")
     delimited.write_delimited(found.select(*export.jsonify_columns(found)), out)
     return delimited.read_delimited(spark, out, found.columns)
 
@@ -351,9 +351,9 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def build_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Corpus text joined with hand labels; runs the job over the written corpus."""
-    corpus_dir = paths.job_dir(spark, "training_input", "corpus")
+    corpus_dir = paths.fresh_dir(spark, "training_input", "corpus")
     jobs.build_corpus_job(spark, paths.table_path(root, "patent_sections"), paths.table_path(root, "search_responses"), corpus_dir)
-    out = paths.job_dir(spark, "training_set")
+    out = paths.fresh_dir(spark, "training_set")
     jobs.training_set_job(spark, corpus_dir, paths.table_path(root, "patent_labels"), out)
     return spark.read.parquet(out)
 

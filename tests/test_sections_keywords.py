@@ -57,3 +57,13 @@ def test_label_cleaning(spark):
     got = {r.EPDocNumber: (r.n_rows, r.label, r.status) for r in labels.validate_labels(df).collect()}
     assert got == {"EP1": (2, 1, "ok"), "EP2": (2, None, "conflict"), "EP3": (2, None, "invalid"),
                    "EP4": (1, None, "invalid"), "ep5": (1, 1, "ok")}
+
+
+def test_lemma_join_path_matches_inline(spark, monkeypatch):
+    rows = [("a", "the bottles recycled bottles"), ("b", ""), ("c", None), ("d", "gears  gears")]
+    df = spark.createDataFrame(rows, "EPDocNumber string, text string")
+    lemmas = spark.createDataFrame([("bottles", "bottle"), ("gears", "gear"), ("recycled", "recycle")], "form string, lemma string")
+    inline = {r.EPDocNumber: r.out for r in keywords.lemmatize(df, lemmas, "text", "out").collect()}
+    monkeypatch.setattr(keywords, "MAX_INLINE_LEMMAS", 1)
+    joined = {r.EPDocNumber: r.out for r in keywords.lemmatize(df, lemmas, "text", "out").collect()}
+    assert inline == joined == {"a": "the bottle recycle bottle", "b": "", "c": None, "d": "gear  gear"}
