@@ -216,7 +216,7 @@ def refetch_list(responses: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for refetch_list.
+# Independent SQL (DuckDB dialect) for refetch_list.
 REFETCH_LIST_SQL = """
 SELECT response_file, min(search_id) AS search_id, min(range_begin) AS range_begin, min(range_end) AS range_end,
        count(*) AS attempts, arg_max(http_status, (fetched_at, http_status)) AS last_status

@@ -111,7 +111,7 @@ def stratified_sample(candidates: DataFrame, per_stratum: int = 50, seed: int =
     )
 
 
-# Reference SQL (DuckDB dialect) for validate_labels.
+# Independent SQL (DuckDB dialect) for validate_labels.
 LABEL_STATUS_SQL = """
 WITH cleaned AS (
   SELECT EPDocNumber, regexp_replace(replace(greenPlastic, '"', ''), '^\\s+|\\s+$', '', 'g') AS v FROM patent_labels),

@@ -319,7 +319,7 @@ def distance_profile(df: DataFrame, patterns: Sequence[Pattern], max_d: int, tex
     return df.selectExpr("*", f"{by_d} AS hits_by_d")
 
 
-# Reference SQL (DuckDB dialect) for sentence splitting over assembled patents;
+# Independent SQL (DuckDB dialect) for sentence splitting over assembled patents;
 # ``{patents}`` is a query giving the assembled patent text.
 SENTENCES_SQL = """
 WITH patents AS ({patents}),

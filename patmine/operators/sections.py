@@ -130,7 +130,7 @@ def split_paragraphs(sections: DataFrame, pattern: str = r"</?p[^>]*>", section:
     )
 
 
-# Reference SQL (DuckDB dialect) over the section table, used to check the
+# Independent SQL (DuckDB dialect) over the section table, used to check the
 # operators above.  RE2's '<[^>\n]*>' equals Java's shortest '<.*?>' on a line.
 
 LATEST_SECTION_ROWS_SQL = """
