@@ -97,7 +97,7 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     """
     return (
         spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
-        .select(F.input_file_name().alias("response_file"), F.col("value").alias("body"))
+        .select(F.col("_metadata.file_path").alias("response_file"), F.col("value").alias("body"))
     )
 
 
