@@ -89,11 +89,13 @@ def _split(prepared: DataFrame, seed: int, with_text_only: bool = False) -> Data
 
 
 def train_test_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Labelled training rows with an is_test flag from the MD5 of seed and publication."""
     rows = usable_rows(labelled_training_rows(spark, root)).withColumn("label", F.col("greenPlastic").cast("int"))
     return classify.train_test_split(rows, seed).select("EPDocNumber", "Descr", "label", "is_test")
 
 
 def count_vectorize(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Term counts of training and test rows over the vocabulary of the training rows."""
     split = _split(prepared_text(spark, root), seed).withColumnRenamed("WOstopwords", "text")
     return classify.term_counts(split, "text")
 
@@ -118,11 +120,13 @@ def _fit_variant(split: DataFrame, text: str, model_dir: str, tol: float = 1e-9,
 
 
 def fit_logistic(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Weights of the L2 logistic regression (C = 1) fitted on the training side."""
     split = _split(prepared_text(spark, root), seed)
     return classify.weights(_fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}", stable=True), tol=1e-10, reuse=True))
 
 
 def predict_labels(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Probability and predicted class of every held-out row, from fit_logistic's model."""
     split = _split(prepared_text(spark, root), seed)
     result = _fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}", stable=True), tol=1e-10, reuse=True)
     test = split.where(F.col("is_test")).select("EPDocNumber", "label", F.col("WOstopwords").alias("text"))

@@ -79,10 +79,12 @@ def assemble_patents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Latest version of each section of each publication, chosen deterministically."""
     return sections.dedup_by_key(tables.patent_sections(spark, root))
 
 
 def section_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per publication: rows, kinds, which English sections exist, and whether it assembles."""
     return sections.section_coverage(tables.patent_sections(spark, root))
 
 
@@ -95,10 +97,12 @@ def validate_section_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strip_markup(spark: SparkSession, root: str) -> DataFrame:
+    """Every section row with markup tags removed."""
     return sections.markup_free(tables.patent_sections(spark, root))
 
 
 def split_column(spark: SparkSession, root: str) -> DataFrame:
+    """Description rows split into paragraph pieces at <p> tags."""
     return sections.split_paragraphs(tables.patent_sections(spark, root))
 
 
@@ -108,6 +112,7 @@ def split_column(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_xml_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Every complete record of every saved response body, with its position and identity."""
     return xml.cut_records(tables.search_responses(spark, root)).select(
         "response_file", "fetched_at", "record_no", "country", "doc_number", "record"
     )
@@ -141,38 +146,47 @@ def build_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patents_without_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Assembled publications that no bibliography row classifies."""
     return corpus.without_classification(patents(spark, root), bibliography_rows(spark, root))
 
 
 def search_cpc_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Bibliography rows with a default green-plastics CPC code published 2013-2020."""
     return bibliography.search_cpc_dates(bibliography_rows(spark, root))
 
 
 def count_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct matching publications per quarter of 2013-2020, zero-filled."""
     return bibliography.count_by_quarter(bibliography_rows(spark, root))
 
 
 def harvest_quarterly_results(spark: SparkSession, root: str) -> DataFrame:
+    """Per quarter, up to 2,000 matching publications numbered in pages of 100."""
     return bibliography.harvest_pages(bibliography_rows(spark, root))
 
 
 def cpc_code_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct publications per CPC code and publication year."""
     return bibliography.cpc_code_counts(bibliography_rows(spark, root))
 
 
 def cpc_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Publications carrying both codes, for every pair of codes assigned together."""
     return bibliography.cpc_cooccurrence(bibliography_rows(spark, root))
 
 
 def family_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per patent family: publications, countries and earliest publication date."""
     return bibliography.family_rollup(xml.cut_records(tables.search_responses(spark, root), keep=()))
 
 
 def audit_xml_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Per search: declared versus present records, and files without a good copy."""
     return bibliography.audit_searches(tables.search_responses(spark, root))
 
 
 def refetch_list(spark: SparkSession, root: str) -> DataFrame:
+    """Saved pages that still lack a good copy, for the harvest to request again."""
     return bibliography.refetch_list(tables.search_responses(spark, root))
 
 
@@ -194,34 +208,41 @@ def approx_distinct_families_by_cpc(spark: SparkSession, root: str) -> DataFrame
 
 
 def split_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered sentences of every assembled description."""
     return _sentence_rows(spark, root)
 
 
 def tokenize_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """Positioned tokens of every sentence, with a punctuation flag."""
     return proximity.tokenize_sentences(_sentence_rows(spark, root), ["EPDocNumber"])
 
 
 def match_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens that begin with one of the default pattern terms."""
     pats = default_patterns(spark, root)
     terms = proximity._distinct_terms(pats)
     return proximity.match_terms(_sentence_rows(spark, root), ["EPDocNumber"], terms)
 
 
 def proximity_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Every default-pair hit: publication, pattern, sentence, anchoring token and term."""
     pats = default_patterns(spark, root)
     return proximity.proximity_hits(_sentence_rows(spark, root), ["EPDocNumber"], pats)
 
 
 def validate_pattern_set(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored pattern with the first reason it is unusable, if any."""
     return patterns.pattern_problems(tables.term_patterns(spark, root))
 
 
 def proximity_hits_nary(spark: SparkSession, root: str, set_name: str = "recovery") -> DataFrame:
+    """Hits of the patterns of a stored set (default 'recovery'), any number of terms."""
     pats = patterns.load_pattern_set(tables.term_patterns(spark, root), set_name)
     return proximity.proximity_hits(_sentence_rows(spark, root), ["EPDocNumber"], pats, pattern_col="pattern_id")
 
 
 def mine_pattern_set(spark: SparkSession, root: str, set_name: str = "packaging") -> DataFrame:
+    """Hit counts and density per publication for a stored, validated pattern set."""
     pats = patterns.load_pattern_set(tables.term_patterns(spark, root), set_name)
     mined = proximity.mine_documents(patents(spark, root).select("EPDocNumber", "Descr"), pats, "Descr", evidence=False)
     return mined.select(
@@ -231,10 +252,12 @@ def mine_pattern_set(spark: SparkSession, root: str, set_name: str = "packaging"
 
 
 def pattern_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Default-pair hits per publication as a total, a map and a vector."""
     return mined_patents(spark, root).select("EPDocNumber", "found_count", "pattern_counts", "patterns_count_amount")
 
 
 def evidence_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """The sentence of every hit, in pattern order, for publications with hits."""
     mined = mined_patents(spark, root, evidence=True)
     return mined.where(F.col("found_count") > 0).select(
         "EPDocNumber", F.size("evidence").cast("long").alias("n"), F.col("evidence")
@@ -242,6 +265,7 @@ def evidence_sentences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hit_density(spark: SparkSession, root: str) -> DataFrame:
+    """Hits per hundred words of every assembled description."""
     return mined_patents(spark, root).select("EPDocNumber", "totalWords", "found_count", "occurrencesPer100Words")
 
 
@@ -341,6 +365,7 @@ def approx_density_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_labels(spark: SparkSession, root: str) -> DataFrame:
+    """One clean label per publication, with conflicting and unusable labels flagged."""
     return labels.validate_labels(tables.patent_labels(spark, root))
 
 
@@ -388,22 +413,27 @@ def sample_for_labelling(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_stopwords(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-case keywords of every description without English stop words."""
     return keyword_text(spark, root)
 
 
 def lemmatize_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Keywords replaced by their lemmas: the classifier's second text variant."""
     return keywords.lemmatize(keyword_text(spark, root), tables.lemma_forms(spark, root))
 
 
 def corpus_term_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """For every keyword: publications using it and total occurrences."""
     return keywords.term_frequency(keyword_text(spark, root))
 
 
 def approx_frequent_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Keywords that make up at least 0.1% of all keyword occurrences."""
     return keywords.frequent_terms(keyword_text(spark, root), 0.001)
 
 
 def top_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The five most frequent keywords of each description."""
     return keywords.top_keywords(keyword_text(spark, root), 5)
 
 
