@@ -464,3 +464,28 @@ def pdf_text_findings(spark: SparkSession, root: str) -> DataFrame:
         "path", "EPDocNumber", "n_pages", "error", "found_count", "patterns_count_amount",
         "pattern_counts", "totalWords", "occurrencesPer100Words",
     )
+
+
+def cpc_findings_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per CPC code and publication year: publications, those with hits, hits and hits per 100 words.
+
+    A publication counts once per (code, year) it carries in the bibliography;
+    year comes from the bibliography's publication date (null when invalid).
+    Shows which classifications carry the green-plastics vocabulary over time.
+    """
+    from patmine.functions.cpc import parse_compact_date
+
+    biblio = bibliography_rows(spark, root).where(F.col("publ_document_number").startswith("EP"))
+    codes = biblio.select(
+        F.col("publ_document_number").alias("EPDocNumber"),
+        F.year(parse_compact_date("publ_document_date")).alias("year"),
+        F.explode("cpc").alias("code"),
+    ).distinct()
+    found = mined_patents(spark, root).select("EPDocNumber", "found_count", "totalWords")
+    per = codes.join(found, "EPDocNumber", "inner").groupBy("code", "year").agg(
+        F.count(F.lit(1)).alias("publications"),
+        F.count_if(F.col("found_count") > 0).alias("with_hits"),
+        F.sum("found_count").cast("long").alias("hits"),
+        F.sum("totalWords").cast("long").alias("words"),
+    )
+    return per.withColumn("per_100_words", proximity.density(F.col("hits"), F.col("words")))

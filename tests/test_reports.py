@@ -123,3 +123,23 @@ def test_label_reports(spark, sf001):
             strata[s].append((hashlib.md5(f"7|{k}".encode()).hexdigest(), k, v))
     sample = {(s, i, k, v) for s, lst in strata.items() for i, (_, k, v) in enumerate(sorted(lst)[:50], 1)}
     assert sample == {(r.stratum, r.rank, r.EPDocNumber, r.found_count) for r in Q.sample_for_labelling(spark, sf001).collect()}
+
+
+def test_cpc_findings_by_year(spark, sf001):
+    mined = {r.EPDocNumber: (r.found_count, r.totalWords) for r in Q.hit_density(spark, sf001).collect()}
+    pairs = set()
+    for r in Q.bibliography_rows(spark, sf001).collect():
+        if r.publ_document_number and r.publ_document_number.startswith("EP") and r.publ_document_number in mined:
+            d = _date(r.publ_document_date)
+            for c in r.cpc:
+                pairs.add((r.publ_document_number, d.year if d else None, c))
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for pub, year, code in pairs:
+        found, words = mined[pub]
+        w = want[(code, year)]
+        w[0] += 1
+        w[1] += found > 0
+        w[2] += found
+        w[3] += words
+    got = {(r.code, r.year): [r.publications, r.with_hits, r.hits, r.words] for r in Q.cpc_findings_by_year(spark, sf001).collect()}
+    assert got == {k: v for k, v in want.items()}
