@@ -235,18 +235,24 @@ def _document_sql(text: str, patterns: Sequence[Pattern], evidence: bool) -> str
     no_hits = f"CAST(array() AS array<{_HIT}>)"
 
     def body(toks: str, pos: dict) -> str:
-        counts = []
-        hits = []
-        for n, p in enumerate(patterns):
-            sizes = []
-            for k in range(len(p.terms)):
-                anchors = _anchors_sql(toks, pos, p, k)
-                sizes.append(f"size({anchors})")
-                if evidence:
-                    hits.append(f"transform({anchors}, a2_ -> named_struct('p', {n}, 's', s_, 'i', a2_, 'k', {k}, 'text', x_))")
-            counts.append("CAST(" + " + ".join(sizes) + " AS BIGINT)")
-        ev = f"concat({', '.join(hits)})" if evidence else no_hits
-        return f"named_struct('c', array({', '.join(counts)}), 'e', {ev})"
+        if not evidence:
+            counts = [
+                "CAST(" + " + ".join(f"size({_anchors_sql(toks, pos, p, k)})" for k in range(len(p.terms))) + " AS BIGINT)"
+                for p in patterns
+            ]
+            return f"named_struct('c', array({', '.join(counts)}), 'e', {no_hits})"
+        # Anchors of every (pattern, term) are bound once and feed both the
+        # counts and the evidence.
+        names = [[f"a{n}_{k}" for k in range(len(p.terms))] for n, p in enumerate(patterns)]
+        bound = "named_struct(" + ", ".join(
+            f"'{names[n][k]}', {_anchors_sql(toks, pos, p, k)}" for n, p in enumerate(patterns) for k in range(len(p.terms))
+        ) + ")"
+        counts = ["CAST(" + " + ".join(f"size(b_.{a})" for a in names[n]) + " AS BIGINT)" for n in range(len(patterns))]
+        hits = [
+            f"transform(b_.{names[n][k]}, a2_ -> named_struct('p', {n}, 's', s_, 'i', a2_, 'k', {k}, 'text', x_))"
+            for n, p in enumerate(patterns) for k in range(len(p.terms))
+        ]
+        return _let(bound, "b_", f"named_struct('c', array({', '.join(counts)}), 'e', concat({', '.join(hits)}))")
 
     empty = f"named_struct('c', {zeros}, 'e', {no_hits})"
     per_sentence = f"transform(S_, (x_, s_) -> {_per_sentence_sql(terms, empty, body)})"
