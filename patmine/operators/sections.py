@@ -32,9 +32,7 @@ def latest_section_versions(sections: DataFrame, lang: str = "en") -> DataFrame:
     Each section is a struct ``(Date, Detail)`` or null when the publication
     has no such row.  Nulls sort lowest, and exact repeats change nothing.
     """
-    wanted = sections.where(
-        (F.col("Lang") == F.lit(lang)) & F.col("Section").isin(TITLE, ABSTRACT, DESCRIPTION)
-    )
+    wanted = filter_language(sections, lang).where(F.col("Section").isin(TITLE, ABSTRACT, DESCRIPTION))
 
     def latest(section: str):
         version = F.struct(F.col("Date").alias("Date"), F.col("Detail").alias("Detail"))
