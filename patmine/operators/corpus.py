@@ -1,5 +1,14 @@
 """Corpus: patent text enriched with CPC codes, and mining it without repeats.
 
+Patent text rows carry ``EPDocNumber = Entity || IDNumber`` and come out of
+assembly hash-partitioned by (Entity, IDNumber).  Joining on EPDocNumber would
+shuffle all that text again.  Instead every bibliography number ``b`` is cut
+in each of its ``len(b) + 1`` places into an (office, number) pair; exactly
+one cut of ``b`` equals a patent's (Entity, IDNumber) when the patent's key is
+``b``.  The join then runs on (Entity, IDNumber), which the text already has,
+so only the small bibliography side moves; the EPDocNumber equality is kept
+as a residual condition.
+
 A publication can match several bibliography rows (a grant sharing the
 application's number, the same record in several harvests), and each match
 gives its own corpus row.  Mining depends only on the text, so the jobs mine
@@ -19,16 +28,35 @@ def classified_numbers(bibliography: DataFrame, prefix: str = "EP") -> DataFrame
     return bibliography.where(F.col("publ_document_number").startswith(prefix)).select("publ_document_number", "cpc")
 
 
+def number_cuts(numbers: DataFrame, number: str = "publ_document_number") -> DataFrame:
+    """Each row once per way to cut ``number`` into (``_office``, ``_id``)."""
+    n = F.col(number)
+    cut = F.explode(F.sequence(F.lit(0), F.length(n))).alias("_cut")
+    staged = numbers.select("*", cut)
+    return staged.withColumn("_office", n.substr(F.lit(1), F.col("_cut"))).withColumn(
+        "_id", n.substr(F.col("_cut") + 1, F.length(n))
+    ).drop("_cut")
+
+
+def _on_key(patents: DataFrame, cuts: DataFrame, number: str = "publ_document_number"):
+    """Join condition: (Entity, IDNumber) equal to a cut, and the full key equal."""
+    return (
+        (patents["Entity"] == cuts["_office"])
+        & (patents["IDNumber"] == cuts["_id"])
+        & F.coalesce(patents["EPDocNumber"] == cuts[number], F.lit(False))
+    )
+
+
 def enrich_patents(patents: DataFrame, bibliography: DataFrame, prefix: str = "EP") -> DataFrame:
     """Attach ``cpc`` to each patent row, one output row per matching bibliography row."""
-    numbers = classified_numbers(bibliography, prefix)
-    joined = patents.join(numbers, patents["EPDocNumber"] == numbers["publ_document_number"], "inner")
-    return joined.select(*[patents[c] for c in patents.columns], numbers["cpc"])
+    cuts = number_cuts(classified_numbers(bibliography, prefix))
+    joined = patents.join(cuts, _on_key(patents, cuts), "inner")
+    return joined.select(*[patents[c] for c in patents.columns], cuts["cpc"])
 
 
 def match_counts(bibliography: DataFrame, prefix: str = "EP") -> DataFrame:
-    """How many bibliography rows carry each number: (EPDocNumber, n_matches)."""
-    return classified_numbers(bibliography, prefix).groupBy(F.col("publ_document_number").alias("EPDocNumber")).agg(
+    """How many bibliography rows carry each number: (publ_document_number, n_matches)."""
+    return classified_numbers(bibliography, prefix).groupBy("publ_document_number").agg(
         F.count(F.lit(1)).alias("n_matches")
     )
 
@@ -36,24 +64,29 @@ def match_counts(bibliography: DataFrame, prefix: str = "EP") -> DataFrame:
 def repeat_per_match(per_publication: DataFrame, bibliography: DataFrame, prefix: str = "EP") -> DataFrame:
     """Repeat each row once per bibliography row carrying its EPDocNumber.
 
-    Equal, as a multiset, to joining the corpus row by row, but the join sees
-    one row per number on each side.
+    ``per_publication`` needs EPDocNumber, Entity and IDNumber.  Equal, as a
+    multiset, to joining the corpus row by row, but the join sees one row per
+    number on each side.
     """
-    counts = match_counts(bibliography, prefix)
-    joined = per_publication.join(counts, "EPDocNumber", "inner")
+    cuts = number_cuts(match_counts(bibliography, prefix))
+    joined = per_publication.join(cuts, _on_key(per_publication, cuts), "inner")
     return joined.select(
-        *[F.col(c) for c in per_publication.columns],
-        F.explode(F.array_repeat(F.lit(0), F.col("n_matches").cast("int"))).alias("_copy"),
+        *[per_publication[c] for c in per_publication.columns],
+        F.explode(F.array_repeat(F.lit(0), cuts["n_matches"].cast("int"))).alias("_copy"),
     ).drop("_copy")
 
 
+def _distinct_cuts(bibliography: DataFrame, prefix: str) -> DataFrame:
+    return number_cuts(classified_numbers(bibliography, prefix).select("publ_document_number").distinct())
+
+
 def in_corpus(patents: DataFrame, bibliography: DataFrame, prefix: str = "EP") -> DataFrame:
     """Patents that have at least one bibliography match (each kept once)."""
-    numbers = classified_numbers(bibliography, prefix).select(F.col("publ_document_number").alias("EPDocNumber"))
-    return patents.join(numbers, "EPDocNumber", "left_semi")
+    cuts = _distinct_cuts(bibliography, prefix)
+    return patents.join(cuts, _on_key(patents, cuts), "left_semi")
 
 
 def without_classification(patents: DataFrame, bibliography: DataFrame, prefix: str = "EP") -> DataFrame:
     """Patents that no bibliography row carries: EPDocNumber, Date, Title."""
-    numbers = classified_numbers(bibliography, prefix).select(F.col("publ_document_number").alias("EPDocNumber"))
-    return patents.join(numbers, "EPDocNumber", "left_anti").select("EPDocNumber", "Date", "Title")
+    cuts = _distinct_cuts(bibliography, prefix)
+    return patents.join(cuts, _on_key(patents, cuts), "left_anti").select("EPDocNumber", "Date", "Title")

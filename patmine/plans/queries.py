@@ -51,8 +51,8 @@ def mined_patents(spark: SparkSession, root: str, evidence: bool = False) -> Dat
 def corpus_findings(spark: SparkSession, root: str) -> DataFrame:
     """Findings of the corpus: one row per corpus row, each publication mined once."""
     pats = default_patterns(spark, root)
-    mined = proximity.findings(patents(spark, root), pats)
-    return corpus.repeat_per_match(mined, bibliography_rows(spark, root))
+    mined = proximity.findings(patents(spark, root), pats, keys=("EPDocNumber", "Abstr", "Entity", "IDNumber"))
+    return corpus.repeat_per_match(mined, bibliography_rows(spark, root)).drop("Entity", "IDNumber")
 
 
 def keyword_text(spark: SparkSession, root: str) -> DataFrame:
@@ -385,7 +385,7 @@ def build_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Per corpus publication: 1 when its description has any default-pair hit."""
-    mined = corpus.in_corpus(mined_patents(spark, root).select("EPDocNumber", "found_count"), bibliography_rows(spark, root))
+    mined = corpus.in_corpus(mined_patents(spark, root).select("EPDocNumber", "Entity", "IDNumber", "found_count"), bibliography_rows(spark, root))
     return labels.rule_predictions(mined)
 
 
@@ -402,7 +402,7 @@ def label_review_queue(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_for_labelling(spark: SparkSession, root: str) -> DataFrame:
     ok = labels.validate_labels(tables.patent_labels(spark, root)).where(F.col("status") == "ok").select("EPDocNumber")
-    found = corpus.in_corpus(mined_patents(spark, root).select("EPDocNumber", "found_count"), bibliography_rows(spark, root))
+    found = corpus.in_corpus(mined_patents(spark, root).select("EPDocNumber", "Entity", "IDNumber", "found_count"), bibliography_rows(spark, root))
     candidates = found.join(ok, "EPDocNumber", "left_anti")
     return labels.stratified_sample(candidates)
 

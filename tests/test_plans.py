@@ -31,3 +31,17 @@ def test_xml_file_reader(spark, scratch):
     rows = xml.read_xml_files(spark, scratch).collect()
     assert [r["_doc-number"] for r in rows] == ["0000001", "0000002"]
     assert rows[0]["bibliographic-data"]["invention-title"][1]["_VALUE"] == "Film & foil"
+
+
+def test_enrichment_reuses_assembly_partitioning(spark, sf001):
+    from patmine.operators import corpus
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = corpus.enrich_patents(Q.patents(spark, sf001), Q.bibliography_rows(spark, sf001))
+        exchanges = [line for line in _plan(df).split("\n") if "Exchange hashpartitioning" in line]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(exchanges) == 2
+    assert any("Entity" in e and "EPNumber" in e for e in exchanges)
+    assert any("_office" in e for e in exchanges)
