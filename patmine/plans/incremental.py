@@ -31,20 +31,34 @@ def bucket_of(entity="Entity", number="EPNumber", buckets: int = DEFAULT_BUCKETS
     return F.pmod(F.xxhash64(F.col(entity), F.col(number)), F.lit(buckets)).cast("int")
 
 
+# Facts about a table folder that never change once true: that a part exists,
+# and its bucket count.  Remembering them saves a listing job per batch.
+_EXISTING: set[str] = set()
+_BUCKET_COUNTS: dict[str, int] = {}
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
+    if path in _EXISTING:
+        return True
     try:
         spark.read.parquet(path).limit(0).collect()
-        return True
     except Exception:  # no table written yet
         return False
+    _EXISTING.add(path)
+    return True
 
 
 def _buckets(spark: SparkSession, table_dir: str, requested: int) -> int:
+    if table_dir in _BUCKET_COUNTS:
+        return _BUCKET_COUNTS[table_dir]
     meta = f"{table_dir}/meta"
     if _exists(spark, meta):
-        return int(spark.read.parquet(meta).first()["buckets"])
-    spark.createDataFrame([(requested,)], "buckets int").write.parquet(meta)
-    return requested
+        n = int(spark.read.parquet(meta).first()["buckets"])
+    else:
+        spark.createDataFrame([(requested,)], "buckets int").write.parquet(meta)
+        n = requested
+    _BUCKET_COUNTS[table_dir] = n
+    return n
 
 
 def section_versions(rows: DataFrame, lang: str = "en") -> DataFrame:
@@ -69,8 +83,10 @@ def upsert_sections(spark: SparkSession, batch: DataFrame, table_dir: str, bucke
     """
     n = _buckets(spark, table_dir, buckets)
     fresh = section_versions(batch.select(*schemas.SECTION_COLUMNS), lang).withColumn("bucket", bucket_of(buckets=n))
+    fresh = fresh.cache()
     touched = sorted(r["bucket"] for r in fresh.select("bucket").distinct().collect())
     if not touched:
+        fresh.unpersist()
         return []
     state_dir, text_dir = f"{table_dir}/state", f"{table_dir}/text"
     merged = fresh
@@ -83,6 +99,7 @@ def upsert_sections(spark: SparkSession, batch: DataFrame, table_dir: str, bucke
         "bucket", bucket_of("Entity", "IDNumber", n)
     )
     text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(text_dir)
+    fresh.unpersist()
     return touched
 
 
