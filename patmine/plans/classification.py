@@ -29,6 +29,15 @@ log = logging.getLogger(__name__)
 
 VARIANTS = {"stopwords": "WOstopwords", "lemmas": "lemmzd"}
 
+# Optimizer tolerances (relative change of the objective).  Weights and
+# probabilities compared with an exact solution need 1e-10 (weights within
+# 1e-3 relative or 1e-4 absolute) or 1e-8 (probabilities within 0.02).  Hold-out
+# metrics only need predicted classes: at 1e-6 no test prediction changed
+# against 1e-10 on any of the measured splits, at half the iterations.
+WEIGHTS_TOL = 1e-10
+SCORES_TOL = 1e-8
+METRICS_TOL = 1e-6
+
 
 def _root_tag(root: str) -> str:
     """Folder name for one input folder and library version (text rules may change)."""
@@ -122,13 +131,13 @@ def _fit_variant(split: DataFrame, text: str, model_dir: str, tol: float = 1e-9,
 def fit_logistic(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Weights of the L2 logistic regression (C = 1) fitted on the training side."""
     split = _split(prepared_text(spark, root), seed)
-    return classify.weights(_fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}", stable=True), tol=1e-10, reuse=True))
+    return classify.weights(_fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}", stable=True), tol=WEIGHTS_TOL, reuse=True))
 
 
 def predict_labels(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Probability and predicted class of every held-out row, from fit_logistic's model."""
     split = _split(prepared_text(spark, root), seed)
-    result = _fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}", stable=True), tol=1e-10, reuse=True)
+    result = _fit_variant(split, "WOstopwords", _model_dir(spark, root, f"fit_{seed}", stable=True), tol=WEIGHTS_TOL, reuse=True)
     test = split.where(F.col("is_test")).select("EPDocNumber", "label", F.col("WOstopwords").alias("text"))
     return classify.predict(result, test, "text").select(
         "EPDocNumber", F.col("label").cast("int"), "probability", F.col("prediction").cast("int")
@@ -162,7 +171,7 @@ def _run_trials(specs: list[tuple]) -> list[dict]:
 def classify_patents(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Hold-out metrics per text variant, both on the same split; models are saved."""
     split = _split(prepared_text(spark, root), seed, with_text_only=True).cache()
-    rows = _run_trials([(split, variant, _model_dir(spark, root, variant), 1e-8) for variant in VARIANTS])
+    rows = _run_trials([(split, variant, _model_dir(spark, root, variant), METRICS_TOL) for variant in VARIANTS])
     for r in rows:
         log.info("variant %s trained in %.2f s: %s", r["variant"], r["fit_seconds"], r)
     split.unpersist()
@@ -186,7 +195,7 @@ def compare_trials(spark: SparkSession, root: str, seeds=(1, 2, 3, 4, 5)) -> Dat
     """Mean hold-out metrics per variant over several seeds; each seed's split is shared."""
     prepared = prepared_text(spark, root).cache()
     specs = [
-        (_split(prepared, seed, with_text_only=True), variant, _model_dir(spark, root, f"trial_{seed}_{variant}"), 1e-6)
+        (_split(prepared, seed, with_text_only=True), variant, _model_dir(spark, root, f"trial_{seed}_{variant}"), METRICS_TOL)
         for seed in seeds for variant in VARIANTS
     ]
     seeds_of = [seed for seed in seeds for _ in VARIANTS]
@@ -210,7 +219,7 @@ def score_unlabelled_patents(spark: SparkSession, root: str) -> DataFrame:
 
     prepared = prepared_text(spark, root)
     train = prepared.select(F.col("WOstopwords").alias("text"), F.col("greenPlastic").cast("int").alias("label"))
-    result = classify.fit(train, _model_dir(spark, root, "score_stopwords"), "text", tol=1e-8)
+    result = classify.fit(train, _model_dir(spark, root, "score_stopwords"), "text", tol=SCORES_TOL)
     raw_labels = tables.patent_labels(spark, root)
     usable_keys = raw_labels.where(labels.usable_label("greenPlastic").isNotNull()).select("EPDocNumber").distinct()
     scored_rows = corpus.in_corpus(patents(spark, root), bibliography_rows(spark, root)).select("EPDocNumber", "Descr")
