@@ -44,18 +44,21 @@ def _root_tag(root: str) -> str:
     return hashlib.sha1(f"{root}|{__version__}".encode("utf-8")).hexdigest()[:12]
 
 
-def labelled_training_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Training-set rows (EPDocNumber, Descr, greenPlastic) built for labelled publications only."""
-    raw_labels = tables.patent_labels(spark, root)
-    keys = raw_labels.select("EPDocNumber").distinct()
+def labelled_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Corpus rows (patent text + cpc) of labelled publications only."""
+    keys = tables.patent_labels(spark, root).select("EPDocNumber").distinct()
     section_rows = tables.patent_sections(spark, root)
     section_rows = section_rows.join(
         keys, F.concat(section_rows["Entity"], section_rows["EPNumber"]) == keys["EPDocNumber"], "left_semi"
     )
     biblio = flatten_bibliography(tables.search_responses(spark, root))
     biblio = biblio.join(keys, biblio["publ_document_number"] == keys["EPDocNumber"], "left_semi")
-    corpus_rows = corpus.enrich_patents(sections.assemble_patents(section_rows), biblio)
-    return labels.training_set(corpus_rows, raw_labels)
+    return corpus.enrich_patents(sections.assemble_patents(section_rows), biblio)
+
+
+def labelled_training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Training-set rows (EPDocNumber, Descr, greenPlastic) built for labelled publications only."""
+    return labels.training_set(labelled_corpus(spark, root), tables.patent_labels(spark, root))
 
 
 def usable_rows(training: DataFrame) -> DataFrame:

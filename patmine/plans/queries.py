@@ -375,9 +375,16 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_training_set(spark: SparkSession, root: str) -> DataFrame:
-    """Corpus text joined with hand labels; runs the job over the written corpus."""
+    """Corpus text joined with hand labels; runs the training-set job over a written corpus.
+
+    Only labelled publications can reach the training set, so the corpus it
+    reads is built for them alone (sections and bibliography are semi-joined
+    with the label keys before assembly).
+    """
+    from patmine.plans.classification import labelled_corpus
+
     corpus_dir = paths.fresh_dir(spark, "training_input", "corpus")
-    jobs.build_corpus_job(spark, paths.table_path(root, "patent_sections"), paths.table_path(root, "search_responses"), corpus_dir)
+    labelled_corpus(spark, root).write.parquet(corpus_dir)
     out = paths.fresh_dir(spark, "training_set")
     jobs.training_set_job(spark, corpus_dir, paths.table_path(root, "patent_labels"), out)
     return spark.read.parquet(out)
