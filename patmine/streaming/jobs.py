@@ -84,7 +84,12 @@ def flatten(spark: SparkSession, source: str, output: str, checkpoint: str, avai
 def quarter_counts(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True,
                    max_files: int | None = None, codes=DEFAULT_CODES, start: str = "2013-01-01",
                    end: str = "2020-12-31") -> StreamingQuery:
-    """Maintain distinct matching publications per quarter; changed quarters are rewritten."""
+    """Maintain distinct matching publications per quarter; changed quarters are rewritten.
+
+    Deduplication of (quarter, publication) and the counts live in the state
+    store.  The count table holds one row per quarter of the date span (32 for
+    2013-2020), so each micro-batch merges it on the driver and rewrites it.
+    """
     responses = _source(spark, source, schemas.SEARCH_RESPONSES, max_files=max_files)
     rows = bibliography.flatten_bibliography(responses)
     date = parse_compact_date("publ_document_date")
