@@ -84,11 +84,14 @@ def flatten(spark: SparkSession, source: str, output: str, checkpoint: str, avai
 def quarter_counts(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True,
                    max_files: int | None = None, codes=DEFAULT_CODES, start: str = "2013-01-01",
                    end: str = "2020-12-31") -> StreamingQuery:
-    """Maintain distinct matching publications per quarter; changed quarters are rewritten.
+    """Maintain distinct matching publications per quarter.
 
     Deduplication of (quarter, publication) and the counts live in the state
     store.  The count table holds one row per quarter of the date span (32 for
-    2013-2020), so each micro-batch merges it on the driver and rewrites it.
+    2013-2020), so each micro-batch merges the updated quarters into the
+    previous version on the driver and writes the whole table as a new version
+    folder ``v=<batch id>``.  Nothing is overwritten: a micro-batch replayed
+    after a failure finds its version written and stops.
     """
     responses = _source(spark, source, schemas.SEARCH_RESPONSES, max_files=max_files)
     rows = bibliography.flatten_bibliography(responses)
@@ -101,25 +104,38 @@ def quarter_counts(spark: SparkSession, source: str, output: str, checkpoint: st
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        updated = batch.select("quarter_start", F.col("n").cast("long")).collect()
+        versions = _versions(s, output)
+        if versions is not None and versions.where(F.col("v") == batch_id).limit(1).count():
+            return
         current = {}
-        try:
-            current = {r["quarter_start"]: r["n"] for r in s.read.parquet(output).collect()}
-        except Exception:  # first batch: no table yet
-            pass
-        current.update({r["quarter_start"]: r["n"] for r in updated})
-        s.createDataFrame(sorted(current.items()), "quarter_start date, n long").write.mode("overwrite").parquet(output)
+        if versions is not None:
+            earlier = versions.where(F.col("v") < batch_id)
+            last = earlier.agg(F.max("v")).first()[0]
+            if last is not None:
+                current = {r["quarter_start"]: r["n"] for r in earlier.where(F.col("v") == last).collect()}
+        current.update({r["quarter_start"]: r["n"] for r in batch.select("quarter_start", F.col("n").cast("long")).collect()})
+        table = s.createDataFrame(sorted(current.items()), "quarter_start date, n long")
+        table.write.mode("errorifexists").parquet(f"{output}/v={batch_id}")
 
     return _start(counts, checkpoint, available_now, outputMode="update", foreachBatch=merge)
 
 
+def _versions(spark: SparkSession, output: str) -> DataFrame | None:
+    """All written versions of a quarter table (with column ``v``), or None."""
+    try:
+        return spark.read.parquet(output)
+    except Exception:  # nothing written yet
+        return None
+
+
 def quarter_table(spark: SparkSession, output: str, first_year: int = 2013, last_year: int = 2020) -> DataFrame:
     """Zero-filled quarter counts from the maintained table."""
     quarters = bibliography.quarters(spark, first_year, last_year)
-    try:
-        counts = spark.read.parquet(output)
-    except Exception:  # nothing counted yet
+    versions = _versions(spark, output)
+    if versions is None:
         counts = spark.createDataFrame([], "quarter_start date, n long")
+    else:
+        counts = versions.where(F.col("v") == versions.agg(F.max("v")).scalar()).select("quarter_start", "n")
     return quarters.join(counts, "quarter_start", "left").select(
         "quarter_start", "quarter_end", F.coalesce("n", F.lit(0)).cast("long").alias("n")
     )
