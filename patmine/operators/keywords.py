@@ -54,10 +54,23 @@ def lemmatize(df: DataFrame, lemmas: DataFrame, text: str = "text", out: str = "
     forms = lemmas.select("form", "lemma").dropDuplicates(["form"])
     small = forms.limit(MAX_INLINE_LEMMAS + 1).collect()
     if len(small) <= MAX_INLINE_LEMMAS:
-        lookup = F.create_map(*[x for r in small for x in (F.lit(r["form"]), F.lit(r["lemma"]))]) if small else None
-        if lookup is None:
+        if not small:
             return df.withColumn(out, F.col(text))
-        replaced = F.transform(_space_tokens(F.col(text)), lambda t: F.coalesce(F.try_element_at(lookup, t), t))
+        # Map lookups in a literal map scan its keys, so forms are grouped by
+        # first character: two short scans per token instead of one long one.
+        by_first: dict[str, list] = {}
+        for r in small:
+            by_first.setdefault(r["form"][:1], []).append(r)
+        lookup = F.create_map(*[
+            x
+            for first, rows in sorted(by_first.items())
+            for x in (F.lit(first), F.create_map(*[y for r in rows for y in (F.lit(r["form"]), F.lit(r["lemma"]))]))
+        ])
+
+        def lemma_of(t):
+            return F.coalesce(F.try_element_at(F.try_element_at(lookup, F.substring(t, 1, 1)), t), t)
+
+        replaced = F.transform(_space_tokens(F.col(text)), lemma_of)
         return df.withColumn(out, F.when(F.col(text).isNotNull(), F.array_join(replaced, " ")))
     return _lemmatize_by_join(df, forms, text, out)
 
