@@ -496,3 +496,25 @@ def cpc_findings_by_year(spark: SparkSession, root: str) -> DataFrame:
         F.sum("totalWords").cast("long").alias("words"),
     )
     return per.withColumn("per_100_words", proximity.density(F.col("hits"), F.col("words")))
+
+
+def pattern_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per default term pair and publication year: publications, those with hits, and hits.
+
+    Year is taken from the assembled Date (yyyy-MM-dd; null when invalid).
+    Every (pair, year) with at least one assembled publication is listed, so
+    themes can be compared year by year, zeros included.
+    """
+    pats = default_patterns(spark, root)
+    mined = mined_patents(spark, root).select(
+        F.year(parse_iso_date("Date")).alias("year"), F.posexplode("patterns_count_amount").alias("i", "hits")
+    )
+    per = mined.groupBy("i", "year").agg(
+        F.count(F.lit(1)).alias("publications"),
+        F.count_if(F.col("hits") > 0).alias("with_hits"),
+        F.sum("hits").cast("long").alias("hits"),
+    )
+    catalogue = spark.createDataFrame(
+        [(n, p.no, list(p.terms)) for n, p in enumerate(pats)], "i int, pattern_no int, terms array<string>"
+    )
+    return per.join(catalogue, "i").select("pattern_no", "terms", "year", "publications", "with_hits", "hits")

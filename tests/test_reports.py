@@ -143,3 +143,26 @@ def test_cpc_findings_by_year(spark, sf001):
         w[3] += words
     got = {(r.code, r.year): [r.publications, r.with_hits, r.hits, r.words] for r in Q.cpc_findings_by_year(spark, sf001).collect()}
     assert got == {k: v for k, v in want.items()}
+
+
+def test_pattern_trends(spark, sf001):
+    dates = {r.EPDocNumber: r.Date for r in Q.patents(spark, sf001).collect()}
+    want = defaultdict(lambda: [0, 0, 0])
+    for r in Q.pattern_counts(spark, sf001).collect():
+        d = dates[r.EPDocNumber]
+        year = int(d[:4]) if d and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", d) and _valid_iso(d) else None
+        for i, hits in enumerate(r.patterns_count_amount):
+            w = want[(i + 1, year)]
+            w[0] += 1
+            w[1] += hits > 0
+            w[2] += hits
+    got = {(r.pattern_no, r.year): [r.publications, r.with_hits, r.hits] for r in Q.pattern_trends(spark, sf001).collect()}
+    assert got == dict(want)
+
+
+def _valid_iso(d):
+    try:
+        dt.date(int(d[:4]), int(d[5:7]), int(d[8:10]))
+        return True
+    except ValueError:
+        return False
