@@ -30,3 +30,31 @@ def test_build_corpus_from_raw_files(spark, scratch):
     assert corpus[0].cpc == ["Y02W30/62", "B29B17/00"] and corpus[0].Descr == "Plastic is recycled."
     files = xml.read_response_files(spark, scratch + "/harvest").collect()
     assert len(files) == 2 and all(f.response_file.endswith(".xml") for f in files)
+
+
+def test_mine_job_rejects_patterns_before_reading(spark, scratch):
+    import pytest
+
+    from patmine.operators.patterns import Pattern
+
+    missing = scratch + "/no-such-corpus"
+    for bad in ([], [Pattern(1, ("plastic",), 10)], [Pattern(1, ("plastic", "PLASTIC"), 10)]):
+        with pytest.raises(ValueError):
+            jobs.mine_job(spark, missing, scratch + "/out", bad)
+
+
+def test_mine_job_writes_delimited_findings(spark, scratch):
+    from patmine.operators.patterns import numbered
+
+    rows = [("EP0000001", "2013-01-09", "Film", "A film.", "Plastic is recycled. Green plastic.", "EP", "0000001", "en", ["Y02W30/62"]),
+            ("EP0000002", "2013-01-09", "Other", None, None, "EP", "0000002", "en", [])]
+    spark.createDataFrame(rows, schemas.CORPUS).write.parquet(scratch + "/corpus")
+    jobs.mine_job(spark, scratch + "/corpus", scratch + "/findings", numbered([["plastic", "recycl"], ["green", "plastic"]]),
+                  output_format="delimited")
+    back = {r.EPDocNumber: r for r in delimited.read_delimited(
+        spark, scratch + "/findings", ["EPDocNumber", "Abstr", "found_count", "sentences", "pattern_counts",
+                                       "totalSentences", "totalWords", "occurrencesPer100Words", "patterns_count_amount"]).collect()}
+    assert back["EP0000001"].found_count == "2" and back["EP0000001"].patterns_count_amount == "[1,1]"
+    assert back["EP0000001"].sentences == '["","Plastic is recycled.","Green plastic."]'
+    assert back["EP0000002"].found_count == "0" and back["EP0000002"].occurrencesPer100Words is None
+    assert back["EP0000002"].Abstr is None
