@@ -91,3 +91,14 @@ def test_pdf_text_and_errors(spark):
     for bad in ("c.pdf", "d.pdf", "e.pdf"):
         assert got[bad].text is None and got[bad].n_pages is None and got[bad].error
     assert got["f.pdf"].text == got["a.pdf"].text
+
+
+def test_labelled_text_reader(spark, scratch):
+    # made-up descriptions and labels in the dirty shapes hand-labelled files hold
+    rows = [('The "best" film╬x', '"1"'), ("Two\nlines", " 0 "), ("decimal", "1.0"), ("unknown", "n/a"),
+            ("missing", None), ("", "0")]
+    df = spark.createDataFrame(rows, "Descr string, greenPlastic string")
+    delimited.write_delimited(df, scratch + "/labelled")
+    got = sorted((r.Descr, r.label) for r in delimited.read_labelled_text(spark, scratch + "/labelled").collect())
+    assert got == sorted([("The best film╬x", 1), ("Two\nlines", 0), ("decimal", None), ("unknown", None),
+                          ("missing", None), ("", 0)])
