@@ -67,3 +67,20 @@ def test_lemma_join_path_matches_inline(spark, monkeypatch):
     monkeypatch.setattr(keywords, "MAX_INLINE_LEMMAS", 1)
     joined = {r.EPDocNumber: r.out for r in keywords.lemmatize(df, lemmas, "text", "out").collect()}
     assert inline == joined == {"a": "the bottle recycle bottle", "b": "", "c": None, "d": "gear  gear"}
+
+
+def test_section_row_checks(spark):
+    rows = [
+        ("EP", "093011", "A1", "2015-01-01", "en", "TITLE", "1", "x"),       # six digits
+        ("EP", "0930117", "A1", "2015-02-30", "en", "TITLE", "1", "x"),      # no such day
+        ("EP", "0930117", "A1", None, "xx", "TITLE", "1", "x"),              # date checked before language
+        ("EP", "0930117", "A1", "2015-1-01", "en", "TITLE", "1", "x"),       # not yyyy-MM-dd
+        ("EP", "0930117", "A1", "2015-01-01", "EN", "TITLE", "1", "x"),
+        ("EP", "0930117", "A1", "2015-01-01", "en", "title", "1", "x"),
+        ("EP", "0930117", "A1", "2015-01-01", "en", "CLAIM", "1", ""),
+        ("EP", "0930117", "A1", "2015-01-01", "en", "DESCR", "1", "fine"),
+    ]
+    df = spark.createDataFrame(rows, schemas.SECTIONS)
+    valid, quarantine = sections.validate_section_rows(df)
+    assert [r.reason for r in quarantine.collect()] == ["number", "date", "date", "date", "lang", "section", "detail"]
+    assert [tuple(r) for r in valid.collect()] == [rows[-1]]
