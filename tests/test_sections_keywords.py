@@ -84,3 +84,14 @@ def test_section_row_checks(spark):
     valid, quarantine = sections.validate_section_rows(df)
     assert [r.reason for r in quarantine.collect()] == ["number", "date", "date", "date", "lang", "section", "detail"]
     assert [tuple(r) for r in valid.collect()] == [rows[-1]]
+
+
+def test_paragraph_split(spark):
+    rows = [
+        ("EP", "0000001", "A1", "2015-01-01", "en", "DESCR", "1", '<p id="p1">One.</p><p>Two</p>'),
+        ("EP", "0000002", "A1", "2015-01-01", "en", "DESCR", "1", ""),
+        ("EP", "0000003", "A1", "2015-01-01", "en", "DESCR", "1", None),
+        ("EP", "0000004", "A1", "2015-01-01", "en", "TITLE", "1", "<p>skipped</p>"),
+    ]
+    got = {r.EPNumber: r.parts for r in sections.split_paragraphs(spark.createDataFrame(rows, schemas.SECTIONS)).collect()}
+    assert got == {"0000001": ["", "One.", "", "Two", ""], "0000002": [""], "0000003": None}
