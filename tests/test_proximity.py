@@ -154,3 +154,15 @@ def test_term_prefix_rules(spark):
     assert not any(t == "PET " for _, t in found)
     assert (2, "plastic") not in found
     assert (6, "bio") in found and not any(t == "bio.?degrad" for _, t in found)
+
+
+def test_tokens_and_punctuation(spark):
+    df = spark.createDataFrame([("1", "A bio-degradable film (2.5 µm) at 90 °C, ≥ 5. Next one!")], "EPDocNumber string, Descr string")
+    sentence_rows = P.split_sentences(df, ["EPDocNumber"])
+    assert [r.sentence for r in sentence_rows.orderBy("sentence_no").collect()] == [
+        "A bio-degradable film (2.5 µm) at 90 °C, ≥ 5.", "Next one!"]
+    toks = [(r.token, r.is_punct) for r in P.tokenize_sentences(sentence_rows, ["EPDocNumber"]).where("sentence_no = 1").orderBy("token_no").collect()]
+    assert [t for t, _ in toks] == ["A", "bio", "-", "degradable", "film", "(", "2", ".", "5", "µm", ")", "at", "90", "°", "C", ",", "≥", "5", "."]
+    flags = dict(toks)
+    assert flags["-"] and flags["("] and flags[","] and flags["."]
+    assert not flags["°"] and not flags["≥"] and not flags["µm"]
