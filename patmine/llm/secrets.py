@@ -19,6 +19,8 @@ All of it is Spark SQL expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +52,11 @@ FALSE_SHARE = 0.01
 """Share of ordinary strings allowed among the finds."""
 
 
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with the value worked out once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def _spans(text: Column, kind: str, pattern: str, keep=None) -> Column:
     """Places of all matches, leftmost first without overlap, for which ``keep(match)`` holds.
 
@@ -79,53 +86,85 @@ def _known(text: Column) -> Column:
 
 def _tail(z: Column) -> Column:
     """Chance that a standard normal value exceeds ``z``."""
-    return 1 / (1 + F.exp(F.least(F.lit(600.0), 1.5976 * z + 0.07056 * z * z * z)))
+    return _let(z, lambda z: 1 / (1 + F.exp(F.least(F.lit(600.0), 1.5976 * z + 0.07056 * F.pow(z, F.lit(3))))))
 
 
-def _battery(span: Column) -> Column:
-    """Encoding and the two p-values of a string."""
-    text = span["hit"]
-    cases = None
+def _encoding(text: Column) -> Column:
+    """The narrowest alphabet that fits a string, and what the tests need to know of it."""
+    found = None
     for name, (alphabet, fits) in ALPHABETS.items():
-        size, half = len(alphabet), len(alphabet) // 2
-        plain = F.translate(F.lower(text) if name == "hex" else F.translate(text, "-_", "+/"), "=", "")
-        n = F.greatest(F.length(plain), F.lit(2)).cast("double")
-        letters = F.array(*[F.lit(c) for c in alphabet])
-        squares = F.aggregate(letters, F.lit(0.0), lambda s, c: s + F.pow(n - F.length(F.replace(plain, c, F.lit(""))), F.lit(2)))
-        chi = squares * size / n - n
-        k = size - 1
-        z_even = (F.pow(F.greatest(chi, F.lit(0.0)) / k, F.lit(1 / 3)) - (1 - 2 / (9 * k))) / (2 / (9 * k)) ** 0.5
+        size = len(alphabet)
+        facts = F.struct(
+            F.lit(name).alias("name"), F.lit(alphabet).alias("letters"), F.lit(float(size)).alias("size"),
+            F.lit("0" * (size // 2) + "1" * (size - size // 2)).alias("halves"), F.lit(ORDINARY_MATCH[name]).alias("match"))
+        fit = text.rlike(f"^(?:{fits})$")
+        found = F.when(fit, facts) if found is None else found.when(fit, facts)
+    return found
+
+
+def _moments(text: Column, e: Column) -> Column:
+    """Length, squared counts, ones and turns of the halves, and serial products of a string."""
+    plain = F.translate(F.when(e["name"] == "hex", F.lower(text)).otherwise(F.translate(text, "-_", "+/")), "=", "")
+
+    def squares(x):
+        return F.aggregate(F.split(e["letters"], ""), F.lit(0.0), lambda s, c: s + F.pow(
+            F.length(x) - F.length(F.replace(x, c, F.lit(""))), F.lit(2)))
+
+    def halves(bits):
+        return F.struct(
+            F.length(F.translate(bits, "0", "")).cast("double").alias("ones"),
+            (2 * F.length(bits) - F.length(F.replace(bits, F.lit("01"), F.lit("0")))
+             - F.length(F.replace(bits, F.lit("10"), F.lit("0")))).alias("turns"))
+
+    def products(v):
+        pairs = F.zip_with(v, F.slice(v, 2, F.size(v)), lambda a, b: a * b)
+        return F.aggregate(pairs, F.lit(0.0), lambda s, x: s + F.coalesce(x, F.lit(0.0)))
+
+    def values(x):
+        return F.transform(F.split(x, ""), lambda c: F.instr(e["letters"], c).cast("double") - (e["size"] + 1) / 2)
+
+    return _let(plain, lambda x: F.struct(
+        F.greatest(F.length(x), F.lit(2)).cast("double").alias("n"), squares(x).alias("squares"),
         # Characters of the first and second half of the alphabet as 0 and 1.
-        bits = F.translate(plain, alphabet, "0" * half + "1" * (size - half))
-        ones = F.length(F.translate(bits, "0", "")).cast("double")
-        zeros = n - ones
-        turns = 2 * n - F.length(F.replace(bits, F.lit("01"), F.lit("0"))) - F.length(F.replace(bits, F.lit("10"), F.lit("0")))
-        mean = 2 * ones * zeros / n
-        spread = F.sqrt(F.greatest(mean * (mean - 1) / (n - 1), F.lit(1e-9)))
-        z_runs = F.when(ones * zeros > 0, F.abs(turns - mean) / spread).otherwise(F.lit(10.0))
-        values = F.transform(F.split(plain, ""), lambda c: F.instr(F.lit(alphabet), c).cast("double") - (size + 1) / 2)
-        products = F.zip_with(F.slice(values, 1, F.size(values) - 1), F.slice(values, 2, F.size(values)), lambda a, b: a * b)
-        total = F.aggregate(products, F.lit(0.0), lambda s, x: s + F.coalesce(x, F.lit(0.0)))
-        z_serial = F.abs(total) / (F.sqrt(n - 1) * (size * size - 1) / 12)
-        tails = [_tail(z_even), F.least(F.lit(1.0), 2 * _tail(z_runs)), F.least(F.lit(1.0), 2 * _tail(z_serial))]
-        fisher = -sum((F.log(F.greatest(p, F.lit(1e-300))) for p in tails[1:]), F.log(F.greatest(tails[0], F.lit(1e-300))))
-        random = F.exp(-fisher) * (1 + fisher + fisher * fisher / 2)
-        excess = (n - 1) * (size * ORDINARY_MATCH[name] - 1)
-        ordinary = 1 - _tail((chi - k - excess) / F.sqrt(2 * k + 4 * excess))
-        test = F.struct(F.lit(name).alias("encoding"), random.alias("random"),
-                        F.least(F.lit(300), F.floor(-10 * F.log10(F.greatest(ordinary, F.lit(1e-300)))).cast("int")).alias("level"))
-        matches = text.rlike(f"^(?:{fits})$")
-        cases = F.when(matches, test) if cases is None else cases.when(matches, test)
-    return cases
+        _let(F.call_function("translate", x, e["letters"], e["halves"]), halves).alias("halves"),
+        _let(values(x), products).alias("products")))
+
+
+def _scores(m: Column, e: Column) -> Column:
+    """Distance of each test from its mean, in standard deviations."""
+    n, k, ones = m["n"], e["size"] - 1, m["halves"]["ones"]
+    chi = m["squares"] * e["size"] / n - n
+    excess = (n - 1) * (e["size"] * e["match"] - 1)
+    even = (F.pow(F.greatest(chi, F.lit(0.0)) / k, F.lit(1 / 3)) - (1 - 2 / (9 * k))) / F.sqrt(2 / (9 * k))
+    runs = _let(2 * ones * (n - ones) / n, lambda mean: F.abs(m["halves"]["turns"] - mean) / F.sqrt(
+        F.greatest(mean * (mean - 1) / (n - 1), F.lit(1e-9))))
+    return F.struct(
+        even.alias("even"), F.when((ones > 0) & (ones < n), runs).otherwise(F.lit(10.0)).alias("runs"),
+        (F.abs(m["products"]) / (F.sqrt(n - 1) * (e["size"] * e["size"] - 1) / 12)).alias("serial"),
+        ((chi - k - excess) / F.sqrt(2 * k + 4 * excess)).alias("ordinary"))
+
+
+def _battery(span: Column) -> Column:
+    """Encoding of a string, its combined p-value, and its evidence against an ordinary string."""
+    log = lambda p: F.log(F.greatest(F.least(p, F.lit(1.0)), F.lit(1e-300)))
+
+    def result(z, e):
+        fisher = -(log(_tail(z["even"])) + log(2 * _tail(z["runs"])) + log(2 * _tail(z["serial"])))
+        level = F.least(F.lit(300), F.floor(log(1 - _tail(z["ordinary"])) * (-10 / math.log(10))).cast("int"))
+        return _let(fisher, lambda f: F.struct(
+            e["name"].alias("encoding"), (F.exp(-f) * (1 + f + f * f / 2)).alias("random"), level.alias("level")))
+
+    return _let(_encoding(span["hit"]), lambda e: _let(
+        _moments(span["hit"], e), lambda m: _let(_scores(m, e), lambda z: result(z, e))))
 
 
 def _tested(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_known`` spans and the ``_strings`` beside them that pass as random."""
+    """``docs`` with ``_found``: the ``known`` spans and the tested ``strings`` beside them."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    beside = lambda x: ~F.exists("_known", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
-    return docs.withColumn("_known", _known(text)).withColumn(
-        "_strings", F.filter(_spans(text, "random", CANDIDATE), beside)).withColumn(
-        "_strings", F.transform("_strings", lambda x: F.struct(x.alias("span"), _battery(x).alias("test"))))
+    beside = lambda known: lambda x: ~F.exists(known, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
+    return docs.withColumn("_found", _let(_known(text), lambda known: F.struct(known.alias("known"), F.transform(
+        F.filter(_spans(text, "random", CANDIDATE), beside(known)),
+        lambda x: F.struct(x.alias("span"), _battery(x).alias("test"))).alias("strings"))))
 
 
 def accepted_levels(docs: DataFrame) -> dict[str, int]:
@@ -133,7 +172,7 @@ def accepted_levels(docs: DataFrame) -> dict[str, int]:
 
     One row per encoding and level reaches the ranking: a few hundred for any corpus.
     """
-    tests = _tested(docs.select("text")).select(F.explode("_strings.test").alias("t"))
+    tests = _tested(docs.select("text")).select(F.explode("_found.strings.test").alias("t"))
     counts = tests.groupBy("t.encoding", "t.level").agg(
         F.count("*").alias("all"), F.count_if(F.col("t.random") >= FAILED).alias("n"))
     order = Window.partitionBy("encoding").orderBy(F.desc("level"))
@@ -150,7 +189,6 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     spans.  Repeated rows are treated alike.
     """
     levels = accepted_levels(docs)
-    tested = _tested(docs)
 
     def found(x):
         limit = F.lit(1000)
@@ -158,8 +196,10 @@ def with_secrets(docs: DataFrame) -> DataFrame:
             limit = F.when(x["test"]["encoding"] == name, level).otherwise(limit)
         return (x["test"]["random"] >= FAILED) & (x["test"]["level"] >= limit)
 
-    spans = F.concat("_known", F.transform(F.filter("_strings", found), lambda x: x["span"]))
-    return tested.withColumn("secrets", F.array_sort(spans)).drop("_known", "_strings")
+    spans = _let(F.col("_found"), lambda f: F.array_sort(F.concat(
+        f["known"], F.transform(F.filter(f["strings"], found), lambda x: x["span"]))))
+    # A generator keeps later expressions from working the spans out again.
+    return _tested(docs).select(*docs.columns, F.inline(F.array(F.struct(spans.alias("secrets")))))
 
 
 def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
