@@ -30,11 +30,11 @@ from pyspark.sql import types as T
 from patmine.llm.corpus import checkpointed, read_table
 
 LENGTH = 50
-GRAM = 20
-GROUP_BYTES = 8 << 20
+GRAM = 28
+GROUP_BYTES = 4 << 20
 """Text whose names meet in one group of a shuffle."""
 BUFFER_BYTES = 2 << 20
-ANCHORS_HELD = 1 << 20
+ANCHORS_HELD = 1 << 19
 """Anchors that a task settles among themselves before it passes them on."""
 MARKS = 1 << 26
 """Bits that tell which documents need a second look; a false hit costs only that look."""
@@ -116,13 +116,33 @@ def settle(name: np.ndarray, around: np.ndarray, doc: np.ndarray):
     return order, repeated, several & ~repeated, ~repeated & (~several | new_name | (new_run & last_run))
 
 
+BYTES_SENT = {"name": 5, "around": 6, "place": 4}
+"""Bytes of a value that suffice where it meets others: its group fixes more of a name."""
+
+
+def _thin(x: np.ndarray, size: int) -> bytes:
+    """The low bytes of each value, all first bytes before all second ones: high bytes then compress well."""
+    return np.ascontiguousarray(x).view(np.uint8).reshape(len(x), x.itemsize)[:, :size].T.tobytes()
+
+
+def _whole(column, name: str) -> np.ndarray:
+    """The values of a column packed by ``_thin``."""
+    size = BYTES_SENT[name]
+    parts = [np.frombuffer(x, np.uint8).reshape(size, -1) for x in column.to_pylist() if x]
+    if not parts:
+        return np.zeros(0, np.int64 if name == "place" else np.uint64)
+    out = np.zeros((sum(x.shape[1] for x in parts), 8), np.uint8)
+    out[:, :size] = np.concatenate(parts, axis=1).T
+    return out.reshape(-1).view(np.int64 if name == "place" else np.uint64)
+
+
 def _packed(columns: dict[str, np.ndarray], split: np.ndarray, kind: int, split_name: str) -> list[dict]:
     """One row per value of ``split``, with the arrays of its places."""
     order = np.argsort(split, kind="stable")
     values, starts = np.unique(split[order], return_index=True)
     bounds = [*starts.tolist(), len(order)]
     columns = {k: v[order] for k, v in columns.items()}
-    return [{split_name: int(x), "kind": kind, **{k: v[a:b].tobytes() for k, v in columns.items()}}
+    return [{split_name: int(x), "kind": kind, **{k: _thin(v[a:b], BYTES_SENT[k]) if k in BYTES_SENT else v[a:b].tobytes() for k, v in columns.items()}}
             for x, a, b in zip(values, bounds, bounds[1:])]
 
 
@@ -134,10 +154,11 @@ def _table(rows: list[dict], schema: str) -> pa.RecordBatch:
 
 def _names(name, around, doc, key, place, groups: int, found: int) -> pa.RecordBatch:
     """What a task passes on: names for others, and notes on the places it has settled."""
-    order, repeated, unclear, passed = settle(name, around, doc)
-    name, around, doc, key, place = (x[order] for x in (name, around, doc, key, place))
+    order, *masks = settle(name, around, doc)
+    # Back in the order of the documents, whose ids then compress well.
+    repeated, unclear, passed = (mask[np.argsort(order)] for mask in masks)
     rows = _packed({"name": name[passed], "around": around[passed], "doc": doc[passed], "row_key": key[passed], "place": place[passed]},
-                   (name[passed] >> np.uint64(20)) % np.uint64(groups), NAMED, "bucket")
+                   (name[passed] >> np.uint64(40)) % np.uint64(groups), NAMED, "bucket")
     for kind, mask in ((found, repeated), (UNCLEAR, unclear)):
         rows += _packed({"row_key": key[mask], "place": place[mask]}, key[mask] % groups, kind, "bucket")
     return _table(rows, NAMES)
@@ -155,12 +176,12 @@ def _met(names: DataFrame, groups: int, found: int) -> DataFrame:
         rows = []
         here = table.filter(pa.array(kinds == NAMED))
         order, repeated, unclear, _ = settle(
-            _joined(here["name"], np.uint64), _joined(here["around"], np.uint64), _joined(here["doc"], np.int64))
-        key, place = _joined(here["row_key"], np.int64)[order], _joined(here["place"], np.int32)[order]
+            _whole(here["name"], "name"), _whole(here["around"], "around"), _joined(here["doc"], np.int64))
+        key, place = _joined(here["row_key"], np.int64)[order], _whole(here["place"], "place")[order]
         notes = [(found, key[repeated], place[repeated]), (UNCLEAR, key[unclear], place[unclear])]
         for kind in (found, UNCLEAR):
             own = table.filter(pa.array(kinds == kind))
-            notes.append((kind, _joined(own["row_key"], np.int64), _joined(own["place"], np.int32)))
+            notes.append((kind, _joined(own["row_key"], np.int64), _whole(own["place"], "place")))
         for kind, key, place in notes:
             rows += _packed({"row_key": key, "place": place}, key % groups, kind, "slot")
         return pa.Table.from_batches([_table(rows, NOTES)])
@@ -228,7 +249,7 @@ def _marked(notes: DataFrame, kinds: list[int]):
 def _places(notes: pa.Table, kind: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows (by position in ``keys``) and places of all notes of a kind."""
     own = notes.filter(pa.array(notes["kind"].to_numpy() == kind))
-    key, place = _joined(own["row_key"], np.int64), _joined(own["place"], np.int32).astype(np.int64)
+    key, place = _joined(own["row_key"], np.int64), _whole(own["place"], "place")
     order = np.argsort(keys, kind="stable")
     low, high = np.searchsorted(keys[order], key), np.searchsorted(keys[order], key, "right")
     times = high - low  # rows that repeat a document share its notes
