@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ STATES = 30_000
 FREQUENT = 100_000
 """Tokens whose counts every task holds."""
 TOKENS_KEPT = 200_000
+RUNS_KEPT = 300_000
+"""Contexts with a next letter whose chance a task remembers."""
 END, START, STOP = "", "\n", " "
 """The token that ends a text, and the letters before and after the letters of a token."""
 NEW_LETTER = 1e-5
@@ -89,8 +92,9 @@ def context_counts(counts: DataFrame) -> DataFrame:
 class SuffixTree:
     """Contexts with smoothed next-letter distributions."""
 
-    def __init__(self, rows: list[tuple[str, str, int]]):
+    def __init__(self, rows: Iterable[tuple[str, str, int]]):
         """``rows`` of (context, next letter, count); the empty context is the root."""
+        self.known: dict[str, float] = {}
         counts: dict[str, dict[str, int]] = {"": {}}
         for context, letter, n in rows:
             counts.setdefault(context, {})[letter] = n
@@ -121,8 +125,16 @@ class SuffixTree:
 
     def token(self, token: str) -> float:
         """log10 of the chance of a token."""
-        spelled = START + token + STOP
-        return sum(self.letter(spelled[max(0, i - DEPTH):i], spelled[i]) for i in range(1, len(spelled)))
+        spelled, known, total = START + token + STOP, self.known, 0.0
+        if len(known) > RUNS_KEPT:
+            known.clear()
+        for i in range(1, len(spelled)):
+            run = spelled[i - DEPTH if i > DEPTH else 0:i + 1]
+            value = known.get(run)
+            if value is None:
+                value = known[run] = self.letter(run[:-1], run[-1])
+            total += value
+        return total
 
 
 def fit(counts: DataFrame, least_gain: float = LEAST_GAIN, states: int = STATES) -> SuffixTree:
@@ -135,7 +147,8 @@ def fit(counts: DataFrame, least_gain: float = LEAST_GAIN, states: int = STATES)
         shorter, ["suffix", "next"]).groupBy("context").agg(F.sum(F.col("n") * F.log(F.col("share") / F.col("before"))).alias("gain"))
     kept = gains.where(F.col("gain") >= least_gain).orderBy(F.desc("gain"), "context").limit(states).select("context")
     rows = runs.join(F.broadcast(kept), "context").unionByName(runs.where("context = ''"))
-    return SuffixTree([tuple(r) for r in rows.select("context", "next", "n").collect()])
+    found = rows.select("context", "next", "n").toArrow()
+    return SuffixTree(zip(*(x.to_pylist() for x in found.columns)))
 
 
 def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -150,7 +163,8 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = checkpointed(token_counts(training))
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     tree = fit(counts)
-    frequent = {r.token: r.c for r in counts.orderBy(F.desc("c"), "token").limit(FREQUENT).collect()}
+    top = counts.orderBy(F.desc("c"), "token").limit(FREQUENT).toArrow()
+    frequent = dict(zip(top["token"].to_pylist(), top["c"].to_pylist()))
     size = total + 0.1 * (distinct + 1)
     shared = docs.sparkSession.sparkContext.broadcast((frequent, tree))
 
