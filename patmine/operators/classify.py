@@ -70,7 +70,7 @@ def term_counts(split_rows: DataFrame, text: str = "text", key: str = "EPDocNumb
     return counted.join(vocabulary, "term", "left_semi").select(key, "is_test", "term", F.col("n").cast("long"))
 
 
-def pipeline(n_train: int, text: str = "text", max_iter: int = 1000, tol: float = 1e-10) -> Pipeline:
+def pipeline(n_train: int, text: str = "text", max_iter: int = 10_000, tol: float = 1e-10) -> Pipeline:
     """Count vectors over the training vocabulary, then L2 logistic regression (C = 1)."""
     vectorizer = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=NO_VOCABULARY_CAP, minDF=1.0, minTF=1.0)
     model = LogisticRegression(
@@ -94,7 +94,7 @@ class FitResult:
     extra: dict = field(default_factory=dict)
 
 
-def fit(train_rows: DataFrame, model_dir: str, text: str = "text", tol: float = 1e-9, max_iter: int = 1000) -> FitResult:
+def fit(train_rows: DataFrame, model_dir: str, text: str = "text", tol: float = 1e-9, max_iter: int = 10_000) -> FitResult:
     """Fit the classifier on labelled rows (``label`` 0/1, ``text``) and save it to ``model_dir``.
 
     The returned model is the saved one read back: it carries no training

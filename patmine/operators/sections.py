@@ -100,7 +100,7 @@ def section_coverage(sections: DataFrame, lang: str = "en") -> DataFrame:
 def section_row_problem(languages=("en", "de", "fr"), sections=(TITLE, ABSTRACT, DESCRIPTION, CLAIMS)):
     """Name of the first format check a section row fails, or null."""
     return (
-        F.when(~F.coalesce(F.col("EPNumber").rlike(r"^[0-9]{7}$"), F.lit(False)), F.lit("number"))
+        F.when(~F.coalesce(F.col("EPNumber").rlike(r"^[0-9]{7}\z"), F.lit(False)), F.lit("number"))
         .when(parse_iso_date("Date").isNull(), F.lit("date"))
         .when(~F.coalesce(F.col("Lang").isin(*languages), F.lit(False)), F.lit("lang"))
         .when(~F.coalesce(F.col("Section").isin(*sections), F.lit(False)), F.lit("section"))

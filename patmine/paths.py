@@ -45,6 +45,21 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path is there.  Trouble in finding out is raised, not taken for a missing path."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def written(spark: SparkSession, folder: str, mark: str = "_SUCCESS") -> list[str]:
+    """Paths of the folders right below ``folder`` whose write came to its end, by name."""
+    if not exists(spark, folder):
+        return []
+    target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(target)
+    return sorted(p for p in (x.getPath().toString() for x in found) if exists(spark, f"{p}/{mark}"))
+
+
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -39,9 +40,15 @@ SCORES_TOL = 1e-8
 METRICS_TOL = 1e-6
 
 
-def _root_tag(root: str) -> str:
-    """Folder name for one input folder and library version (text rules may change)."""
-    return hashlib.sha1(f"{root}|{__version__}".encode("utf-8")).hexdigest()[:12]
+INPUTS = ("patent_sections", "search_responses", "patent_labels", "lemma_forms")
+
+
+def _root_tag(spark: SparkSession, root: str) -> str:
+    """Folder name for the present input files (names, sizes, times) and the library version."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [paths.table_path(root, name) for name in INPUTS])
+    state = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+    return hashlib.sha1(f"{root}|{state}|{__version__}".encode("utf-8")).hexdigest()[:12]
 
 
 def labelled_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -72,26 +79,25 @@ def prepare_text(training: DataFrame, lemmas: DataFrame) -> DataFrame:
     return keywords.lemmatize(with_keywords, lemmas, "WOstopwords", "lemmzd")
 
 
-def prepared_text(spark: SparkSession, root: str) -> DataFrame:
+def prepared_text(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Normalised training text, written once and reloaded afterwards.
 
-    Columns: EPDocNumber, Descr, greenPlastic, WOstopwords, lemmzd.  The
-    folder is keyed by input folder and library version and written only
-    when absent.
+    Columns: EPDocNumber, Descr, greenPlastic, WOstopwords, lemmzd.  The text is
+    kept below ``folder`` (by default the shared folder of the session), apart
+    for each state of the input files.  A write that did not end is passed over.
     """
-    path = paths.job_dir(spark, "prepared_text", _root_tag(root))
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # not written yet
-        pass
-    rows = prepare_text(usable_rows(labelled_training_rows(spark, root)), tables.lemma_forms(spark, root))
-    rows.select("EPDocNumber", "Descr", "greenPlastic", "WOstopwords", "lemmzd").write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    base = f"{folder}/{_root_tag(spark, root)}" if folder else paths.job_dir(spark, "prepared_text", _root_tag(spark, root))
+    found = paths.written(spark, base)
+    if not found:
+        rows = prepare_text(usable_rows(labelled_training_rows(spark, root)), tables.lemma_forms(spark, root))
+        found = [f"{base}/{uuid.uuid4().hex}"]
+        rows.select("EPDocNumber", "Descr", "greenPlastic", "WOstopwords", "lemmzd").write.parquet(found[0])
+    return spark.read.parquet(found[0])
 
 
-def persist_prepared_text(spark: SparkSession, root: str) -> DataFrame:
+def persist_prepared_text(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The prepared training text as written (four columns); later calls reload it."""
-    return prepared_text(spark, root).select("Descr", "greenPlastic", "WOstopwords", "lemmzd")
+    return prepared_text(spark, root, folder).select("Descr", "greenPlastic", "WOstopwords", "lemmzd")
 
 
 def _split(prepared: DataFrame, seed: int, with_text_only: bool = False) -> DataFrame:
@@ -115,20 +121,22 @@ def count_vectorize(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
 def _model_dir(spark: SparkSession, root: str, name: str, stable: bool = False) -> str:
     """Where a fitted model is saved: a stable folder for fits reused later, else a new one."""
     if stable:
-        return paths.job_dir(spark, "models", _root_tag(root), name)
-    return paths.fresh_dir(spark, "models", _root_tag(root), name)
+        return paths.job_dir(spark, "models", _root_tag(spark, root), name)
+    return paths.fresh_dir(spark, "models", _root_tag(spark, root), name)
 
 
 def _fit_variant(split: DataFrame, text: str, model_dir: str, tol: float = 1e-9, reuse: bool = False) -> classify.FitResult:
     """Fit on the training side; with ``reuse``, load the model saved by an identical earlier fit."""
     train = split.where(~F.col("is_test")).select(F.col(text).alias("text"), "label")
-    if reuse:
-        try:
-            model = PipelineModel.load(model_dir)
-            return classify.FitResult(model, train.count(), 0.0, {"path": model_dir, "reused": True})
-        except Exception:  # not fitted yet
-            pass
-    return classify.fit(train, model_dir, "text", tol=tol)
+    if not reuse:
+        return classify.fit(train, model_dir, "text", tol=tol)
+    spark = split.sparkSession
+    if found := paths.written(spark, model_dir, "done/_SUCCESS"):
+        return classify.FitResult(PipelineModel.load(f"{found[0]}/model"), train.count(), 0.0, {"path": found[0], "reused": True})
+    attempt = f"{model_dir}/{uuid.uuid4().hex}"
+    result = classify.fit(train, f"{attempt}/model", "text", tol=tol)
+    spark.range(1).write.parquet(f"{attempt}/done")
+    return result
 
 
 def fit_logistic(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -191,7 +199,7 @@ def _record_trials(spark: SparkSession, root: str, name: str, rows: list[dict])
         [(r["variant"], r["seed"], r["n_train"], r["n_test"], r["accuracy"], r["precision"], r["recall"], r["f1"], r["seconds"]) for r in rows],
         "variant string, seed int, n_train bigint, n_test bigint, accuracy double, precision double, recall double, f1 double, seconds double",
     )
-    df.write.parquet(paths.fresh_dir(spark, "trials", _root_tag(root), name))
+    df.write.parquet(paths.fresh_dir(spark, "trials", _root_tag(spark, root), name))
 
 
 def compare_trials(spark: SparkSession, root: str, seeds=(1, 2, 3, 4, 5)) -> DataFrame:
@@ -226,11 +234,11 @@ def score_unlabelled_patents(spark: SparkSession, root: str) -> DataFrame:
     raw_labels = tables.patent_labels(spark, root)
     usable_keys = raw_labels.where(labels.usable_label("greenPlastic").isNotNull()).select("EPDocNumber").distinct()
     scored_rows = corpus.in_corpus(patents(spark, root), bibliography_rows(spark, root)).select("EPDocNumber", "Descr")
-    scored_rows = scored_rows.join(usable_keys, "EPDocNumber", "left_anti").distinct()
+    scored_rows = scored_rows.join(usable_keys, "EPDocNumber", "left_anti")
     text = keywords.remove_stopwords(scored_rows, "Descr", "text")
     out = classify.predict(result, text, "text").select(
         "EPDocNumber", "probability", F.col("prediction").cast("int")
     )
-    path = paths.fresh_dir(spark, "scored", _root_tag(root))
+    path = paths.fresh_dir(spark, "scored", _root_tag(spark, root))
     out.write.parquet(path)
     return spark.read.parquet(path)

@@ -1,21 +1,21 @@
-"""Incremental patent text: merge new section rows into an existing table.
+"""Incremental patent text: add new section rows to an existing table.
 
-The table lives in a folder with two hash-bucketed parts:
+The table is a folder of versions that only grows:
 
-* ``state/`` -- the latest ``(Date, Detail)`` of every English title,
-  abstract and description, one row per (Entity, EPNumber, Section);
-* ``text/``  -- the assembled patent text rows.
+* ``versions/`` -- the latest ``(Date, Detail)`` of every English title,
+  abstract and description in each batch;
+* ``findings/`` -- the findings of the publications each batch touched.
 
-A batch only rewrites the buckets its publications hash to: their state is
-merged with the batch (the greater version wins, so replaying a batch or
-reading an older version changes nothing), checkpointed to cut the lineage to
-the files about to be replaced, and written back with dynamic partition
-overwrite, together with the re-assembled text of those buckets.
-Publications never disappear, because state only grows.
+A batch is appended and nothing is rewritten, so its cost does not depend on the
+size of the table, and a failure can lose nothing that was there.  Readers take
+the greatest version of each section.  Adding a batch again, or an older one
+later, therefore changes nothing, and publications never disappear.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,44 +23,9 @@ from patmine import schemas
 from patmine.operators import proximity, sections
 from patmine.operators.patterns import Pattern
 
-DEFAULT_BUCKETS = 64
 _PARTS = (sections.TITLE, sections.ABSTRACT, sections.DESCRIPTION)
 
 
-def bucket_of(entity="Entity", number="EPNumber", buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(entity), F.col(number)), F.lit(buckets)).cast("int")
-
-
-# Facts about a table folder that never change once true: that a part exists,
-# and its bucket count.  Remembering them saves a listing job per batch.
-_EXISTING: set[str] = set()
-_BUCKET_COUNTS: dict[str, int] = {}
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    if path in _EXISTING:
-        return True
-    try:
-        spark.read.parquet(path).limit(0).collect()
-    except Exception:  # no table written yet
-        return False
-    _EXISTING.add(path)
-    return True
-
-
-def _buckets(spark: SparkSession, table_dir: str, requested: int) -> int:
-    if table_dir in _BUCKET_COUNTS:
-        return _BUCKET_COUNTS[table_dir]
-    meta = f"{table_dir}/meta"
-    if _exists(spark, meta):
-        n = int(spark.read.parquet(meta).first()["buckets"])
-    else:
-        spark.createDataFrame([(requested,)], "buckets int").write.parquet(meta)
-        n = requested
-    _BUCKET_COUNTS[table_dir] = n
-    return n
-
-
 def section_versions(rows: DataFrame, lang: str = "en") -> DataFrame:
     """Latest (Date, Detail) per (Entity, EPNumber, Section) for the English parts."""
     wanted = rows.where((F.col("Lang") == F.lit(lang)) & F.col("Section").isin(*_PARTS))
@@ -74,66 +39,31 @@ def _pivot(state: DataFrame) -> DataFrame:
     return state.groupBy("Entity", "EPNumber").agg(*[part(s) for s in _PARTS])
 
 
-def upsert_sections(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = DEFAULT_BUCKETS,
-                    lang: str = "en") -> list[int]:
-    """Merge section rows into the patent text table at ``table_dir``.
-
-    Returns the buckets that were rewritten.  Needs ``spark.checkpoint.dir``
-    (a folder every executor can reach) to cut lineage before overwriting.
-    """
-    n = _buckets(spark, table_dir, buckets)
-    fresh = section_versions(batch.select(*schemas.SECTION_COLUMNS), lang).withColumn("bucket", bucket_of(buckets=n))
-    fresh = fresh.cache()
-    touched = sorted(r["bucket"] for r in fresh.select("bucket").distinct().collect())
-    if not touched:
-        fresh.unpersist()
-        return []
-    state_dir, text_dir = f"{table_dir}/state", f"{table_dir}/text"
-    merged = fresh
-    if _exists(spark, state_dir):
-        old = spark.read.parquet(state_dir).where(F.col("bucket").isin(touched))
-        merged = old.unionByName(fresh)
-    state = merged.groupBy("bucket", "Entity", "EPNumber", "Section").agg(F.max("v").alias("v")).checkpoint()
-    state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_dir)
-    text = sections.assemble_from_versions(_pivot(state.drop("bucket")), lang).withColumn(
-        "bucket", bucket_of("Entity", "IDNumber", n)
-    )
-    text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(text_dir)
-    fresh.unpersist()
-    return touched
-
-
-def patent_text(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current patent text table."""
-    return spark.read.parquet(f"{table_dir}/text").select(*schemas.PATENT_TEXT_COLUMNS)
-
-
-def upsert_findings(spark: SparkSession, batch: DataFrame, table_dir: str, patterns: list[Pattern],
-                    buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """Merge section rows, then refresh the findings of the publications they touch.
-
-    Findings live in ``findings/``, bucketed like the text; the rows of
-    publications in the batch are replaced, the rest of each bucket kept.
-    """
-    touched = upsert_sections(spark, batch, table_dir, buckets)
-    if not touched:
-        return []
-    n = _buckets(spark, table_dir, buckets)
-    keys = batch.select(F.concat("Entity", "EPNumber").alias("EPDocNumber")).distinct()
-    text = spark.read.parquet(f"{table_dir}/text").where(F.col("bucket").isin(touched))
-    changed = text.join(keys, "EPDocNumber", "left_semi")
-    fresh = proximity.findings(changed, patterns).join(
-        changed.select("EPDocNumber", "bucket"), "EPDocNumber"
-    )
-    findings_dir = f"{table_dir}/findings"
-    merged = fresh
-    if _exists(spark, findings_dir):
-        old = spark.read.parquet(findings_dir).where(F.col("bucket").isin(touched)).join(keys, "EPDocNumber", "left_anti")
-        merged = old.unionByName(fresh)
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(findings_dir)
-    return touched
+def upsert_sections(spark: SparkSession, batch: DataFrame, table_dir: str, lang: str = "en") -> None:
+    """Add section rows to the patent text table at ``table_dir``."""
+    section_versions(batch.select(*schemas.SECTION_COLUMNS), lang).write.mode("append").parquet(f"{table_dir}/versions")
+
+
+def _assembled(versions: DataFrame, lang: str) -> DataFrame:
+    return sections.assemble_from_versions(_pivot(versions), lang).select(*schemas.PATENT_TEXT_COLUMNS)
+
+
+def patent_text(spark: SparkSession, table_dir: str, lang: str = "en") -> DataFrame:
+    """The current patent text, assembled from the greatest version of each section."""
+    return _assembled(spark.read.parquet(f"{table_dir}/versions"), lang)
+
+
+def upsert_findings(spark: SparkSession, batch: DataFrame, table_dir: str, patterns: list[Pattern], lang: str = "en") -> None:
+    """Add section rows, then the new findings of the publications they touch."""
+    upsert_sections(spark, batch, table_dir, lang)
+    keys = batch.select("Entity", "EPNumber").distinct()
+    touched = spark.read.parquet(f"{table_dir}/versions").join(keys, ["Entity", "EPNumber"], "left_semi")
+    found = proximity.findings(_assembled(touched, lang), patterns)
+    found.withColumn("version", F.lit(time.time_ns())).write.mode("append").parquet(f"{table_dir}/findings")
 
 
 def findings_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/findings").drop("bucket")
+    """The latest findings of every publication."""
+    rows = spark.read.parquet(f"{table_dir}/findings")
+    columns = [c for c in rows.columns if c != "version"]
+    return rows.groupBy("EPDocNumber").agg(F.max_by(F.struct(*columns), "version").alias("latest")).select("latest.*")

@@ -198,7 +198,7 @@ def approx_distinct_families_by_cpc(spark: SparkSession, root: str) -> DataFrame
     """
     rows = bibliography_rows(spark, root).select("_family_id", F.explode(F.array_distinct("cpc")).alias("code"))
     return rows.groupBy("code").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("_family_id"), 12)).cast("long").alias("families")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("_family_id"), 14)).cast("long").alias("families")
     )
 
 

@@ -4,7 +4,7 @@ Every job reads its source with a declared schema and keeps its progress in
 a checkpoint folder, so a stopped job restarts where it left off.
 
 * ``assemble``: each micro-batch of section rows is merged into the
-  bucketed patent text table (:mod:`patmine.plans.incremental`).  The merge
+  patent text table (:mod:`patmine.plans.incremental`).  The merge
   keeps the greatest version per section, so a micro-batch replayed after a
   failure changes nothing.
 * ``mine``: as ``assemble``, and re-mines the publications each micro-batch
@@ -18,11 +18,13 @@ a checkpoint folder, so a stopped job restarts where it left off.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patmine import schemas
+from patmine import paths, schemas
 from patmine.functions.cpc import DEFAULT_CODES, has_any_code, parse_compact_date
 from patmine.operators import bibliography
 from patmine.operators.patterns import Pattern
@@ -46,24 +48,23 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, **kw) -> Streami
 
 
 def assemble(spark: SparkSession, source: str, table_dir: str, checkpoint: str, available_now: bool = True,
-             max_files: int | None = None, buckets: int = incremental.DEFAULT_BUCKETS) -> StreamingQuery:
+             max_files: int | None = None) -> StreamingQuery:
     """Keep the patent text table at ``table_dir`` current as section files land in ``source``."""
     rows = _source(spark, source, schemas.SECTIONS, max_files=max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incremental.upsert_sections(batch.sparkSession, batch, table_dir, buckets)
+        incremental.upsert_sections(batch.sparkSession, batch, table_dir)
 
     return _start(rows, checkpoint, available_now, foreachBatch=merge)
 
 
 def mine(spark: SparkSession, source: str, table_dir: str, checkpoint: str, patterns: list[Pattern],
-         available_now: bool = True, max_files: int | None = None,
-         buckets: int = incremental.DEFAULT_BUCKETS) -> StreamingQuery:
+         available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Keep findings current as section files land; changed publications are re-mined."""
     rows = _source(spark, source, schemas.SECTIONS, max_files=max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incremental.upsert_findings(batch.sparkSession, batch, table_dir, patterns, buckets)
+        incremental.upsert_findings(batch.sparkSession, batch, table_dir, patterns)
 
     return _start(rows, checkpoint, available_now, foreachBatch=merge)
 
@@ -90,8 +91,9 @@ def quarter_counts(spark: SparkSession, source: str, output: str, checkpoint: st
     store.  The count table holds one row per quarter of the date span (32 for
     2013-2020), so each micro-batch merges the updated quarters into the
     previous version on the driver and writes the whole table as a new version
-    folder ``v=<batch id>``.  Nothing is overwritten: a micro-batch replayed
-    after a failure finds its version written and stops.
+    folder named after the batch.  Nothing is overwritten: a micro-batch replayed
+    after a failure finds its version and stops, or writes it anew if the first
+    attempt did not end.
     """
     responses = _source(spark, source, schemas.SEARCH_RESPONSES, max_files=max_files)
     rows = bibliography.flatten_bibliography(responses)
@@ -105,37 +107,32 @@ def quarter_counts(spark: SparkSession, source: str, output: str, checkpoint: st
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         versions = _versions(s, output)
-        if versions is not None and versions.where(F.col("v") == batch_id).limit(1).count():
+        if batch_id in versions:
             return
+        earlier = [v for v in versions if v < batch_id]
         current = {}
-        if versions is not None:
-            earlier = versions.where(F.col("v") < batch_id)
-            last = earlier.agg(F.max("v")).first()[0]
-            if last is not None:
-                current = {r["quarter_start"]: r["n"] for r in earlier.where(F.col("v") == last).collect()}
+        if earlier:
+            current = {r["quarter_start"]: r["n"] for r in s.read.parquet(versions[max(earlier)]).collect()}
         current.update({r["quarter_start"]: r["n"] for r in batch.select("quarter_start", F.col("n").cast("long")).collect()})
         table = s.createDataFrame(sorted(current.items()), "quarter_start date, n long")
-        table.write.mode("errorifexists").parquet(f"{output}/v={batch_id}")
+        table.write.parquet(f"{output}/{batch_id}.{uuid.uuid4().hex}")
 
     return _start(counts, checkpoint, available_now, outputMode="update", foreachBatch=merge)
 
 
-def _versions(spark: SparkSession, output: str) -> DataFrame | None:
-    """All written versions of a quarter table (with column ``v``), or None."""
-    try:
-        return spark.read.parquet(output)
-    except Exception:  # nothing written yet
-        return None
+def _versions(spark: SparkSession, output: str) -> dict[int, str]:
+    """Folder of each completely written version of a quarter table."""
+    return {int(path.rsplit("/", 1)[-1].split(".")[0]): path for path in paths.written(spark, output)}
 
 
 def quarter_table(spark: SparkSession, output: str, first_year: int = 2013, last_year: int = 2020) -> DataFrame:
     """Zero-filled quarter counts from the maintained table."""
     quarters = bibliography.quarters(spark, first_year, last_year)
     versions = _versions(spark, output)
-    if versions is None:
-        counts = spark.createDataFrame([], "quarter_start date, n long")
+    if versions:
+        counts = spark.read.parquet(versions[max(versions)])
     else:
-        counts = versions.where(F.col("v") == versions.agg(F.max("v")).scalar()).select("quarter_start", "n")
+        counts = spark.createDataFrame([], "quarter_start date, n long")
     return quarters.join(counts, "quarter_start", "left").select(
         "quarter_start", "quarter_end", F.coalesce("n", F.lit(0)).cast("long").alias("n")
     )

@@ -1,3 +1,7 @@
+import os
+
+import pytest
+
 from patmine import schemas
 from patmine.operators import sections
 from patmine.plans import incremental
@@ -16,11 +20,24 @@ def test_upsert_batches(spark, scratch):
     seen = []
     for batch in (newer_first, older_later):
         seen += batch
-        incremental.upsert_sections(spark, spark.createDataFrame(batch, schemas.SECTIONS), table, buckets=4)
+        incremental.upsert_sections(spark, spark.createDataFrame(batch, schemas.SECTIONS), table)
         want = sections.assemble_patents(spark.createDataFrame(seen, schemas.SECTIONS))
         assert _same(incremental.patent_text(spark, table), want)
     before = incremental.patent_text(spark, table).collect()
-    incremental.upsert_sections(spark, spark.createDataFrame(older_later, schemas.SECTIONS), table, buckets=4)
+    incremental.upsert_sections(spark, spark.createDataFrame(older_later, schemas.SECTIONS), table)
     assert sorted(map(tuple, incremental.patent_text(spark, table).collect())) == sorted(map(tuple, before))
     titles = {r.EPDocNumber: r.Title for r in before}
     assert titles["EP0000002"] == "New title"
+
+
+def test_batches_only_add_files_and_a_failed_read_stops(spark, scratch):
+    table = scratch + "/text"
+    incremental.upsert_sections(spark, spark.createDataFrame(SECTION_ROWS, schemas.SECTIONS), table)
+    files = {f: os.path.getmtime(f"{table}/versions/{f}") for f in os.listdir(f"{table}/versions") if f.endswith(".parquet")}
+    incremental.upsert_sections(spark, spark.createDataFrame(SECTION_ROWS[:2], schemas.SECTIONS), table)
+    assert all(os.path.getmtime(f"{table}/versions/{f}") == t for f, t in files.items())
+    with open(f"{table}/versions/part-broken.parquet", "wb") as f:
+        f.write(b"deliberately damaged for this test")
+    with pytest.raises(Exception):
+        incremental.patent_text(spark, table).collect()
+    assert all(os.path.exists(f"{table}/versions/{f}") for f in files)
