@@ -1,22 +1,21 @@
-"""Language-model scores from a probabilistic suffix tree.
-
-The model spells each token letter by letter.  What the next letter may be
-depends on the letters before it, as far back as that pays: a context is kept
-only if its next letters diverge enough from those after the same context
-without its first letter.  Distributions are smoothed with those of the shorter
-context, and each letter is scored in the state of the longest suffix kept.
-
-Token counts come from one pass over the training texts, which are summed by
-Spark; contexts are counted from these sums.  A document is scored in one more
-pass: the most frequent tokens are looked up in a table of fixed size, and the
-counts of all others are joined to it.
+"""Language-model scores from a probabilistic suffix tree over words.
+
+What the next word may be depends on the words before it, as far back as that
+pays: a context is kept only if its next words diverge enough from those after
+the same context without its first word.  Distributions are smoothed with those
+of the shorter context, and each word is scored in the state of the longest
+suffix kept.  The root holds smoothed token counts.
+
+Contexts grow by one word in each pass over the training texts.  A task sums what
+it reads before a shuffle, in which the runs of a context meet as packed arrays.
+The chance of a word in a state is kept as a factor on its chance at the root, so
+scoring needs one more pass, and only the counts of rare tokens are joined to it.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
-from collections.abc import Iterable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +25,29 @@ from pyspark.sql import functions as F
 
 from patmine.llm.corpus import checkpointed, read_table, slices, texts
 
-DEPTH = 5
-"""Longest context in letters."""
-LEAST_GAIN = 30.0
-"""Divergence test: nats that a context must save over its suffix on the training tokens."""
-STATES = 30_000
-"""Most contexts kept: those that save most.  The bound on the model's memory."""
+DEPTH = 2
+"""Longest context in words."""
+LEAST_GAIN = 8.0
+"""Divergence test: nats that a context must save over its suffix on the training texts."""
+LEAST_RUN_GAIN = 2.0
+"""Nats that a next word must save to have a chance of its own in a context."""
+DISCOUNT = 0.75
+"""Taken from the count of each such word, for all others."""
+STATES_SIZE = 2_000_000
+"""Most chances kept of each depth, from the contexts that save most for their size: the bound on the model's memory."""
 FREQUENT = 100_000
-"""Tokens whose counts every task holds."""
+"""Tokens that contexts are made of, and whose counts every task holds."""
 TOKENS_KEPT = 200_000
-RUNS_KEPT = 300_000
-"""Contexts with a next letter whose chance a task remembers."""
-END, START, STOP = "", "\n", " "
-"""The token that ends a text, and the letters before and after the letters of a token."""
-NEW_LETTER = 1e-5
-"""Share of the root's distribution set aside for letters not seen in training."""
+RUNS_HELD = 1 << 21
+"""Places that a task sums before it passes them on."""
+GROUP_TOKENS = 1 << 21
+"""Training tokens whose contexts meet in one group of a shuffle."""
+
+START = b"\n"
+"""Stands before the first word of a text.  The empty token ends it."""
+OTHERS, RARE, FIRST, WORDS = range(4)
+"""Codes: all next words without a chance of their own, tokens that are not frequent, the start, the first frequent token."""
+BITS = 20
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
@@ -66,89 +73,165 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return texts(docs).mapInArrow(run, "token string, c long").groupBy("token").agg(F.sum("c").alias("c"))
 
 
-def context_counts(counts: DataFrame) -> DataFrame:
-    """How often each letter ``next`` follows each ``context`` of up to ``DEPTH`` letters."""
+def split(rows: list[str]) -> list[bytes]:
+    """The tokens of some texts, one text after the other, each behind a start."""
+    found = []
+    for text in rows:
+        found.append(START)
+        found += text.encode().lower().split()
+        found.append(b"")
+    return found
 
-    def run(batches):
-        found = Counter()
-        for rows in slices(batches, 4096):
-            for token, c in zip(rows["token"], rows["c"]):
-                spelled = START + token + STOP
-                for i in range(1, len(spelled)):
-                    found[spelled[max(0, i - DEPTH):i + 1]] += c
-            if len(found) > TOKENS_KEPT:
-                yield pa.RecordBatch.from_pydict({"run": list(found), "n": list(found.values())})
-                found.clear()
-        if found:
-            yield pa.RecordBatch.from_pydict({"run": list(found), "n": list(found.values())})
-
-    longest = counts.mapInArrow(run, "run string, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    # Every suffix of a context is a context too.
-    every = longest.select("n", F.explode(F.transform(F.sequence(F.lit(1), F.length("run")), lambda i: F.expr("run").substr(i, F.length("run")))).alias("run"))
-    return every.groupBy("run").agg(F.sum("n").alias("n")).select(
-        F.expr("substring(run, 1, length(run) - 1)").alias("context"), F.expr("right(run, 1)").alias("next"), "n")
+
+def runs_of(codes: np.ndarray, depth: int) -> np.ndarray:
+    """Each token with up to ``depth`` tokens before it in its text, as one number."""
+    runs, inside = codes.copy(), codes != FIRST
+    for back in range(1, depth + 1):
+        before = np.zeros_like(codes)
+        before[back:] = codes[:-back]
+        runs |= np.where(inside, before, 0) << (BITS * back)
+        inside &= before != FIRST
+    return runs
 
 
 class SuffixTree:
-    """Contexts with smoothed next-letter distributions."""
-
-    def __init__(self, rows: Iterable[tuple[str, str, int]]):
-        """``rows`` of (context, next letter, count); the empty context is the root."""
-        self.known: dict[str, float] = {}
-        counts: dict[str, dict[str, int]] = {"": {}}
-        for context, letter, n in rows:
-            counts.setdefault(context, {})[letter] = n
-        total = sum(counts[""].values()) or 1
-        self.states = {"": {x: math.log10((1 - NEW_LETTER) * n / total) for x, n in counts[""].items()}}
-        self.spare = {"": math.log10(NEW_LETTER / 0x110000)}
-        for context in sorted(counts, key=len):
-            if context:
-                found, n = counts[context], sum(counts[context].values())
-                # Weight of the shorter context: one count for each letter that follows this one.
-                rest = len(found)
-                self.states[context] = {
-                    x: math.log10((c + rest * 10 ** self.letter(context[1:], x)) / (n + rest)) for x, c in found.items()}
-                self.spare[context] = math.log10(rest / (n + rest))
-
-    def letter(self, context: str, x: str) -> float:
-        """log10 of the chance of ``x`` after the longest suffix of ``context`` that is a state."""
-        given = 0.0
-        while True:
-            state = self.states.get(context)
-            if state is not None:
-                if x in state:
-                    return given + state[x]
-                given += self.spare[context]
-                if not context:
-                    return given
-            context = context[1:]
-
-    def token(self, token: str) -> float:
-        """log10 of the chance of a token."""
-        spelled, known, total = START + token + STOP, self.known, 0.0
-        if len(known) > RUNS_KEPT:
-            known.clear()
-        for i in range(1, len(spelled)):
-            run = spelled[i - DEPTH if i > DEPTH else 0:i + 1]
-            value = known.get(run)
-            if value is None:
-                value = known[run] = self.letter(run[:-1], run[-1])
-            total += value
+    """Contexts with the factors by which they change the chances of next words."""
+
+    def __init__(self, counts: dict[bytes, int], size: float):
+        """``counts`` of the frequent tokens, and what a smoothed count is divided by."""
+        self.codes = {START: FIRST} | {token: code for code, token in enumerate(counts, WORDS)}
+        self.root = np.zeros(len(counts) + WORDS)
+        self.root[WORDS:] = np.log10((np.fromiter(counts.values(), float, len(counts)) + 0.1) / size)
+        self.runs, self.factors = np.zeros(0, np.int64), np.zeros(0, np.float32)
+
+    def add(self, runs: np.ndarray, factors: np.ndarray) -> None:
+        runs, factors = np.r_[self.runs, runs], np.r_[self.factors, factors]
+        order = np.argsort(runs)
+        self.runs, self.factors = runs[order], factors[order]
+
+    def encode(self, tokens: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.codes.get, tokens, repeat(RARE)), np.int64, len(tokens))
+
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which runs the tree holds, and their log10 factors (0 for others)."""
+        if not len(self.runs):
+            return np.zeros(len(runs), bool), np.zeros(len(runs))
+        order = np.argsort(runs)  # neighbours are then looked up together
+        wanted = runs[order]
+        at = np.minimum(np.searchsorted(self.runs, wanted), len(self.runs) - 1)
+        held, factors = np.empty(len(runs), bool), np.empty(len(runs))
+        held[order] = same = self.runs[at] == wanted
+        factors[order] = np.where(same, self.factors[at], 0)
+        return held, factors
+
+    def gains(self, runs: np.ndarray, depth: int) -> np.ndarray:
+        """log10 of the factor on the last token's chance, in the state of the longest suffix of up to ``depth`` tokens."""
+        total = np.zeros(len(runs))
+        for back in range(1, depth + 1):
+            at = np.flatnonzero((runs >> (BITS * back)) & ((1 << BITS) - 1))
+            run = runs[at] & ((1 << BITS * (back + 1)) - 1)
+            held, factors = self.find(run)
+            total[at[held]] = factors[held]
+            at, run = at[~held], run[~held]
+            total[at] += self.find(run >> BITS << BITS)[1]
         return total
 
 
-def fit(counts: DataFrame, least_gain: float = LEAST_GAIN, states: int = STATES) -> SuffixTree:
-    """The tree of a table of token counts."""
-    runs = checkpointed(context_counts(counts))
-    sums = runs.groupBy("context").agg(F.sum("n").alias("all"))
-    shares = runs.join(sums, "context").withColumn("share", F.col("n") / F.col("all"))
-    shorter = shares.select(F.col("context").alias("suffix"), "next", F.col("share").alias("before"))
-    gains = shares.where("context <> ''").withColumn("suffix", F.expr("substring(context, 2)")).join(
-        shorter, ["suffix", "next"]).groupBy("context").agg(F.sum(F.col("n") * F.log(F.col("share") / F.col("before"))).alias("gain"))
-    kept = gains.where(F.col("gain") >= least_gain).orderBy(F.desc("gain"), "context").limit(states).select("context")
-    rows = runs.join(F.broadcast(kept), "context").unionByName(runs.where("context = ''"))
-    found = rows.select("context", "next", "n").toArrow()
-    return SuffixTree(zip(*(x.to_pylist() for x in found.columns)))
+def _packed(runs: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Distinct runs with their counts, one row for each group of contexts.
+
+    Runs are sent as steps, and all first bytes before all second ones: both make them compress well.
+    """
+    runs, counts = np.unique(runs, return_counts=True)
+    mixed = (runs >> BITS).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    group = ((mixed >> np.uint64(32)) % np.uint64(groups)).astype(np.int32)
+    order = np.argsort(group, kind="stable")
+    found, starts = np.unique(group[order], return_index=True)
+    planes = lambda x: np.ascontiguousarray(x).view(np.uint8).reshape(len(x), -1).T.tobytes()
+    parts = np.split(order, starts[1:]) if len(order) else []
+    return pa.RecordBatch.from_arrays([
+        pa.array(found, pa.int32()), pa.array([planes(np.diff(runs[x], prepend=0)) for x in parts], pa.binary()),
+        pa.array([planes(counts[x].astype(np.int32)) for x in parts], pa.binary())], ["part", "steps", "counts"])
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of a group in order, and their counts over all tasks."""
+    whole = lambda x, kind: np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    runs = np.concatenate([np.cumsum(whole(x, np.int64)) for x in table["steps"].to_pylist()])
+    counts = np.concatenate([whole(x, np.int32) for x in table["counts"].to_pylist()])
+    order = np.argsort(runs)
+    runs = runs[order]
+    first = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
+    return runs[first], np.add.reduceat(counts[order].astype(np.int64), first)
+
+
+def states(tree: SuffixTree, runs: np.ndarray, counts: np.ndarray, depth: int, least_gain: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Contexts that pass the divergence test: their runs, log10 factors, and what the context saves for each of them.
+
+    ``runs`` are in order and hold all that follows each of their contexts.  The
+    run that ends in ``OTHERS`` has the factor for every other next word.
+    """
+    context, word = runs >> BITS, runs & ((1 << BITS) - 1)
+    first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
+    own = np.cumsum(np.r_[False, context[1:] != context[:-1]])
+    seen = np.add.reduceat(counts, first)
+    before = tree.gains(runs, depth - 1)
+    shorter = 10 ** (tree.root[word] + before)
+    share = (counts - DISCOUNT) / seen[own]
+    held = (counts > 1) & (word != RARE)
+    held &= counts * np.log(share / shorter) >= LEAST_RUN_GAIN
+    rest = 1 - np.add.reduceat(np.where(held, share, 0), first)
+    chance = np.where(held, share, 0) + rest[own] * shorter
+    saved = np.add.reduceat(counts * np.where(held, np.log(chance / shorter), np.log(rest)[own]), first)
+    size = np.add.reduceat(held.astype(int), first) + 1
+    kept = (saved >= least_gain) & (size > 1)
+    held &= kept[own]
+    worth = saved / size
+    return (np.r_[runs[held], context[first][kept] << BITS], np.r_[np.log10(chance / shorter)[held] + before[held], np.log10(rest[kept])],
+            np.r_[worth[own][held], worth[kept]])
+
+
+def fit(docs: DataFrame, counts: DataFrame, least_gain: float = LEAST_GAIN) -> tuple[SuffixTree, int]:
+    """The tree of some texts with their token counts, and the number of their tokens."""
+    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    top = counts.orderBy(F.desc("c"), "token").limit(FREQUENT).toArrow()
+    tree = SuffixTree({x.encode(): c for x, c in zip(top["token"].to_pylist(), top["c"].to_pylist())}, total + 0.1 * (distinct + 1))
+    groups = total // GROUP_TOKENS + 1
+    for depth in range(1, DEPTH + 1):
+        found = checkpointed(_tested(docs, docs.sparkSession.sparkContext.broadcast(tree), depth, groups, least_gain))
+        size = found.count()
+        if size > STATES_SIZE:
+            bound = found.agg(F.percentile_approx("worth", 1 - STATES_SIZE / size)).first()[0]
+            found = found.where(F.col("worth") > bound)
+        kept = found.select("run", "factor").toArrow()
+        tree.add(kept["run"].to_numpy(), kept["factor"].to_numpy())
+    return tree, total
+
+
+def _tested(docs: DataFrame, shared, depth: int, groups: int, least_gain: float) -> DataFrame:
+    """The states of one depth among all contexts that continue a run of the tree."""
+
+    def read(batches):
+        tree, held, count = shared.value, [], 0
+        for rows in slices(batches):
+            codes = tree.encode(split(rows["text"]))
+            runs = runs_of(codes, depth)
+            runs = runs[(codes != FIRST) & (runs >> (BITS * depth) > 0)]
+            context = runs >> BITS
+            held.append(runs[tree.find(context)[0] if depth > 1 else context != RARE])
+            count += len(held[-1])
+            if count > RUNS_HELD:
+                yield _packed(np.concatenate(held), groups)
+                held, count = [], 0
+        if count:
+            yield _packed(np.concatenate(held), groups)
+
+    def test(table: pa.Table) -> pa.Table:
+        runs, factors, worth = states(shared.value, *_unpacked(table), depth, least_gain)
+        return pa.table({"run": runs, "factor": factors.astype(np.float32), "worth": worth.astype(np.float32)})
+
+    return texts(docs).mapInArrow(read, "part int, steps binary, counts binary").groupBy("part").applyInArrow(
+        test, "run long, factor float, worth float")
 
 
 def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -158,57 +241,45 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``train_tokens``, ``base_score`` (log10 probability by smoothed token counts)
     and ``score`` (by the suffix tree).  Null texts count as empty and have only
     their end; repeated rows are scored each on their own; other columns are
-    ignored.  Rare tokens are told apart by 64-bit hashes.
+    ignored.  Without training texts both scores are 0.  Rare tokens are told apart
+    by 64-bit hashes.
     """
     counts = checkpointed(token_counts(training))
-    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    tree = fit(counts)
-    top = counts.orderBy(F.desc("c"), "token").limit(FREQUENT).toArrow()
-    frequent = dict(zip(top["token"].to_pylist(), top["c"].to_pylist()))
-    size = total + 0.1 * (distinct + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, tree))
+    tree, total = fit(training, counts)
+    size = total + 0.1 * (counts.count() + 1)
+    shared = docs.sparkSession.sparkContext.broadcast(tree)
 
     def run(batches):
         import xxhash
 
-        frequent, tree = shared.value
-        part, row, known = TaskContext.get().partitionId() << 40, 0, {}
+        tree = shared.value
+        part, row = TaskContext.get().partitionId() << 40, 0
         for rows in slices(batches):
-            if len(known) > TOKENS_KEPT:
-                known = {}
-            split = [[*text.encode().lower().split(), b""] for text in rows["text"]]
-            for word in set().union(*split):
-                if word not in known:
-                    token = word.decode()
-                    c = frequent.get(token, 0)
-                    key = 0 if c else xxhash.xxh64_intdigest(word, 42)
-                    known[word] = (math.log10((c + 0.1) / size) if c else 0.0, tree.token(token), float(c > 0), key)
-            out = {"row": [], "n_tokens": [], "n_known": [], "base": [], "score": [], "rare": []}
-            for words in split:
-                base, score, common, keys = zip(*map(known.__getitem__, words))
-                out["row"].append(part + row)
-                out["n_tokens"].append(len(words))
-                out["n_known"].append(int(sum(common)))
-                out["base"].append(math.fsum(base))
-                out["score"].append(math.fsum(score))
-                out["rare"].append(np.array([k for k in keys if k], np.uint64).view(np.int64))
-                row += 1
+            tokens = split(rows["text"])
+            codes = tree.encode(tokens)
+            first = np.flatnonzero(codes == FIRST)
+            gains = np.where(codes == FIRST, 0, tree.gains(runs_of(codes, DEPTH), DEPTH))
+            rare = np.flatnonzero(codes == RARE)
+            keys = np.fromiter((xxhash.xxh64_intdigest(tokens[i], 42) for i in rare.tolist()), np.uint64, len(rare)).view(np.int64)
+            bounds = np.r_[np.searchsorted(rare, first), len(rare)].astype(np.int32)
+            base = np.add.reduceat(tree.root[codes], first)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows["doc_id"], pa.int64()), *(pa.array(out[x], kind) for x, kind in (
-                    ("row", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
-                    ("score", pa.float64()), ("rare", pa.list_(pa.int64()))))],
-                ["doc_id", "row", "n_tokens", "n_known", "base", "score", "rare"])
+                [pa.array(rows["doc_id"], pa.int64()), pa.array(np.arange(len(first)) + part + row),
+                 pa.array(np.diff(np.r_[first, len(codes)]) - 1), pa.array(np.add.reduceat((codes >= WORDS).astype(np.int64), first)),
+                 pa.array(base), pa.array(np.add.reduceat(gains, first)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys))],
+                ["doc_id", "row", "n_tokens", "n_known", "base", "gain", "rare"])
+            row += len(first)
 
     first = checkpointed(texts(docs).mapInArrow(
-        run, "doc_id long, row long, n_tokens long, n_known long, base double, score double, rare array<long>"))
+        run, "doc_id long, row long, n_tokens long, n_known long, base double, gain double, rare array<long>"))
     rare = first.select("row", F.explode("rare").alias("key")).join(
         counts.select(F.xxhash64("token").alias("key"), "c"), "key", "left")
     added = rare.groupBy("row").agg(
         F.count("c").alias("more_known"), F.sum(F.log10((F.coalesce("c", F.lit(0)) + 0.1) / F.lit(size))).alias("more_base"))
+    base = F.col("base") + F.coalesce("more_base", F.lit(0.0))
     return first.join(added, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score")
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
 
 
 def held_out() -> Column:

@@ -2,6 +2,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from patmine.llm import suffix_tree as S
@@ -32,19 +34,42 @@ def test_base_scores_equal_plain_counts_and_the_tree_is_better(spark, monkeypatc
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values()) * 1.05
 
 
-def test_next_letters_have_total_chance_one(spark):
-    counts = spark.createDataFrame([("the", 900), ("then", 300), ("on", 500), ("one", 40), ("", 70)], "token string, c long")
-    tree = S.fit(counts, least_gain=1.0)
-    assert len(tree.states) > 5
-    letters = set("then o \n" ) | set("ne")
-    seen = {x for state in tree.states.values() for x in state}
-    for context in tree.states:
-        assert 0.99 < sum(10 ** tree.letter(context, x) for x in seen | letters) < 1.01
-    assert 10 ** tree.token("the") == pytest.approx(900 / 1810, rel=0.1)
+def test_next_words_have_total_chance_one(spark):
+    rng = random.Random(3)
+    follow = {"a": "bbbbc", "b": "cccca", "c": "aaabd", "d": "a"}
+    made = []
+    for _ in range(400):
+        words = ["a"]
+        while len(words) < 12:
+            words.append("d" if words[-2:] == ["b", "c"] else rng.choice(follow[words[-1]]))
+        made.append((" ".join(words),))
+    docs = spark.createDataFrame(made, "text string").selectExpr("1 AS doc_id", "text")
+    tree, total = S.fit(docs, S.token_counts(docs))
+    assert total == 400 * 13
+    code = tree.codes
+    contexts = {int(x) >> S.BITS for x in tree.runs}
+    assert {c >> S.BITS > 0 for c in contexts} == {True, False}, "contexts of one and of two words"
+    words = np.array([code[x] for x in (b"a", b"b", b"c", b"d", b"")])
+    for context in contexts:
+        chances = 10 ** (tree.root[words] + tree.gains((context << S.BITS) | words, S.DEPTH))
+        assert sum(chances) == pytest.approx(1, abs=0.01)
+    after_bc = ((code[b"b"] << S.BITS | code[b"c"]) << S.BITS) | words
+    assert 10 ** (tree.root[words] + tree.gains(after_bc, S.DEPTH))[3] > 0.95
+
+
+def test_packed_runs_come_back_with_their_counts():
+    runs = np.random.default_rng(1).integers(1 << S.BITS, 1 << 2 * S.BITS, 500).repeat(3)
+    batch = S._packed(runs, 7)
+    assert batch.num_rows == 7
+    got = [S._unpacked(pa.Table.from_batches([batch.slice(i, 1), batch.slice(i, 1)])) for i in range(7)]
+    values, counts = np.unique(runs, return_counts=True)
+    found = dict(zip(np.concatenate([x for x, _ in got]).tolist(), np.concatenate([n for _, n in got]).tolist()))
+    assert found == dict(zip(values.tolist(), (2 * counts).tolist()))
 
 
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = S.scored(docs, docs.limit(0)).first()
-    assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and row.score < 0
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
+    assert row.score == row.base_score == 0, "without training texts the smoothed chance of any token is 1"
     assert S.scored(docs.limit(0), docs).count() == 0
