@@ -23,6 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -302,8 +303,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     strings = checkpointed(_met(_string_names(rows, notes, groups, length, gram), groups, REPEATED_STRING))
     notes = notes.where(F.col("kind") == REPEATED).unionAll(strings.where(F.col("kind") == REPEATED_STRING))
 
+    at_text = docs.columns.index("text")
+
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
-        texts = left["text"].to_pylist()
+        texts = [x or b"" for x in pc.struct_field(left["row"], [at_text]).cast(pa.binary()).to_pylist()]
         data, starts, ends = _buffer(texts) if texts else _buffer([b""])
         gone = np.zeros(len(data), bool)
         if left.num_rows and right.num_rows:
@@ -324,7 +327,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
                            T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])
     marked = _marked(notes, [REPEATED, REPEATED_STRING])("row_key")
     split = rows.withColumn("marked", marked)
-    changed = split.where("marked").select("slot", "row", "row_key", F.col("text").cast("binary").alias("text")).groupBy("slot").cogroup(
+    changed = split.where("marked").select("slot", "row", "row_key").groupBy("slot").cogroup(
         notes.groupBy("slot")).applyInArrow(cut, schema)
     same = split.where("not marked").select("row", F.col("text").cast("binary").alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
     return changed.unionAll(same)
