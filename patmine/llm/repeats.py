@@ -170,7 +170,7 @@ def _joined(column, dtype) -> np.ndarray:
 
 
 def _met(names: DataFrame, groups: int, found: int) -> DataFrame:
-    """Notes on all places, after equal names have met."""
+    """Notes on all places, after equal names have met; those of a document lie in one partition."""
 
     def meet(table: pa.Table) -> pa.Table:
         kinds = table["kind"].to_numpy()
@@ -187,7 +187,7 @@ def _met(names: DataFrame, groups: int, found: int) -> DataFrame:
             rows += _packed({"row_key": key, "place": place}, key % groups, kind, "slot")
         return pa.Table.from_batches([_table(rows, NOTES)])
 
-    return names.groupBy("bucket").applyInArrow(meet, NOTES)
+    return names.groupBy("bucket").applyInArrow(meet, NOTES).repartition("slot")
 
 
 def _buffer(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -227,11 +227,13 @@ def _marked(notes: DataFrame, kinds: list[int]):
     """Function of ``row_key`` that holds for every document with such notes, and for few others."""
 
     def run(batches):
+        # One pass over the whole partition, so that a document is marked once however many notes it has.
+        own = np.zeros(MARKS >> 6, np.uint64)
         for batch in batches:
             bits = np.unique(_joined(batch["row_key"], np.int64) % MARKS)
-            words, at = np.unique(bits >> 6, return_index=True)
-            values = np.bitwise_or.reduceat(np.uint64(1) << (bits & 63).astype(np.uint64), at) if len(at) else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.int64()), "bits": pa.array(values.view(np.int64))})
+            np.bitwise_or.at(own, bits >> 6, np.uint64(1) << (bits & 63).astype(np.uint64))
+        words = np.flatnonzero(own)
+        yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.int64()), "bits": pa.array(own[words].view(np.int64))})
 
     found = notes.where(F.col("kind").isin(kinds)).select("row_key").mapInArrow(run, "word long, bits long").groupBy("word").agg(
         F.bit_or("bits").alias("bits")).toArrow()
