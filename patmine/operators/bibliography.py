@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from patmine.functions.cpc import DEFAULT_CODES, format_cpc, has_any_code, parse_compact_date
 from patmine.sources.xml import complete_records, cut_records, parse_records, start_tag_attribute
 
+QUARTER_SHARES = 64
+
 
 def flatten_records(parsed: DataFrame, country: str = "EP", id_type: str = "epodoc", title_lang: str = "en") -> DataFrame:
     """Parsed records -> bibliography rows.
@@ -54,9 +56,9 @@ def flatten_records(parsed: DataFrame, country: str = "EP", id_type: str = "epod
     )
 
 
-def flatten_bibliography(responses: DataFrame) -> DataFrame:
-    """Response rows (with ``body``) -> bibliography rows."""
-    return flatten_records(parse_records(cut_records(responses, keep=())))
+def flatten_bibliography(responses: DataFrame, country: str = "EP") -> DataFrame:
+    """Response rows (with ``body``) -> bibliography rows.  Only records of ``country`` are parsed."""
+    return flatten_records(parse_records(cut_records(responses, keep=()).where(F.col("country") == country)), country)
 
 
 def search_cpc_dates(bibliography: DataFrame, codes=DEFAULT_CODES, start: str = "2013-01-01", end: str = "2020-12-31") -> DataFrame:
@@ -97,17 +99,20 @@ def harvest_pages(bibliography: DataFrame, cap: int = 2000, page_size: int = 100
                   start: str = "2013-01-01", end: str = "2020-12-31") -> DataFrame:
     """Per quarter, the first ``cap`` matching publications numbered in pages.
 
-    The per-quarter limit is planned as a partial top-k before the shuffle,
-    so a quarter never gathers more than ``cap`` rows per map task.
+    Publications are ranked within shares of a quarter first, and only the
+    first ``cap`` of each share are ranked again for the quarter.  So no task
+    sorts a whole quarter, however busy it is.
     """
     distinct = bibliography.select("publ_document_number", "publ_document_date", "cpc").distinct()
     hits = search_cpc_dates(distinct, codes, start, end).withColumn(
         "quarter_start", F.trunc(parse_compact_date("publ_document_date"), "quarter")
     )
-    order = Window.partitionBy("quarter_start").orderBy(
-        "publ_document_date", "publ_document_number", F.col("cpc").cast("string")
-    )
-    ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= cap)
+    order = ("publ_document_date", "publ_document_number", F.col("cpc").cast("string"))
+    share = F.pmod(F.xxhash64("publ_document_number"), F.lit(QUARTER_SHARES))
+    first = Window.partitionBy("quarter_start", share).orderBy(*order)
+    ranked = hits.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= cap)
+    whole = Window.partitionBy("quarter_start").orderBy(*order)
+    ranked = ranked.withColumn("rank", F.row_number().over(whole)).where(F.col("rank") <= cap)
     return ranked.select(
         "quarter_start",
         F.col("rank").cast("int").alias("rank"),

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 KEYWORD_CANDIDATE = r"(?U)[\p{L}\p{N}]+(?:[-./_][\p{L}\p{N}]+)*"
 ALPHANUMERIC = r"^[\p{L}\p{N}]+$"
 
-# Lemma tables up to this many forms are applied as an in-row map; larger
-# ones are joined, which shuffles the tokens but has no size limit.
-MAX_INLINE_LEMMAS = 2_000
-
 
 def english_stop_words() -> list[str]:
     """Spark's default English stop-word list (181 lower-case words)."""
@@ -49,58 +45,29 @@ def _space_tokens(c: Column) -> Column:
 def lemmatize(df: DataFrame, lemmas: DataFrame, text: str = "text", out: str = "text") -> DataFrame:
     """Replace each space-separated token equal to a form by its lemma.
 
-    Tokens, their order and their number never change; null stays null.
-    """
-    forms = lemmas.select("form", "lemma").dropDuplicates(["form"])
-    small = forms.limit(MAX_INLINE_LEMMAS + 1).collect()
-    if len(small) <= MAX_INLINE_LEMMAS:
-        if not small:
-            return df.withColumn(out, F.col(text))
-        # Map lookups in a literal map scan its keys, so forms are grouped by
-        # first character: two short scans per token instead of one long one.
-        by_first: dict[str, list] = {}
-        for r in small:
-            by_first.setdefault(r["form"][:1], []).append(r)
-        lookup = F.create_map(*[
-            x
-            for first, rows in sorted(by_first.items())
-            for x in (F.lit(first), F.create_map(*[y for r in rows for y in (F.lit(r["form"]), F.lit(r["lemma"]))]))
-        ])
-
-        def lemma_of(t):
-            return F.coalesce(F.try_element_at(F.try_element_at(lookup, F.substring(t, 1, 1)), t), t)
-
-        replaced = F.transform(_space_tokens(F.col(text)), lemma_of)
-        return df.withColumn(out, F.when(F.col(text).isNotNull(), F.array_join(replaced, " ")))
-    return _lemmatize_by_join(df, forms, text, out)
-
-
-def _lemmatize_by_join(df: DataFrame, forms: DataFrame, text: str, out: str) -> DataFrame:
-    """Join-based lemmas for large tables: explode, join, regroup in order.
-
-    The row's own columns ride along as ``first`` values of the regroup; they
-    are combined on the map side, so each row crosses the shuffle once, and no
-    second branch is joined back on a generated id.
+    Tokens, their order and their number never change; null stays null.  A form
+    with several lemmas takes the first in alphabetical order.
+
+    Only a text's distinct words meet the lemma table, with a hash of the text
+    and not the text itself; the lemmas found come back as one small map.
     """
-    cols = df.columns
-    rowed = df.withColumn("_row", F.monotonically_increasing_id())
-    exploded = rowed.select("*", F.posexplode_outer(_space_tokens(F.col(text))).alias("_pos", "_form"))
-    looked = exploded.join(forms.withColumnRenamed("form", "_form"), "_form", "left")
-    token = F.when(F.col("_pos").isNotNull(), F.struct("_pos", F.coalesce("lemma", "_form").alias("w")))
-    regrouped = looked.groupBy("_row").agg(
-        *[F.first(c).alias(c) for c in cols], F.sort_array(F.collect_list(token)).alias("_toks")
-    )
-    rebuilt = F.when(F.col(text).isNotNull(), F.array_join(F.transform("_toks", lambda t: t["w"]), " "))
-    return regrouped.withColumn(out, rebuilt).select(*[c for c in cols if c != out], out)
+    forms = lemmas.where("form is not null and lemma is not null").groupBy(F.col("form").alias("_form")).agg(F.min("lemma").alias("_lemma"))
+    hashed = df.withColumn("_text", F.sha2(text, 256))
+    words = hashed.select("_text", F.explode(F.array_distinct(_space_tokens(F.col(text)))).alias("_form"))
+    found = words.join(forms, "_form").groupBy("_text").agg(
+        F.map_from_entries(F.collect_set(F.struct("_form", "_lemma"))).alias("_lemmas"))
+    replaced = F.transform(_space_tokens(F.col(text)), lambda t: F.coalesce(F.try_element_at("_lemmas", t), t))
+    joined = hashed.join(found, "_text", "left")
+    return joined.withColumn(out, F.when(F.col("_lemmas").isNull(), F.col(text)).otherwise(F.array_join(replaced, " "))).drop("_text", "_lemmas")
 
 
 def term_frequency(keyword_text: DataFrame, key: str = "EPDocNumber", text: str = "text") -> DataFrame:
     """Per term: publications using it and total occurrences."""
     toks = F.filter(_space_tokens(F.col(text)), lambda t: t != "")
     staged = keyword_text.select(key, toks.alias("_t"))
-    occurrences = staged.select(F.explode("_t").alias("term"), F.lit(0).alias("d"), F.lit(1).alias("o"))
-    documents = staged.select(F.explode(F.array_distinct("_t")).alias("term"), F.lit(1).alias("d"), F.lit(0).alias("o"))
-    return occurrences.unionByName(documents).groupBy("term").agg(
+    occurrences = F.transform("_t", lambda t: F.struct(t.alias("term"), F.lit(0).alias("d"), F.lit(1).alias("o")))
+    documents = F.transform(F.array_distinct("_t"), lambda t: F.struct(t.alias("term"), F.lit(1).alias("d"), F.lit(0).alias("o")))
+    return staged.select(F.inline(F.concat(occurrences, documents))).groupBy("term").agg(
         F.sum("d").cast("long").alias("documents"), F.sum("o").cast("long").alias("occurrences")
     )
 

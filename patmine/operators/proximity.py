@@ -272,17 +272,18 @@ def mine_documents(df: DataFrame, patterns: Sequence[Pattern], text: str = "Desc
     """
     patterns = check_patterns(list(patterns))
     keys = ", ".join(sql_string(p.key) for p in patterns)
-    mined = df.selectExpr("*", f"{_document_sql(f'`{text}`', patterns, evidence)} AS _m")
+    # A generator keeps filters on its columns above it; below it they would mine each text again.
+    mined = df.selectExpr("*", f"inline(array({_document_sql(f'`{text}`', patterns, evidence)})) AS (n_sentences, patterns_count_amount, evidence)")
     cols = [
-        "*",
-        "_m.counts AS patterns_count_amount",
-        "_m.n AS n_sentences",
-        "aggregate(_m.counts, CAST(0 AS BIGINT), (a_, x_) -> a_ + x_) AS found_count",
-        f"map_from_arrays(array({keys}), _m.counts) AS pattern_counts",
+        *_quoted(df.columns),
+        "patterns_count_amount",
+        "n_sentences",
+        "aggregate(patterns_count_amount, CAST(0 AS BIGINT), (a_, x_) -> a_ + x_) AS found_count",
+        f"map_from_arrays(array({keys}), patterns_count_amount) AS pattern_counts",
     ]
     if evidence:
-        cols.append("_m.evidence AS evidence")
-    out = mined.selectExpr(*cols).drop("_m")
+        cols.append("evidence")
+    out = mined.selectExpr(*cols)
     out = out.withColumn("totalWords", word_count(text))
     return out.withColumn("occurrencesPer100Words", density(F.col("found_count"), F.col("totalWords")))
 
@@ -322,7 +323,7 @@ def distance_profile(df: DataFrame, patterns: Sequence[Pattern], max_d: int, tex
     per_sentence = f"transform(S_, (x_, s_) -> {_per_sentence_sql(terms, 'CAST(array() AS array<int>)', body)})"
     needs = _let(_sentences_sql(f"`{text}`"), "S_", f"flatten({per_sentence})")
     by_d = _let(needs, "N_", f"transform(sequence(1, {max_d}), d_ -> CAST(size(filter(N_, z_ -> z_ <= d_)) AS BIGINT))")
-    return df.selectExpr("*", f"{by_d} AS hits_by_d")
+    return df.selectExpr("*", f"inline(array(named_struct('hits_by_d', {by_d})))")
 
 
 # Independent SQL (DuckDB dialect) for sentence splitting over assembled patents;

@@ -8,6 +8,7 @@ writes its table.  The only actions are the writes; counts are gathered with
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,19 +47,25 @@ def assemble_job(spark: SparkSession, input_path: str, output_path: str, input_f
     return dict(obs.get)
 
 
-def flatten_job(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet",
-                output_format: str = "parquet", mode: str = "overwrite") -> dict:
-    """Saved responses -> bibliography table; reports records and corrupt records."""
-    obs = Observation("flatten")
-    responses = read_responses(spark, input_path, input_format)
-    parsed = xml.parse_records(xml.cut_records(responses, keep=())).observe(
-        obs,
+def _counted_records(responses: DataFrame) -> tuple[DataFrame, Callable[[], dict]]:
+    """Parsed records, and a function that reports, after the write, how many there were and how many were cut off."""
+    begun, found = Observation("record_starts"), Observation("records")
+    bodies = responses.select("body").observe(begun, F.sum(xml.record_starts("body")).alias("starts"))
+    parsed = xml.parse_records(xml.cut_records(bodies, keep=())).observe(
+        found,
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("doc._corrupt_record").isNotNull()).alias("corrupt_records"),
     )
+    return parsed, lambda: {**found.get, "cut_off_records": (begun.get["starts"] or 0) - found.get["records"]}
+
+
+def flatten_job(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet",
+                output_format: str = "parquet", mode: str = "overwrite") -> dict:
+    """Saved responses -> bibliography table; reports complete, corrupt and cut-off records."""
+    parsed, report = _counted_records(read_responses(spark, input_path, input_format))
     out = bibliography.flatten_records(parsed)
     delimited.write_table(out, output_path, output_format, mode)
-    metrics = dict(obs.get)
+    metrics = report()
     log.info("flattened bibliography: %s", metrics)
     return metrics
 
@@ -85,22 +92,16 @@ def build_corpus_job(spark: SparkSession, sections_path: str, responses_path: st
                      output_format: str = "parquet", mode: str = "overwrite") -> dict:
     """Raw section dump and saved responses -> written corpus, in one job.
 
-    Reports section rows, records, corrupt records and corpus rows.
+    Reports section rows, complete, corrupt and cut-off records, and corpus rows.
     """
     section_obs = Observation("corpus_sections")
-    record_obs = Observation("corpus_records")
     out_obs = Observation("corpus_rows")
     rows = read_sections(spark, sections_path, sections_format).observe(section_obs, F.count(F.lit(1)).alias("section_rows"))
-    responses = read_responses(spark, responses_path, responses_format)
-    parsed = xml.parse_records(xml.cut_records(responses, keep=())).observe(
-        record_obs,
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("doc._corrupt_record").isNotNull()).alias("corrupt_records"),
-    )
+    parsed, record_report = _counted_records(read_responses(spark, responses_path, responses_format))
     out = corpus.enrich_patents(sections.assemble_patents(rows), bibliography.flatten_records(parsed))
     out = out.observe(out_obs, F.count(F.lit(1)).alias("corpus_rows"))
     delimited.write_table(out, output_path, output_format, mode)
-    report = {**section_obs.get, **record_obs.get, **out_obs.get}
+    report = {**section_obs.get, **record_report(), **out_obs.get}
     log.info("built corpus: %s", report)
     return report
 

@@ -89,10 +89,11 @@ def section_coverage_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_section_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined section rows with the first failed check; writes the quarantine table."""
-    _, quarantine = sections.validate_section_rows(tables.patent_sections(spark, root))
+    """Quarantined section rows with the first failed check; writes the valid rows and the quarantine."""
+    valid, quarantine = sections.validate_section_rows(tables.patent_sections(spark, root))
+    valid.write.parquet(paths.fresh_dir(spark, "valid_sections"))
     out = paths.fresh_dir(spark, "section_quarantine")
-    quarantine.write.mode("overwrite").parquet(out)
+    quarantine.write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -58,6 +58,11 @@ def complete_records(body) -> Column:
     return F.transform(F.filter(starts, lambda r: r != F.lit("")), lambda r: F.concat(r, F.lit(CLOSING_TAG)))
 
 
+def record_starts(body) -> Column:
+    """Number of records that begin in a body; those beyond its complete ones were cut off."""
+    return F.coalesce(F.regexp_count(col_of(body), F.lit(r"<exchange-document[\s>]")), F.lit(0))
+
+
 def start_tag_attribute(record, name: str) -> Column:
     """Value of attribute ``name`` on the record's start tag, or null."""
     start = F.regexp_extract(col_of(record), r"^<[^>]*>", 0)
@@ -85,8 +90,12 @@ def cut_records(responses: DataFrame, keep=("response_file", "fetched_at")) -> D
 
 
 def parse_records(records: DataFrame, record: str = "record") -> DataFrame:
-    """Add ``doc``: the parsed record as a struct of the declared schema."""
-    return records.withColumn("doc", F.from_xml(F.col(record), schemas.EXCHANGE_DOCUMENT, XML_OPTIONS))
+    """Add ``doc``: the parsed record as a struct of the declared schema.
+
+    A generator adds it, so that filters on its fields do not parse the record again.
+    """
+    doc = F.from_xml(F.col(record), schemas.EXCHANGE_DOCUMENT, XML_OPTIONS)
+    return records.select("*", F.inline(F.array(F.struct(doc.alias("doc")))))
 
 
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ a checkpoint folder, so a stopped job restarts where it left off.
   touches, replacing their findings rows.
 * ``flatten``: stateless flattening into a Parquet sink, whose commit log
   makes each input row's output appear exactly once across restarts; the
-  number of records and of corrupt records per micro-batch is observed.
+  numbers of records begun, complete and corrupt per micro-batch are observed.
 * ``quarter_counts``: distinct publications per quarter carrying a default
   CPC code, with deduplication and counts held in the state store.
 """
@@ -73,7 +73,8 @@ def flatten(spark: SparkSession, source: str, output: str, checkpoint: str, avai
             max_files: int | None = None) -> StreamingQuery:
     """Append bibliography rows for response rows landing in ``source`` (exactly once)."""
     responses = _source(spark, source, schemas.SEARCH_RESPONSES, max_files=max_files)
-    parsed = xml.parse_records(xml.cut_records(responses, keep=())).observe(
+    bodies = responses.select("body").observe("record_starts", F.sum(xml.record_starts("body")).alias("starts"))
+    parsed = xml.parse_records(xml.cut_records(bodies, keep=())).observe(
         "records",
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("doc._corrupt_record").isNotNull()).alias("corrupt_records"),

@@ -25,6 +25,7 @@ def test_build_corpus_from_raw_files(spark, scratch):
                                    sections_format="tsv", responses_format="xml")
     corpus = spark.read.parquet(scratch + "/out").collect()
     assert report["section_rows"] == 4 and report["records"] == 2 and report["corrupt_records"] == 0
+    assert report["cut_off_records"] == 1
     assert report["corpus_rows"] == 2
     assert {r.EPDocNumber for r in corpus} == {"EP0000001"}
     assert corpus[0].cpc == ["Y02W30/62", "B29B17/00"] and corpus[0].Descr == "Plastic is recycled."

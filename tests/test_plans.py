@@ -45,3 +45,15 @@ def test_enrichment_reuses_assembly_partitioning(spark, sf001):
     assert len(exchanges) == 2
     assert any("Entity" in e and "EPNumber" in e for e in exchanges)
     assert any("_office" in e for e in exchanges)
+
+
+def test_each_text_is_mined_once(spark, sf001):
+    for query in (Q.evidence_sentences, Q.top_patents_by_density, Q.approx_density_quantiles, Q.pattern_totals, Q.distance_sweep, Q.pattern_trends):
+        plan = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(regexp_replace(") == 1, query.__name__
+
+
+def test_each_record_is_parsed_once(spark, sf001):
+    for query in (Q.search_cpc_dates, Q.family_rollup):
+        plan = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_xml(") + plan.count("xmltostructs(") == 1, query.__name__

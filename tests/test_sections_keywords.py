@@ -1,3 +1,5 @@
+import re
+
 from patmine import schemas
 from patmine.operators import keywords, labels, sections
 
@@ -59,14 +61,18 @@ def test_label_cleaning(spark):
                    "EP4": (1, None, "invalid"), "ep5": (1, 1, "ok")}
 
 
-def test_lemma_join_path_matches_inline(spark, monkeypatch):
-    rows = [("a", "the bottles recycled bottles"), ("b", ""), ("c", None), ("d", "gears  gears")]
+def test_lemmas_from_a_large_table(spark):
+    rows = [("a", "the bottles recycled bottles"), ("b", ""), ("c", None), ("d", "gears  gears"), ("e", "gears  gears"), ("f", "w7 none w2999")]
     df = spark.createDataFrame(rows, "EPDocNumber string, text string")
-    lemmas = spark.createDataFrame([("bottles", "bottle"), ("gears", "gear"), ("recycled", "recycle")], "form string, lemma string")
-    inline = {r.EPDocNumber: r.out for r in keywords.lemmatize(df, lemmas, "text", "out").collect()}
-    monkeypatch.setattr(keywords, "MAX_INLINE_LEMMAS", 1)
-    joined = {r.EPDocNumber: r.out for r in keywords.lemmatize(df, lemmas, "text", "out").collect()}
-    assert inline == joined == {"a": "the bottle recycle bottle", "b": "", "c": None, "d": "gear  gear"}
+    forms = [("bottles", "bottle"), ("gears", "gear"), ("gears", "gear"), ("recycled", "recycle"), (None, "x"), ("the", None)]
+    forms += [(f"w{n}", f"word{n}") for n in range(3000)]
+    lemmas = spark.createDataFrame(forms, "form string, lemma string")
+    done = keywords.lemmatize(df, lemmas, "text", "out")
+    assert {r.EPDocNumber: r.out for r in done.collect()} == {
+        "a": "the bottle recycle bottle", "b": "", "c": None, "d": "gear  gear", "e": "gear  gear", "f": "word7 none word2999"}
+    plan = done._jdf.queryExecution().executedPlan().toString()
+    kept = re.search(r"Generate explode\(.*\), \[([^]]*)\], false", plan).group(1)
+    assert re.fullmatch(r"_text#\d+", kept)
 
 
 def test_section_row_checks(spark):
