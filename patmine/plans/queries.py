@@ -192,7 +192,7 @@ def refetch_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_families_by_cpc(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct families per CPC code from mergeable HLL sketches (lgK 12, ~1.6% error).
+    """Distinct families per CPC code from mergeable HLL sketches (lgK 14, ~0.8% error).
 
     The sketch keeps exact coupons while a code has few families, so small
     counts come out exact; only fixed-size sketches cross the shuffle.
