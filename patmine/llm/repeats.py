@@ -11,7 +11,8 @@ string of the full length holds one, and equal strings hold equal ones.
    of full length could cover.  Equal surroundings are removed at once, from all
    documents but the earliest.
 3. Where anchors agree but their surroundings differ, a repeated passage begins
-   or ends.  Only there every string of full length is named by itself.
+   or ends.  Only there every string of full length is named by itself, with two
+   independent hashes.
 
 Names meet in Spark shuffles as packed arrays.  Each task first settles what it
 can among its own documents, so a passage in a third of all documents reaches
@@ -45,7 +46,8 @@ NAMES = "bucket int, kind int, name binary, around binary, doc binary, row_key b
 NOTES = "slot int, kind int, row_key binary, place binary"
 
 _rng = np.random.default_rng(17)
-BYTES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTES, OTHER_BYTES = _rng.integers(1, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+"""Values of each byte in two independent hashes."""
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -54,14 +56,14 @@ class Hashes:
 
     up = down = np.ones(1, np.uint64)
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, values: np.ndarray = BYTES):
         if len(Hashes.up) <= len(data):
             n = max(len(data) + 1, BUFFER_BYTES * 2)
             for side, base in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
                 factors = np.full(n, base, np.uint64)
                 factors[0] = 1
                 setattr(Hashes, side, np.cumprod(factors))
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * Hashes.up[:len(data)])])
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * Hashes.up[:len(data)])])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         x = (self.sums[end] - self.sums[start]) * Hashes.down[start]
@@ -117,8 +119,8 @@ def settle(name: np.ndarray, around: np.ndarray, doc: np.ndarray):
     return order, repeated, several & ~repeated, ~repeated & (~several | new_name | (new_run & last_run))
 
 
-BYTES_SENT = {"name": 5, "around": 6, "place": 4}
-"""Bytes of a value that suffice where it meets others: its group fixes more of a name."""
+BYTES_SENT = {"name": 8, "around": 8, "place": 4}
+"""Bytes of each value that reach others.  Hashes go whole: no bytes of the texts are compared after them."""
 
 
 def _thin(x: np.ndarray, size: int) -> bytes:
@@ -278,9 +280,10 @@ def _string_names(docs: DataFrame, notes: DataFrame, groups: int, length: int, g
         first, last = np.maximum(place - (length - gram), starts[row]), np.minimum(place, ends[row] - length)
         at = np.flatnonzero(_cover(len(data), first, last + 1))
         own = np.searchsorted(ends, at, "right")
-        names = Hashes(data).of(at, at + length)
+        # Nothing lies around a full string, so a second hash of it takes that place.
+        names, others = (Hashes(data, values).of(at, at + length) for values in (BYTES, OTHER_BYTES))
         return pa.Table.from_batches([_names(
-            names, np.zeros_like(names), left["doc_id"].to_numpy()[own], keys[own], (at - starts[own]).astype(np.int32), groups, REPEATED_STRING)])
+            names, others, left["doc_id"].to_numpy()[own], keys[own], (at - starts[own]).astype(np.int32), groups, REPEATED_STRING)])
 
     marked = docs.where(_marked(notes, [UNCLEAR])("row_key")).select("slot", "doc_id", "row_key", F.col("text").cast("binary").alias("text"))
     return marked.groupBy("slot").cogroup(notes.where(F.col("kind") == UNCLEAR).groupBy("slot")).applyInArrow(run, NAMES)

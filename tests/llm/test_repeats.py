@@ -59,3 +59,13 @@ def test_shortened_documents_keep_their_columns(spark):
     assert got.columns == df.columns
     assert [tuple(r) for r in got.orderBy("doc_id").collect()] == [(1, line + " one", 5, "a"), (2, "two ", 4, "b"), (3, None, 0, "c")]
     assert repeats.shortened(df.limit(0)).count() == 0
+
+
+def test_different_strings_stay_when_the_low_bytes_of_their_hashes_agree(spark):
+    """Invented pairs around one passage: the lowest 40 bits of their first hashes are equal."""
+    middle = "ummphgorxtzeosbb toagutcwvzr"
+    pairs = [("yatcrfgpjxc", "kqkqmkiigdl", "mthttipobjq", "sdwffamvpni"), ("jnrolatjobk", "xyqfuyypdgj", "vgbwyfqfrvg", "jofodikdxnn"),
+             ("gleeatpoile", "tlnrkgagfmx", "mykudxiuaop", "lylumoswjfg"), ("gdjacznxtmt", "wshzohwhigp", "qbkcrdwmvth", "irlkqmhutma")]
+    texts = [start + middle + end for a, b, c, d in pairs for start, end in ((a, b), (c, d))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.row.doc_id: r.kept.decode() for r in repeats.without_repeats(df).collect()} == dict(enumerate(texts))
