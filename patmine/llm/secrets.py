@@ -1,7 +1,8 @@
 """Secrets in texts: known forms, and strings that look random.
 
 Three patterns find assignments, access keys and long hexadecimal strings.
-Other long strings are tested for randomness.  The characters a string uses tell
+Other long strings are tested for randomness, whole and in the pieces between
+the characters that join them to paths, names and values.  The characters a string uses tell
 its encoding, and so the alphabet.  A random string uses the whole alphabet
 evenly (chi-squared), changes between its halves as often as chance has it (runs
 test), and its characters do not depend on the one before (serial correlation).
@@ -34,6 +35,10 @@ VALUE_LEAST = 6
 KINDS = [*PATTERNS, "random"]
 
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
+JOINTS = "[/_=-]"
+"""Characters that join strings to paths, names and values, but can also be part of a random string."""
+PIECES = [f"[{letters}]{{20,}}(?:={{1,2}}$)?" for letters in ("A-Za-z0-9+/_-", "A-Za-z0-9+_-", "A-Za-z0-9+/", "A-Za-z0-9")]
+"""Parts of a candidate between some of the joints: values, parts of a path, parts of a name, and parts between any."""
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 ALPHABETS = {
     "digits": (DIGITS, "[0-9]+"),
@@ -46,6 +51,7 @@ ALPHABETS = {
 """Encodings from the narrowest to the widest: characters, and the strings they fit."""
 ORDINARY_MATCH = {"digits": 0.18, "hex": 0.12, "lower": 0.066, "base32": 0.066, "base62": 0.06, "base64": 0.06}
 """Chance that two characters of an ordinary string are equal, by encoding."""
+SPANS = "array<struct<start:int,kind:int,end:int,hit:string>>"
 FAILED = 0.001
 """Combined p-value below which a string is not random."""
 FALSE_SHARE = 0.01
@@ -62,18 +68,17 @@ def _spans(text: Column, kind: str, pattern: str, keep=None) -> Column:
 
     The pieces between the matches give their places: both follow in turn.
     """
-    shape = "array<struct<start:int,kind:int,end:int,hit:string>>"
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     step = F.aggregate(
         F.zip_with(hits, F.split(text, pattern, -1), lambda hit, gap: F.struct(hit.alias("hit"), F.length(gap).alias("gap"))),
-        F.struct(F.lit(0).alias("at"), F.array().cast(shape).alias("spans")),
+        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
         lambda s, x: F.when(x["hit"].isNull(), s).otherwise(F.struct(
             (s["at"] + x["gap"] + F.length(x["hit"])).alias("at"),
             F.when(keep(x["hit"]) if keep else F.lit(True), F.concat(s["spans"], F.array(F.struct(
                 (s["at"] + x["gap"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
                 (s["at"] + x["gap"] + F.length(x["hit"])).alias("end"), x["hit"].alias("hit"))))).otherwise(s["spans"]).alias("spans"))),
         lambda s: s["spans"])
-    return F.when(text.rlike(pattern), step).otherwise(F.array().cast(shape))
+    return F.when(text.rlike(pattern), step).otherwise(F.array().cast(SPANS))
 
 
 def _known(text: Column) -> Column:
@@ -158,12 +163,29 @@ def _battery(span: Column) -> Column:
         _moments(span["hit"], e), lambda m: _let(_scores(m, e), lambda z: result(z, e))))
 
 
+def _with_pieces(span: Column) -> Column:
+    """A candidate and its long pieces, each once: what a random string is joined to would hide it."""
+    pieces = F.transform(F.concat(*[_spans(span["hit"], "random", piece) for piece in PIECES]), lambda x: F.struct(
+        (span["start"] + x["start"]).alias("start"), x["kind"].alias("kind"), (span["start"] + x["end"]).alias("end"), x["hit"].alias("hit")))
+    return F.when(span["hit"].rlike(JOINTS), F.array_distinct(F.concat(F.array(span), pieces))).otherwise(F.array(span))
+
+
+def _outermost(spans: Column) -> Column:
+    """Spans that no other one covers."""
+    ordered = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), (-x["end"]).alias("back"), x.alias("span"))))
+    return F.aggregate(
+        ordered, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
+        lambda s, x: F.when(-x["back"] <= s["at"], s).otherwise(F.struct(
+            (-x["back"]).alias("at"), F.concat(s["spans"], F.array(x["span"])).alias("spans"))),
+        lambda s: s["spans"])
+
+
 def _tested(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_found``: the ``known`` spans and the tested ``strings`` beside them."""
     text = F.coalesce(F.col("text"), F.lit(""))
     beside = lambda known: lambda x: ~F.exists(known, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
     return docs.withColumn("_found", _let(_known(text), lambda known: F.struct(known.alias("known"), F.transform(
-        F.filter(_spans(text, "random", CANDIDATE), beside(known)),
+        F.filter(F.flatten(F.transform(_spans(text, "random", CANDIDATE), _with_pieces)), beside(known)),
         lambda x: F.struct(x.alias("span"), _battery(x).alias("test"))).alias("strings"))))
 
 
@@ -197,7 +219,7 @@ def with_secrets(docs: DataFrame) -> DataFrame:
         return (x["test"]["random"] >= FAILED) & (x["test"]["level"] >= limit)
 
     spans = _let(F.col("_found"), lambda f: F.array_sort(F.concat(
-        f["known"], F.transform(F.filter(f["strings"], found), lambda x: x["span"]))))
+        f["known"], _outermost(F.transform(F.filter(f["strings"], found), lambda x: x["span"])))))
     # A generator keeps later expressions from working the spans out again.
     return _tested(docs).select(*docs.columns, F.inline(F.array(F.struct(spans.alias("secrets")))))
 

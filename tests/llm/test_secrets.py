@@ -45,6 +45,22 @@ def test_random_strings_are_found_and_ordinary_ones_are_not(spark):
     assert len(found & set(range(60))) >= 57 and not found - set(range(60))
 
 
+def test_random_strings_joined_to_ordinary_text_are_found(spark):
+    """The tokens are invented."""
+    rng = random.Random(4)
+    pick = lambda more="": "".join(rng.choices(string.ascii_letters + string.digits + more, k=40))
+    around = [("/company/engineering/internal/repository/hooks/", "", ""), ("/company/engineering/internal/", "/repository/hooks/latest", ""),
+              ("production_database_connection_", "", ""), ("internal-service-configuration-value=", "", "+/"),
+              ("/company/engineering/internal/repository/hooks/", "", "-_")]
+    rows = [(before + token, token, after) for before, after, more in around * 12 for token in [pick(more)]]
+    plain = ["/company/engineering/internal/repository/hooks/" + "-".join(rng.choices(["latest", "station", "international"], k=4)) for _ in range(60)]
+    df = spark.createDataFrame([(i, f"see {x} here") for i, x in enumerate([start + after for start, _, after in rows] + plain)], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in secrets.without_secrets(df).collect()}
+    assert sum(token[5:-5] not in left[i] for i, (_, token, _) in enumerate(rows)) >= 54
+    assert all(left[len(rows) + i] == f"see {x} here" for i, x in enumerate(plain))
+    assert all(len([s for s in r.secrets if s.kind == 3]) <= 2 for r in secrets.with_secrets(df).collect())
+
+
 def test_masking_keeps_everything_else(spark):
     df = spark.createDataFrame([(1, "a password=abcdef123 é z", 24, "p"), (2, None, 0, "q"), (3, "clean", 5, "r")],
                                "doc_id long, text string, n_chars long, source string")
