@@ -3,7 +3,9 @@
 Common words are spread evenly over running text but are rare in menus, tables
 and link lists.  Each one is an anchor: together with the next content words it
 is a signature, and the set of all signatures is the fingerprint of a text.  An
-edit changes only the signatures near it.  Two sets are compared by Jaccard
+edit changes only the signatures near it.  Where a text goes on for long without
+a common word, as in other languages, code and tables, some of its own words are
+anchors, chosen by their hashes among their neighbours.  Two sets are compared by Jaccard
 likeness, which their sizes alone bound from above: sets in distant bands of
 size are never compared, and a comparison ends once it cannot reach the likeness
 asked for.
@@ -12,6 +14,7 @@ asked for.
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -29,23 +32,44 @@ ANCHORS = frozenset(
 """Frequent words of English, German, French and Spanish."""
 CHAIN = 2
 """Content words in a signature."""
+STRETCH = 12
+"""Content words in a row of which at least one is an anchor, if no common word is among them."""
+EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+"""Characters of scripts without spaces between words: each counts as a word."""
 ROWS_PER_RANGE = 1_000
 
 
+def _chosen(words: list[str]) -> list[int]:
+    """Places of the words with the least hash among any ``STRETCH`` neighbours."""
+    import xxhash
+
+    ranks = [(xxhash.xxh32_intdigest(word, 1), at) for at, word in enumerate(words)]
+    return sorted({min(ranks[at:at + STRETCH])[1] for at in range(len(ranks) - STRETCH + 1)})
+
+
 def signatures(text: str, chain: int = CHAIN) -> frozenset[int]:
     """Hashes of all signatures.  The start of a text is an anchor too, so only texts without words have none."""
     import xxhash
 
+    text = text.lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text)
     content, anchors = [], [("", 0)]
-    for word in text.lower().split():
-        if word in ANCHORS:
-            anchors.append((word, len(content)))
+    for word in text.split():
+        plain = word if word.isalnum() else EDGES.sub("", word)
+        if plain in ANCHORS:
+            anchors.append((plain, len(content)))
         else:
             content.append(word)
     if not content:
         content = [word for word, _ in anchors[1:]]
         if not content:
             return frozenset()
+    places = [at for _, at in anchors] + [len(content)]
+    for start, end in zip(places, places[1:]):
+        if end - start >= STRETCH:
+            anchors += [(content[start + at], start + at + 1) for at in _chosen(content[start:end])]
     digest = xxhash.xxh32_intdigest
     return frozenset([digest(" ".join([word, *content[at:at + chain]])) for word, at in anchors])
 

@@ -41,3 +41,21 @@ def test_pruning_never_loses_a_likeness():
         b = frozenset(rng.sample(range(60), rng.randrange(1, 50)))
         full = len(a & b) / len(a | b)
         assert spotsigs.likeness(a, b, 0.4) == (full if full >= 0.4 else 0.0)
+
+
+def test_texts_without_common_words_are_covered_to_their_end():
+    """The words and characters are invented."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices("bcdfgklmortu", k=6)) for _ in range(2000)]
+    for pool, joint in ((words, " "), ([chr(0x4e00 + i) for i in range(2000)], "")):
+        a, b = (["opening", "words"] + rng.choices(pool, k=300) for _ in range(2))
+        whole, other = (spotsigs.signatures(joint.join(x)) for x in (a, b))
+        assert spotsigs.likeness(whole, other) < 0.1
+        for at in range(0, 300, 30):  # any changed stretch shows, and little else changes
+            changed = spotsigs.signatures(joint.join(a[:at] + b[at:at + 30] + a[at + 30:]))
+            assert 0.6 < spotsigs.likeness(whole, changed) < 1
+        assert 0.3 < spotsigs.likeness(whole, spotsigs.signatures(joint.join(a[:200] + b[:100]))) < 0.8
+
+
+def test_punctuation_does_not_hide_common_words():
+    assert len(spotsigs.signatures("green THE!! house stands of%%% stone (and) glass")) == 4
