@@ -289,11 +289,19 @@ def _string_names(docs: DataFrame, notes: DataFrame, groups: int, length: int, g
     return marked.groupBy("slot").cogroup(notes.where(F.col("kind") == UNCLEAR).groupBy("slot")).applyInArrow(run, NAMES)
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def _whole_characters(data: np.ndarray, starts: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` with all bytes of each character that has lost one."""
+    first = (data & 0xC0) != 0x80
+    first[starts[starts < len(data)]] = True
+    character = np.cumsum(first) - 1
+    return np.bincount(character[gone], minlength=len(data) + 1)[character] > 0
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, characters: bool = False) -> DataFrame:
     """What is left of each text without the strings of ``length`` bytes that start in a document with a smaller id.
 
     Columns: ``row`` (the row of ``docs``), ``kept`` (binary: a cut may fall
-    within a character), ``n_removed`` and ``n_spans`` (maximal removed runs).
+    within a character, unless ``characters`` is set: split ones then go too), ``n_removed`` and ``n_spans`` (maximal removed runs).
     Strings are judged on the input, not on what is left.  Null texts count as
     empty.  Rows with equal ids do not affect each other; rows without an id stay
     whole and affect none.
@@ -319,6 +327,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
                 row, place = _places(right, kind, left["row_key"].to_numpy())
                 place = place + starts[row]
                 gone |= _cover(len(data), np.maximum(place - before, starts[row]), np.minimum(place + length, ends[row]))
+        if characters and len(data):
+            gone = _whole_characters(data, starts, gone)
         kept, removed, spans = [], [], []
         for a, b in zip(starts.tolist(), ends.tolist()) if texts else ():
             own = gone[a:b]
@@ -340,9 +350,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
 
 def shortened(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; characters that a cut has split go too."""
-    text = F.try_validate_utf8(F.col("kept").cast("string"))
-    cut = without_repeats(docs)
-    whole = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.coalesce(text, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))))
+    cut = without_repeats(docs, characters=True)
+    whole = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
     columns = [whole.alias("text") if c == "text" else F.when(F.col("n_removed") == 0, F.col("row.n_chars")).otherwise(
         F.length(whole)).cast(docs.schema["n_chars"].dataType).alias("n_chars") if c == "n_chars" else F.col("row")[c].alias(c) for c in docs.columns]
     return cut.select(*columns)

@@ -69,3 +69,10 @@ def test_different_strings_stay_when_the_low_bytes_of_their_hashes_agree(spark):
     texts = [start + middle + end for a, b, c, d in pairs for start, end in ((a, b), (c, d))]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.row.doc_id: r.kept.decode() for r in repeats.without_repeats(df).collect()} == dict(enumerate(texts))
+
+
+def test_only_characters_at_a_cut_go_with_it(spark):
+    """Invented texts; é and è share their first byte, and the replacement characters belong to the text."""
+    line = "every reader of this library has seen the same long notice before it begins "
+    df = spark.createDataFrame([(1, line + "é"), (2, "a \ufffd b " + line + "è c \ufffd"), (3, "\ufffdé")], "doc_id long, text string")
+    assert [r.text for r in repeats.shortened(df).orderBy("doc_id").collect()] == [line + "é", "a \ufffd b  c \ufffd", "\ufffdé"]
