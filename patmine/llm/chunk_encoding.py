@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 
 from patmine.llm.corpus import read_table, slices, texts
 from patmine.llm.packing import TOKENIZER
-from patmine.llm.words import WordEncoder, encoder
+from patmine.llm.words import WHITE, WordEncoder, encoder
 
 CHUNK_BYTES = 1024
 """Mean length of a chunk; a power of two."""
 CHUNKS_KEPT = 20_000
 """Chunks after which the cache starts anew: the bound on its memory."""
 
+FIRST_WORD = re.compile(f"[^{WHITE}]*")
 BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
@@ -55,12 +57,11 @@ class ChunkEncoder:
         """Split each chunk into what touches its two edges and the words between."""
         cut = []
         for chunk in new:
-            inner = chunk.lstrip()
-            if len(chunk.split(None, 1)) < 2 and inner == chunk and chunk.rstrip() == chunk:
+            head = FIRST_WORD.match(chunk)[0]
+            if len(head) == len(chunk):
                 cut.append((chunk, "", None))
                 continue
-            head = "" if inner != chunk else chunk.split(None, 1)[0]
-            tail = "" if chunk.rstrip() != chunk else chunk.rsplit(None, 1)[-1]
+            tail = FIRST_WORD.match(chunk[::-1])[0][::-1]
             cut.append((head, chunk[len(head):len(chunk) - len(tail)], tail))
         ids = self.words.encode([body for _, body, _ in cut])
         self.known.update((chunk, (head, body, tail)) for chunk, (head, _, tail), body in zip(new, cut, ids))

@@ -22,8 +22,9 @@ BUCKETS = 1 << 14
 PRIOR_PAGES = 5.0
 """Weight, in pages, of a domain for its hosts and of all pages for a domain."""
 
-HIDDEN = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;")
-DECLARED = re.compile(r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-z]{2,3})\b""")
+HIDDEN = re.compile(r"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>?|&\w+;")
+"""Markup and entities.  What is not closed ends with the page or at the next tag, so the time is linear in its length."""
+DECLARED = re.compile(r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([a-z]{2,3})\b""")
 HOST = re.compile(r"(?i)^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)")
 
 
@@ -106,9 +107,9 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
         out = out.join(facts.groupBy(key).agg(*sums(key)), key)
 
     def smoothed(key: str, i: int, before: Column) -> Column:
-        """Share of a language among the pages of a key, leaning on a wider group."""
-        n = sum((F.col(f"{key}_{j}") for j in each), F.lit(0.0))
-        return (F.col(f"{key}_{i}") + PRIOR_PAGES * before) / (n + PRIOR_PAGES)
+        """Share of a language among the other pages of a key, leaning on a wider group."""
+        others = sum((F.col(f"{key}_{j}") for j in each), F.lit(0.0)) - 1
+        return (F.greatest(F.col(f"{key}_{i}") - F.col("text")[i], F.lit(0.0)) + PRIOR_PAGES * before) / (others + PRIOR_PAGES)
 
     evidence = []
     for i in each:

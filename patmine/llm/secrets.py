@@ -25,7 +25,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patmine.llm.corpus import read_table
+from patmine.llm.corpus import read_table, spare_name
 
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}
@@ -180,11 +180,11 @@ def _outermost(spans: Column) -> Column:
         lambda s: s["spans"])
 
 
-def _tested(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_found``: the ``known`` spans and the tested ``strings`` beside them."""
+def _tested(docs: DataFrame, column: str = "_found") -> DataFrame:
+    """``docs`` with a struct of the ``known`` spans and the tested ``strings`` beside them."""
     text = F.coalesce(F.col("text"), F.lit(""))
     beside = lambda known: lambda x: ~F.exists(known, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
-    return docs.withColumn("_found", _let(_known(text), lambda known: F.struct(known.alias("known"), F.transform(
+    return docs.withColumn(column, _let(_known(text), lambda known: F.struct(known.alias("known"), F.transform(
         F.filter(F.flatten(F.transform(_spans(text, "random", CANDIDATE), _with_pieces)), beside(known)),
         lambda x: F.struct(x.alias("span"), _battery(x).alias("test"))).alias("strings"))))
 
@@ -204,11 +204,11 @@ def accepted_levels(docs: DataFrame) -> dict[str, int]:
     return {r.encoding: r.level for r in good.groupBy("encoding").agg(F.min("level").alias("level")).collect()}
 
 
-def with_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``secrets``: all spans (start, kind, end, hit) by start, then kind.
+def with_secrets(docs: DataFrame, column: str = "secrets") -> DataFrame:
+    """``docs`` with all spans (start, kind, end, hit), by start, then kind, in ``column``.
 
     Places count code points; the end is exclusive.  A null or empty text has no
-    spans.  Repeated rows are treated alike.
+    spans.  Repeated rows are treated alike.  A column of that name is replaced.
     """
     levels = accepted_levels(docs)
 
@@ -218,25 +218,27 @@ def with_secrets(docs: DataFrame) -> DataFrame:
             limit = F.when(x["test"]["encoding"] == name, level).otherwise(limit)
         return (x["test"]["random"] >= FAILED) & (x["test"]["level"] >= limit)
 
-    spans = _let(F.col("_found"), lambda f: F.array_sort(F.concat(
+    tested = spare_name(docs, "_found")
+    spans = _let(F.col(tested), lambda f: F.array_sort(F.concat(
         f["known"], _outermost(F.transform(F.filter(f["strings"], found), lambda x: x["span"])))))
     # A generator keeps later expressions from working the spans out again.
-    return _tested(docs).select(*docs.columns, F.inline(F.array(F.struct(spans.alias("secrets")))))
+    others = [x for x in docs.columns if x.lower() != column.lower()]
+    return _tested(docs, tested).select(*others, F.inline(F.array(F.struct(spans.alias(column)))))
 
 
 def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mark``; overlapping ones become one mark."""
-    text = F.col("text")
+    text, spans = F.col("text"), spare_name(docs, "secrets")
     cut = F.aggregate(
-        "secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda s, x: F.struct(
             F.greatest(s["at"], x["end"]).alias("at"),
             F.when((x["start"] < s["at"]), s["out"]).otherwise(
                 F.concat(s["out"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mark))).alias("out")),
         lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    masked = with_secrets(docs).withColumn("text", F.when(F.size("secrets") > 0, cut).otherwise(text))
+    masked = with_secrets(docs, spans).withColumn("text", F.when(F.size(spans) > 0, cut).otherwise(text))
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        masked = masked.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return masked.select(*docs.columns)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patmine.llm.components import components
-from patmine.llm.corpus import checkpointed, read_table, slices
+from patmine.llm.corpus import checkpointed, read_table, slices, spare_name
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -59,8 +59,8 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     ).mapInArrow(run, "doc_id long, row_key long, bits long")
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def with_row_key(docs: DataFrame, column: str = "row_key") -> DataFrame:
+    return docs.withColumn(column, F.xxhash64("doc_id", "text"))
 
 
 def _group_keys(bits: str, max_bits: int) -> str:
@@ -164,8 +164,9 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = M
 
 def without_near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each group of near copies, its columns unchanged."""
-    kept = near_copies(docs, shingle, max_bits).where("row_key = first_key").select("row_key").distinct()
-    return with_row_key(docs).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    key = spare_name(docs, "row_key")
+    kept = near_copies(docs, shingle, max_bits).where("row_key = first_key").select(F.col("row_key").alias(key)).distinct()
+    return with_row_key(docs, key).join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patmine.llm.corpus import read_table
+from patmine.llm.corpus import read_table, spare_name
 
 SAMPLE_ROWS = 2_000
 """Most labelled documents of each class that are used for training."""
@@ -202,8 +202,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, usable: Column, rows: in
     return [r.text for r in found], [r.toxic for r in found]
 
 
-def scored(docs: DataFrame, network: Network) -> DataFrame:
-    """``docs`` with ``toxicity`` from 0 to 1 for each whole text; null texts count as empty."""
+def scored(docs: DataFrame, network: Network, column: str = "toxicity") -> DataFrame:
+    """``docs`` with a score from 0 to 1 for each whole text in ``column``.
+
+    Null texts count as empty.  Repeated rows get equal scores.  A column of
+    that name is replaced; all others are kept.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     @F.pandas_udf("double")
@@ -211,7 +215,7 @@ def scored(docs: DataFrame, network: Network) -> DataFrame:
         texts = texts.tolist()
         return pd.Series(np.concatenate([shared.value.scores(texts[i:i + 256]) for i in range(0, len(texts), 256)] or [np.zeros(0)]))
 
-    return docs.withColumn("toxicity", score(F.coalesce(F.col("text"), F.lit(""))))
+    return docs.withColumn(column, score(F.coalesce(F.col("text"), F.lit(""))))
 
 
 def held_out() -> Column:
@@ -224,8 +228,9 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Network:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text is judged toxic."""
-    return scored(docs, fitted(docs, labels)).where("toxicity < 0.5").select(*docs.columns)
+    """``docs`` without the rows whose text is judged toxic, all columns unchanged."""
+    score = spare_name(docs, "toxicity")
+    return scored(docs, fitted(docs, labels), score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,10 +18,12 @@ WORDS_KEPT = 300_000
 
 PLAIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
 """Texts whose lower case and word bounds need no Unicode rules."""
-PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zà-öø-ÿ]+|[0-9]|[^\sa-z0-9à-öø-ÿ]+")
+PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
 """What the tokenizer merges within, in a lower-case plain text."""
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 """``str.split`` cuts at these too, but they are no white space to the tokenizer."""
+WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+"""The tokenizer's white space: characters with the Unicode property White_Space."""
 
 
 class WordEncoder:

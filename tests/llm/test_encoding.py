@@ -1,8 +1,10 @@
+import functools
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -15,7 +17,7 @@ def odd_texts():
     """Made-up texts with odd white space, letters and tokenizer marks."""
     rng = random.Random(3)
     pieces = ["the", "The,", "don't", "isn't.", "été", "été", "İstanbul", "ΟΔΟΣ", "३४", "a1b2,", "...", "!,",
-              "<|endoftext|>", "<|ENDOFTEXT|>", "x<|startoftext|>y", "日本語.", "क़", "🙂🙂", "'s", "A\x1cB", "&&&", "́"]
+              "<|endoftext|>", "<|ENDOFTEXT|>", "x<|startoftext|>y", "日本語.", "क़", "🙂🙂", "'s", "A\x1cB", "&&&", "&&\x1c&&", "straße", "GROẞ", "ß.", "\x1f", "́"]
     spaces = [" ", "  ", "\n", "\t", "\xa0", " ", "", "\x0b"]
     odd = ["".join(rng.choice(pieces) + rng.choice(spaces) for _ in range(n)) for n in (1, 2, 5, 40, 900, 3000) for _ in range(4)]
     return ["", " ", "\n\n", "x" * 5000, *odd]
@@ -34,6 +36,24 @@ def test_word_ids_equal_the_library(tokenizer, monkeypatch):
             assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def random_texts(n):
+    """Made-up strings of Latin letters, signs, control characters and white space."""
+    rng = random.Random(6)
+    letters = [chr(x) for x in range(1, 256)] + [" "] * 40 + list("\x1c\x1d\x1e\x1fß") * 4
+    return ["".join(rng.choices(letters, k=rng.randrange(1, 60))) for _ in range(n)]
+
+
+def test_latin_texts_and_documents_equal_the_library(tokenizer, data_root, monkeypatch):
+    docs = pq.read_table(os.path.join(data_root, "sf0.001", "documents.parquet"))["text"].to_pylist()
+    texts = [x or "" for x in docs] + random_texts(4000)
+    want = [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    own = words.WordEncoder(PATH)
+    chunked = chunk_encoding.ChunkEncoder(own)
+    monkeypatch.setattr(chunk_encoding, "chunks", functools.partial(chunk_encoding.chunks, mean=16))
+    for coder in (own, chunked):
+        assert [np.frombuffer(x, "<u4").tolist() for x in coder.encode(texts)] == want
+
+
 def test_chunks_are_cut_by_content():
     text = "".join(random.Random(1).choices("abcdé ", k=30_000))
     parts = chunk_encoding.chunks(text)

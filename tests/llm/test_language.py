@@ -1,10 +1,21 @@
 import random
+import time
 
 from patmine.llm import language
 
 WORDS = {"en": "the of and with this house water", "de": "der und nicht mit haus wasser schön", "fr": "les des une avec maison eau été"}
 
 
+def test_broken_pages_take_linear_time():
+    for part in ("<!-- x ", "<script> y ", "<a b ", "<html x ", "&amp", "</script  "):
+        page = part * (1_000_000 // len(part))
+        start = time.monotonic()
+        language.HIDDEN.sub(" ", page)
+        language.DECLARED.search(page)
+        assert time.monotonic() - start < 5
+    assert language.HIDDEN.sub("", "a<!-- <b> -->b<script>x</script>c<i>d</i> &lt; <!-- open") == "abcd  "
+
+
 def test_evidence_is_combined(spark):
     rng = random.Random(4)
     text = lambda lang, n: " ".join(rng.choices(WORDS[lang].split(), k=n))

@@ -29,7 +29,7 @@ def made_up(rng):
 def test_known_forms_equal_plain_patterns(spark):
     rng = random.Random(8)
     texts = [made_up(rng) for _ in range(300)] + ["", None, "x" * 200_000, "f" * 50_000]
-    df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, secrets int").drop("secrets")
+    df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, secrets int")
     for r in secrets.with_secrets(df).collect():
         assert [tuple(s)[:3] for s in r.secrets if s.kind < 3] == plain_spans(r.text or "")
 
@@ -63,7 +63,7 @@ def test_random_strings_joined_to_ordinary_text_are_found(spark):
 
 def test_masking_keeps_everything_else(spark):
     df = spark.createDataFrame([(1, "a password=abcdef123 é z", 24, "p"), (2, None, 0, "q"), (3, "clean", 5, "r")],
-                               "doc_id long, text string, n_chars long, source string")
+                               "doc_id long, text string, n_chars long, secrets string")
     got = secrets.without_secrets(df)
     assert got.schema == df.schema
     assert [tuple(r) for r in got.orderBy("doc_id").collect()] == [(1, "a [secret] é z", 14, "p"), (2, None, 0, "q"), (3, "clean", 5, "r")]

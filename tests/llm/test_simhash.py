@@ -46,7 +46,7 @@ def test_groups_equal_all_pairs(spark):
             texts.append("\t ".join(edited))
     texts += ["", None, " \n ", "One", "one", "one two", " ", "One two"]
     rows = [(i * 3 % 1009, t, "x") for i, t in enumerate(texts)] + [(None, texts[0], "x"), (5, texts[5], "y"), (None, "alone in the world", "x")]
-    df = spark.createDataFrame(rows, "doc_id long, text string, bits string").repartition(5)
+    df = spark.createDataFrame(rows, "doc_id long, text string, row_key string").repartition(5)
     bits = [plain_fingerprint(t or "") for _, t, _ in rows]
     group = list(range(len(rows)))
     for i in range(len(rows)):
@@ -60,5 +60,6 @@ def test_groups_equal_all_pairs(spark):
     assert Counter((r.doc_id, r.bits, r.component_id) for r in got) == want
     kept = simhash.without_near_copies(df)
     assert kept.columns == df.columns
-    assert kept.count() == len(set(group))
+    left = [tuple(r) for r in kept.collect()]
+    assert set(left) <= set(rows) and len(left) == len(set(group))
     assert simhash.near_copies(df.limit(0)).count() == 0

@@ -21,7 +21,7 @@ def made_up(n, rng):
 def test_held_out_accuracy_and_odd_rows(spark):
     rows = made_up(1500, random.Random(3))
     docs = spark.createDataFrame([(i, t, 0.5) for i, t, _ in rows] + [(None, None, 0.1), (9999, "", 0.1), (9998, "a " * 300_000, 0.1)],
-                                 "doc_id long, text string, toxicity double").drop("toxicity").repartition(3)
+                                 "doc_id long, text string, toxicity double").repartition(3)
     labels = spark.createDataFrame([(i, y, "x") for i, _, y in rows] + [(None, 1, ""), (5, None, "")], "doc_id long, toxic int, text string")
     got = toxicity.scored(docs, toxicity.fitted(docs, labels)).withColumn("out", toxicity.held_out()).collect()
     assert len(got) == 1503 and all(0 <= r.toxicity <= 1 for r in got)
@@ -30,6 +30,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert len(judged) > 200
     assert sum(a == b for a, b in judged) / len(judged) > 0.97
     kept = toxicity.without_toxic(docs, labels)
+    assert {r.toxicity for r in kept.collect()} <= {0.5, 0.1}  # the column of the input
     assert kept.columns == docs.columns and 1503 * 0.7 < kept.count() < 1503 * 0.9
 
 
