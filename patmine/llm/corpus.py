@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,17 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def ascii_words(letters: bytes) -> Callable[[bytes], list[bytes]]:
+    """Function that cuts UTF-8 text into lower-case words.
+
+    Words are runs of the given ASCII ``letters`` and of all characters beyond
+    ASCII; only A to Z change their case.
+    """
+    table = bytes(b if b >= 128 or b in letters else 32 for b in range(256)).translate(
+        bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode()))
+    return lambda text: text.translate(table).split()
+
+
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
