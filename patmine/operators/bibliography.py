@@ -8,11 +8,11 @@ reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patmine.functions.cpc import DEFAULT_CODES, format_cpc, has_any_code, parse_compact_date
-from patmine.sources.xml import complete_records, cut_records, parse_records, start_tag_attribute
+from patmine.sources.xml import complete_records, cut_records, parse_records, record_texts, start_tag_attribute
 
 QUARTER_SHARES = 64
 
@@ -61,6 +61,70 @@ def flatten_bibliography(responses: DataFrame, country: str = "EP") -> DataFrame
     return flatten_records(parse_records(cut_records(responses, keep=()).where(F.col("country") == country)), country)
 
 
+def scan_records(responses: DataFrame) -> DataFrame:
+    """Every record start of every response as a nested row, whatever its country or state.
+
+    ``status`` is 'ok', 'malformed' (complete, but not well-formed XML) or 'cut off'
+    (not closed before the next start or the end of the body); ``start_no`` numbers
+    the starts of a body.  The other columns are null unless the status is 'ok':
+    the record's attributes, and all its ids, classifications, titles and abstracts
+    in document order, as empty lists if it has none.  Empty elements are null.
+    """
+    doc = F.col("doc")
+    bib = doc["bibliographic-data"]
+    status = F.when(F.col("record").isNull(), "cut off").when(doc["_corrupt_record"].isNotNull(), "malformed").otherwise("ok")
+
+    def filled(c) -> Column:
+        return F.nullif(c, F.lit(""))
+
+    def elements(*names: str):
+        return lambda x: [filled(x[n]).alias(n.replace("-", "_")) for n in names]
+
+    def nested(items, fields) -> Column:
+        return F.coalesce(F.transform(items, lambda x: F.struct(*fields(x))), F.array())
+
+    columns = {
+        **{name.replace("-", "_"): doc[f"_{name}"] for name in ("country", "doc-number", "family-id", "kind", "system")},
+        "ids": nested(bib["publication-reference"]["document-id"], lambda x: [
+            x["_document-id-type"].alias("document_id_type"), *elements("country", "doc-number", "kind", "date")(x)]),
+        "classifications": nested(bib["patent-classifications"]["patent-classification"], elements(
+            "section", "class", "subclass", "main-group", "subgroup", "classification-value")),
+        "titles": nested(bib["invention-title"], lambda x: [x["_lang"].alias("lang"), filled(x["_VALUE"]).alias("text")]),
+        "abstracts": nested(doc["abstract"], lambda x: [
+            x["_lang"].alias("lang"), F.coalesce(F.transform(x["p"], filled), F.array()).alias("p")]),
+    }
+    return parse_records(record_texts(responses)).withColumn("status", status).select(
+        "response_file", "start_no", "status", *[F.when(F.col("status") == "ok", c).alias(name) for name, c in columns.items()])
+
+
+def merge_harvests(responses: DataFrame, country: str = "EP") -> DataFrame:
+    """Current bibliography over repeated harvests: one row per publication number.
+
+    Of the records with the same epodoc number and kind only the one fetched last
+    counts (then the greatest text).  Columns: EPDocNumber, family_id and title of
+    the latest publication, and the distinct kinds and cpc codes of all kinds.
+    Saving a response twice changes nothing.  Both steps are combinable, so a
+    publication in every harvest is reduced before the shuffle.
+    """
+    records = cut_records(responses, keep=("fetched_at",)).where(F.col("country") == country)
+    doc = F.col("doc")
+    bib = doc["bibliographic-data"]
+    ids = F.filter(bib["publication-reference"]["document-id"], lambda d: (d["_document-id-type"] == "epodoc") & d["doc-number"].isNotNull())
+    title = F.get(F.filter(bib["invention-title"], lambda t: t["_lang"] == "en"), F.lit(0))["_VALUE"]
+    found = parse_records(records).select(
+        F.inline(F.transform(ids, lambda d: F.struct(d["doc-number"].alias("EPDocNumber"), d["date"].alias("date")))),
+        doc["_kind"].alias("kind"), "fetched_at", "record",
+        F.struct(doc["_family-id"].alias("family_id"), title.alias("title"), format_cpc(
+            bib["patent-classifications"]["patent-classification"]).alias("cpc")).alias("facts"))
+    # The text is compared before what was parsed from it, which is equal for equal texts.
+    current = found.groupBy("EPDocNumber", "kind").agg(F.max(F.struct("fetched_at", "record", "date", "facts")).alias("last"))
+    merged = current.select("EPDocNumber", "kind", "last.date", "last.facts").groupBy("EPDocNumber").agg(
+        F.max(F.struct("date", "kind", "facts.family_id", "facts.title")).alias("latest"),
+        F.sort_array(F.collect_set("kind")).alias("kinds"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("facts.cpc")))).alias("cpc"))
+    return merged.select("EPDocNumber", "latest.family_id", "kinds", "latest.title", "cpc")
+
+
 def search_cpc_dates(bibliography: DataFrame, codes=DEFAULT_CODES, start: str = "2013-01-01", end: str = "2020-12-31") -> DataFrame:
     """Rows carrying any of ``codes`` and published within [start, end]."""
     date = parse_compact_date("publ_document_date")

@@ -9,8 +9,10 @@ so the penalty applies to the raw counts.
 
 from __future__ import annotations
 
+import functools
 import math
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -36,14 +38,18 @@ TEST_SHARE = 0.2
 ROWS_PER_TASK = 100_000
 
 
+def key_hash(seed: int = 42, key: str = "EPDocNumber"):
+    """The first 8 hex digits of the MD5 of ``seed|key`` as a number."""
+    return F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}|"), F.col(key))), 1, 8), 16, 10).cast("long")
+
+
 def split_test_flag(seed: int = 42, key: str = "EPDocNumber"):
-    """True for about 20% of keys: MD5 of ``seed|key``, first 8 hex digits < 0.2 * 2^32.
+    """True for about 20% of keys: their hash is below 0.2 * 2^32.
 
     Depends only on seed and key, so every copy of a publication lands on the
     same side whatever the row order or partitioning.
     """
-    h = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}|"), F.col(key))), 1, 8), 16, 10).cast("long")
-    return h.cast("double") < F.lit(TEST_SHARE * 2**32)
+    return key_hash(seed, key).cast("double") < F.lit(TEST_SHARE * 2**32)
 
 
 def train_test_split(rows: DataFrame, seed: int = 42, key: str = "EPDocNumber") -> DataFrame:
@@ -138,3 +144,27 @@ def predict(result: FitResult, rows: DataFrame, text: str = "text") -> DataFrame
 def evaluate(result: FitResult, test_rows: DataFrame, text: str = "text") -> DataFrame:
     """Hold-out metrics of class 1 on ``test_rows``."""
     return binary_metrics(predict(result, test_rows, text))
+
+
+def cross_score(rows: DataFrame, model_dir: str, folds: int = 5, text: str = "text", tol: float = 1e-8) -> DataFrame:
+    """Add ``probability`` of class 1 from a model that saw no row of the same ``fold``.
+
+    ``rows`` have ``fold`` (0 to ``folds`` - 1), ``label`` and a text.  Each fold is
+    scored by a model of its own, trained on all others; vocabulary and penalty
+    come from those rows too.  Where they hold a single class it has probability
+    1, and without any the probability is null.  The fits run side by side.
+    """
+    counts = {(r["fold"], r["label"]): r["count"] for r in rows.groupBy("fold", "label").count().collect()}
+
+    def scored(fold: int) -> DataFrame:
+        own, others = rows.where(F.col("fold") == fold), rows.where(F.col("fold") != fold)
+        classes = {label for (other, label), n in counts.items() if other != fold and n}
+        if len(classes) < 2:
+            return own.withColumn("probability", F.lit(float(classes.pop()) if classes else None).cast("double"))
+        result = fit(others, f"{model_dir}/fold_{fold}", text, tol=tol)
+        return predict(result, own, text).drop("prediction")
+
+    present = sorted({fold for fold, _ in counts}) or [0]
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        parts = list(pool.map(scored, present))
+    return functools.reduce(DataFrame.unionByName, parts)

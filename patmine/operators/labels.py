@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patmine.functions.text import trim_space
+from patmine.operators.patterns import Pattern
+from patmine.operators.proximity import sql_string
 
 
 def clean_label(c="greenPlastic"):
@@ -37,6 +41,12 @@ def validate_labels(labels: DataFrame) -> DataFrame:
     return per_key.select("EPDocNumber", "n_rows", label.cast("int").alias("label"), status.alias("status"))
 
 
+def labelled_sections(sections: DataFrame, labels: DataFrame) -> DataFrame:
+    """Section rows of publications that have a label row: what later steps would drop is not assembled."""
+    keys = labels.select("EPDocNumber").distinct()
+    return sections.join(keys, F.concat(sections["Entity"], sections["EPNumber"]) == keys["EPDocNumber"], "left_semi")
+
+
 def training_set(corpus: DataFrame, labels: DataFrame) -> DataFrame:
     """Corpus text joined with raw labels: EPDocNumber, Descr, greenPlastic (cleaned text).
 
@@ -79,6 +89,30 @@ def rule_predictions(findings: DataFrame) -> DataFrame:
     return findings.groupBy("EPDocNumber").agg(F.max((F.col("found_count") > 0).cast("int")).alias("prediction"))
 
 
+def pattern_cover(mined: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+    """How each pattern finds labelled publications, and what no other pattern finds.
+
+    ``mined`` has ``label`` and ``patterns_count_amount`` for each publication.  Per
+    pattern: pattern_no (from 1, in order), terms, green and other (publications
+    found with label 1 and 0), only_green and only_other (those that no other
+    pattern finds), precision and recall.  An empty denominator gives 0.
+    """
+    found = F.filter(F.transform("patterns_count_amount", lambda n, i: F.when(n > 0, i)), lambda i: i.isNotNull())
+    # Position -1 stands for all publications with label 1: the denominator of the recall.
+    rows = mined.select("label", F.explode(F.concat(F.array(F.lit(-1)), found)).alias("i"), (F.size(found) == 1).alias("only"))
+    count = lambda value, more=F.lit(True): F.count_if((F.col("label") == value) & more)
+    counts = rows.groupBy("i").agg(count(1).alias("green"), count(0).alias("other"), count(1, F.col("only")).alias("only_green"),
+                                   count(0, F.col("only")).alias("only_other"))
+    names = ", ".join(f"struct({i}, array({', '.join(sql_string(t) for t in p.terms)}))" for i, p in enumerate(patterns))
+    catalogue = mined.sparkSession.range(1).select(F.expr(f"inline(array({names})) AS (i, terms)"))
+    positives = counts.where("i = -1").select(F.col("green").alias("_positives"))
+    number = lambda name: F.coalesce(F.col(name), F.lit(0))
+    ratio = lambda a, b: F.coalesce(F.try_divide(number(a).cast("double"), b.cast("double")), F.lit(0.0))
+    return catalogue.join(counts, "i", "left").join(F.broadcast(positives), how="left").select(
+        (F.col("i") + 1).alias("pattern_no"), "terms", *[number(c).alias(c) for c in ("green", "other", "only_green", "only_other")],
+        ratio("green", number("green") + number("other")).alias("precision"), ratio("green", number("_positives")).alias("recall"))
+
+
 def review_queue(validated: DataFrame, predictions: DataFrame) -> DataFrame:
     """Labels in conflict, or 'ok' labels that disagree with the rule's prediction."""
     joined = validated.join(predictions, "EPDocNumber", "left")

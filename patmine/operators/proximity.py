@@ -185,19 +185,19 @@ def proximity_hits(sentence_rows: DataFrame, keys: Sequence[str], patterns: Sequ
 # Per-document mining, computed inside each row
 #
 # Values used several times (a sentence's tokens, its candidate positions,
-# the per-term positions) are bound once with ``_let``, a one-element
+# the per-term positions) are bound once with ``let_sql``, a one-element
 # ``transform``.  Separate projections would not do: the optimizer inlines a
 # column that a lambda mentions once, and the lambda then recomputes it for
 # every element.
 # ---------------------------------------------------------------------------
 
 
-def _let(value: str, var: str, body: str) -> str:
+def let_sql(value: str, var: str, body: str) -> str:
     """SQL for ``body`` evaluated with ``var`` bound to ``value`` once."""
     return f"element_at(transform(array({value}), {var} -> {body}), 1)"
 
 
-def _sentences_sql(text: str) -> str:
+def sentences_sql(text: str) -> str:
     split = f"split(regexp_replace({text}, {sql_string(SENTENCE_END)}, {sql_string(chr(36) + '1' + chr(10))}), {sql_string(chr(10))}, -1)"
     trimmed = f"transform({split}, y_ -> regexp_replace(y_, {sql_string(EDGE_SPACE)}, ''))"
     return f"coalesce(filter({trimmed}, y_ -> y_ != ''), CAST(array() AS array<string>))"
@@ -220,8 +220,8 @@ def _per_sentence_sql(terms: Sequence[str], empty: str, body) -> str:
     per_term = "named_struct(" + ", ".join(
         f"'p{n}', {_positions_sql('t_', 'c_', t, 'k_')}" for n, t in enumerate(terms)
     ) + ")"
-    inner = f"CASE WHEN size(c_) < 2 THEN {empty} ELSE {_let(per_term, 'q_', body('t_', pos))} END"
-    return _let(_sentence_tokens_sql("x_", terms), "t_", _let(_candidates_sql("t_", terms), "c_", inner))
+    inner = f"CASE WHEN size(c_) < 2 THEN {empty} ELSE {let_sql(per_term, 'q_', body('t_', pos))} END"
+    return let_sql(_sentence_tokens_sql("x_", terms), "t_", let_sql(_candidates_sql("t_", terms), "c_", inner))
 
 
 _HIT = "struct<p:int,s:int,i:int,k:int,text:string>"
@@ -252,14 +252,14 @@ def _document_sql(text: str, patterns: Sequence[Pattern], evidence: bool) -> str
             f"transform(b_.{names[n][k]}, a2_ -> named_struct('p', {n}, 's', s_, 'i', a2_, 'k', {k}, 'text', x_))"
             for n, p in enumerate(patterns) for k in range(len(p.terms))
         ]
-        return _let(bound, "b_", f"named_struct('c', array({', '.join(counts)}), 'e', concat({', '.join(hits)}))")
+        return let_sql(bound, "b_", f"named_struct('c', array({', '.join(counts)}), 'e', concat({', '.join(hits)}))")
 
     empty = f"named_struct('c', {zeros}, 'e', {no_hits})"
     per_sentence = f"transform(S_, (x_, s_) -> {_per_sentence_sql(terms, empty, body)})"
     totals = f"aggregate(R_, {zeros}, (acc_, r_) -> zip_with(acc_, r_.c, (u_, v_) -> u_ + v_))"
     found = "transform(sort_array(flatten(transform(R_, r_ -> r_.e))), h_ -> h_.text)" if evidence else "CAST(NULL AS array<string>)"
     result = f"named_struct('n', CAST(size(S_) AS BIGINT), 'counts', {totals}, 'evidence', {found})"
-    return _let(_sentences_sql(text), "S_", _let(per_sentence, "R_", result))
+    return let_sql(sentences_sql(text), "S_", let_sql(per_sentence, "R_", result))
 
 
 def mine_documents(df: DataFrame, patterns: Sequence[Pattern], text: str = "Descr", evidence: bool = True) -> DataFrame:
@@ -321,8 +321,8 @@ def distance_profile(df: DataFrame, patterns: Sequence[Pattern], max_d: int, tex
         return "concat(" + ", ".join(_need_sql(toks, pos, p, k) for p in patterns for k in range(len(p.terms))) + ")"
 
     per_sentence = f"transform(S_, (x_, s_) -> {_per_sentence_sql(terms, 'CAST(array() AS array<int>)', body)})"
-    needs = _let(_sentences_sql(f"`{text}`"), "S_", f"flatten({per_sentence})")
-    by_d = _let(needs, "N_", f"transform(sequence(1, {max_d}), d_ -> CAST(size(filter(N_, z_ -> z_ <= d_)) AS BIGINT))")
+    needs = let_sql(sentences_sql(f"`{text}`"), "S_", f"flatten({per_sentence})")
+    by_d = let_sql(needs, "N_", f"transform(sequence(1, {max_d}), d_ -> CAST(size(filter(N_, z_ -> z_ <= d_)) AS BIGINT))")
     return df.selectExpr("*", f"inline(array(named_struct('hits_by_d', {by_d})))")
 
 

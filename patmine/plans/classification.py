@@ -54,10 +54,7 @@ def _root_tag(spark: SparkSession, root: str) -> str:
 def labelled_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Corpus rows (patent text + cpc) of labelled publications only."""
     keys = tables.patent_labels(spark, root).select("EPDocNumber").distinct()
-    section_rows = tables.patent_sections(spark, root)
-    section_rows = section_rows.join(
-        keys, F.concat(section_rows["Entity"], section_rows["EPNumber"]) == keys["EPDocNumber"], "left_semi"
-    )
+    section_rows = labels.labelled_sections(tables.patent_sections(spark, root), tables.patent_labels(spark, root))
     biblio = flatten_bibliography(tables.search_responses(spark, root))
     biblio = biblio.join(keys, biblio["publ_document_number"] == keys["EPDocNumber"], "left_semi")
     return corpus.enrich_patents(sections.assemble_patents(section_rows), biblio)
@@ -155,6 +152,21 @@ def predict_labels(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     )
 
 
+def find_label_errors(spark: SparkSession, root: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Every labelled publication scored by a classifier that never saw it.
+
+    Columns: EPDocNumber, label, fold, probability of class 1 and suspect (the
+    label differs from the predicted class).
+    """
+    ok = labels.validate_labels(tables.patent_labels(spark, root)).where(F.col("status") == "ok").select("EPDocNumber", "label")
+    once = prepared_text(spark, root).where(F.col("Descr").isNotNull()).groupBy("EPDocNumber").agg(F.max("WOstopwords").alias("text"))
+    path = paths.fresh_dir(spark, "labelled_once")
+    once.join(ok, "EPDocNumber").withColumn("fold", (classify.key_hash(seed) % folds).cast("int")).write.parquet(path)
+    scored = classify.cross_score(spark.read.parquet(path), _model_dir(spark, root, "cross"), folds, tol=SCORES_TOL)
+    predicted = (F.col("probability") >= 0.5).cast("int")
+    return scored.select("EPDocNumber", "label", "fold", "probability", (F.col("label") != predicted).alias("suspect"))
+
+
 def _trial(split: DataFrame, variant: str, model_dir: str, tol: float) -> dict:
     text = VARIANTS[variant]
     started = time.monotonic()

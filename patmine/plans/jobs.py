@@ -70,6 +70,26 @@ def flatten_job(spark: SparkSession, input_path: str, output_path: str, input_fo
     return metrics
 
 
+def scan_records_job(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet",
+                     output_format: str = "parquet", mode: str = "overwrite") -> dict:
+    """Saved responses -> one nested row per record start; reports how many are whole, malformed and cut off."""
+    obs = Observation("scan")
+    found = bibliography.scan_records(read_responses(spark, input_path, input_format))
+    counts = [F.count_if(F.col("status") == status).alias(status.replace(" ", "_")) for status in ("ok", "malformed", "cut off")]
+    delimited.write_table(found.observe(obs, *counts), output_path, output_format, mode)
+    log.info("record starts by status: %s", obs.get)
+    return dict(obs.get)
+
+
+def merge_harvests_job(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet",
+                       output_format: str = "parquet", mode: str = "overwrite") -> dict:
+    """Saved responses of repeated harvests -> one current bibliography row per publication."""
+    obs = Observation("merge")
+    merged = bibliography.merge_harvests(read_responses(spark, input_path, input_format)).observe(obs, F.count(F.lit(1)).alias("publications"))
+    delimited.write_table(merged, output_path, output_format, mode)
+    return dict(obs.get)
+
+
 def enrich_job(spark: SparkSession, patents_path: str, bibliography_path: str, output_path: str,
                input_format: str = "parquet", output_format: str = "parquet", mode: str = "overwrite") -> dict:
     """Patent text + bibliography -> corpus table with CPC codes."""

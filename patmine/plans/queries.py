@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patmine import paths
 from patmine.functions.cpc import parse_iso_date
-from patmine.operators import bibliography, corpus, keywords, labels, patterns, proximity, sections
+from patmine.operators import bibliography, corpus, keywords, labels, patterns, proximity, sections, term_pairs
 from patmine.operators.patterns import Pattern
 from patmine.plans import jobs
 from patmine.sources import delimited, export, tables, xml
@@ -151,6 +151,20 @@ def patents_without_classification(spark: SparkSession, root: str) -> DataFrame:
     return corpus.without_classification(patents(spark, root), bibliography_rows(spark, root))
 
 
+def scan_xml(spark: SparkSession, root: str) -> DataFrame:
+    """Every record start of the saved responses as a nested row; cut-off and malformed ones are counted and logged."""
+    out = paths.fresh_dir(spark, "records")
+    jobs.scan_records_job(spark, paths.table_path(root, "search_responses"), out)
+    return spark.read.parquet(out)
+
+
+def merge_harvests(spark: SparkSession, root: str) -> DataFrame:
+    """Current bibliography with one row per EP publication, merged over all harvests and written."""
+    out = paths.fresh_dir(spark, "merged_bibliography")
+    jobs.merge_harvests_job(spark, paths.table_path(root, "search_responses"), out)
+    return spark.read.parquet(out)
+
+
 def search_cpc_dates(spark: SparkSession, root: str) -> DataFrame:
     """Bibliography rows with a default green-plastics CPC code published 2013-2020."""
     return bibliography.search_cpc_dates(bibliography_rows(spark, root))
@@ -391,10 +405,39 @@ def build_training_set(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def labelled_patents(spark: SparkSession, root: str) -> DataFrame:
+    """Assembled publications that have a label row."""
+    return sections.assemble_patents(labels.labelled_sections(tables.patent_sections(spark, root), tables.patent_labels(spark, root)))
+
+
+def clean_labels(spark: SparkSession, root: str) -> DataFrame:
+    """``label`` of each publication that has a single usable one."""
+    return labels.validate_labels(tables.patent_labels(spark, root)).where(F.col("status") == "ok").select("EPDocNumber", "label")
+
+
+def labelled_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Default-pair hits of the labelled publications of the corpus; no others are mined."""
+    found = corpus.in_corpus(labelled_patents(spark, root), bibliography_rows(spark, root))
+    return proximity.mine_documents(found, default_patterns(spark, root), "Descr", evidence=False)
+
+
 def rule_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Per corpus publication: 1 when its description has any default-pair hit."""
-    mined = corpus.in_corpus(mined_patents(spark, root).select("EPDocNumber", "Entity", "IDNumber", "found_count"), bibliography_rows(spark, root))
-    return labels.rule_predictions(mined)
+    """Per labelled corpus publication: 1 when its description has any default-pair hit."""
+    return labels.rule_predictions(labelled_findings(spark, root).select("EPDocNumber", "found_count"))
+
+
+def evaluate_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """How each default pair finds green and other labelled publications, alone and with the others."""
+    mined = labelled_findings(spark, root).select("EPDocNumber", "patterns_count_amount").join(clean_labels(spark, root), "EPDocNumber")
+    return labels.pattern_cover(mined, default_patterns(spark, root))
+
+
+def suggest_term_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword pairs of labelled publications with their contrast between green and other ones."""
+    rows = labelled_patents(spark, root).select("EPDocNumber", "Descr").join(clean_labels(spark, root), "EPDocNumber")
+    out = paths.fresh_dir(spark, "term_pairs")
+    term_pairs.pair_counts(rows).write.parquet(out)
+    return term_pairs.contrast(spark.read.parquet(out), default_patterns(spark, root))
 
 
 def binary_metrics(spark: SparkSession, root: str) -> DataFrame:

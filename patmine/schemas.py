@@ -50,7 +50,7 @@ _DOCUMENT_ID = T.StructType([
     T.StructField("date", S),
 ])
 _CLASSIFICATION = T.StructType([
-    T.StructField(n, S) for n in ["section", "class", "subclass", "main-group", "subgroup"]
+    T.StructField(n, S) for n in ["section", "class", "subclass", "main-group", "subgroup", "classification-value"]
 ])
 EXCHANGE_DOCUMENT = T.StructType([
     T.StructField("_country", S),

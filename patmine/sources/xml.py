@@ -8,6 +8,9 @@ space or ``>`` (so the ``<exchange-documents>`` wrapper is not one) and ends
 at the next ``</exchange-document>``.  A start that is followed by another
 start before any closing tag belongs to a cut-off record and yields nothing.
 
+Large files are read in pieces that begin at start tags, so several tasks can
+share one file.
+
 Each record is then parsed with ``from_xml`` and a declared schema, so no
 pass over the data is spent discovering the shape.  Records that fail to
 parse keep their text in ``_corrupt_record`` and can be counted.
@@ -63,6 +66,20 @@ def record_starts(body) -> Column:
     return F.coalesce(F.regexp_count(col_of(body), F.lit(r"<exchange-document[\s>]")), F.lit(0))
 
 
+def record_texts(responses: DataFrame, keep=("response_file",)) -> DataFrame:
+    """One row per record start: the ``keep`` columns, start_no (from 1) and record.
+
+    ``record`` is the text up to the first closing tag, or null if another start
+    or the end of the body comes before it.
+    """
+    pieces = F.split(F.col("body"), r"(?=<exchange-document[\s>])", -1)
+    begun = F.filter(pieces, lambda p: p.rlike(r"^<exchange-document[\s>]"))
+    rows = responses.select(*keep, F.posexplode(begun).alias("_pos", "_piece"))
+    whole = F.concat(F.substring_index("_piece", CLOSING_TAG, 1), F.lit(CLOSING_TAG))
+    return rows.select(*keep, (F.col("_pos") + 1).cast("int").alias("start_no"),
+                       F.when(F.contains("_piece", F.lit(CLOSING_TAG)), whole).alias("record"))
+
+
 def start_tag_attribute(record, name: str) -> Column:
     """Value of attribute ``name`` on the record's start tag, or null."""
     start = F.regexp_extract(col_of(record), r"^<[^>]*>", 0)
@@ -99,15 +116,22 @@ def parse_records(records: DataFrame, record: str = "record") -> DataFrame:
 
 
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:
-    """Saved response files as rows (response_file, body), one row per file.
+    """Saved response files as rows (response_file, body), one row per record start.
 
-    Response files are pages of at most a few hundred records, so a whole
-    file is one value; the folder tree is read recursively.
+    Files of any size may hold any number of responses.  They are read in pieces
+    that begin at start tags: Spark shares a large file between tasks, and a
+    record that was cut off never takes in the next one.  The text before the
+    first record of a response is a row of its own.  The folder tree is read
+    recursively.
     """
-    return (
-        spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
-        .select(F.col("_metadata.file_path").alias("response_file"), F.col("value").alias("body"))
-    )
+    opening = f"<{RECORD_TAG}"
+    pieces = spark.read.option("lineSep", opening).option("recursiveFileLookup", "true").text(path)
+    # What follows the tag name: white space and an attribute, or the end of the tag.  A file may begin
+    # with white space too, but then with markup after it.
+    is_start = F.col("value").rlike(r"^(?:>|\s++(?!<))")
+    return pieces.select(
+        F.col("_metadata.file_path").alias("response_file"),
+        F.when(is_start, F.concat(F.lit(opening), "value")).otherwise(F.col("value")).alias("body"))
 
 
 def read_xml_files(spark: SparkSession, path: str, row_tag: str = RECORD_TAG, schema=schemas.EXCHANGE_DOCUMENT) -> DataFrame:

@@ -70,3 +70,25 @@ def test_binary_metrics_example(spark):
     assert abs(r.recall - 1 / 3) < 1e-12 and abs(r.f1 - 0.4) < 1e-12
     none = binary_metrics(spark.createDataFrame([(1, 0), (0, 0)], "label int, prediction int")).first()
     assert none.precision == 0.0 and none.recall == 0.0 and none.f1 == 0.0
+
+
+def test_cross_scores_match_newton_fits(spark, scratch):
+    rows = [(*r, i % 3) for i, r in enumerate(_rows(seed=5, n=45))]
+    df = spark.createDataFrame(rows, "EPDocNumber string, text string, label int, fold int")
+    got = {r.EPDocNumber: r.probability for r in classify.cross_score(df, scratch, 3).collect()}
+    assert len(got) == len(rows)
+    for fold in range(3):
+        train = [r for r in rows if r[3] != fold]
+        vocab = sorted({w for r in train for w in r[1].split()})
+        count = lambda part: np.array([[r[1].split().count(v) for v in vocab] for r in part], float)
+        w, b = newton_optimum(count(train), np.array([r[2] for r in train], float))
+        own = [r for r in rows if r[3] == fold]
+        for r, p in zip(own, 1 / (1 + np.exp(-count(own) @ w - b))):
+            assert abs(got[r[0]] - p) < 1e-3
+
+
+def test_cross_scores_without_two_classes(spark, scratch):
+    df = spark.createDataFrame([("a", "x y", 1, 0), ("b", "x z", 0, 1), ("c", "y z", 0, 1)], "EPDocNumber string, text string, label int, fold int")
+    assert {r.EPDocNumber: r.probability for r in classify.cross_score(df, scratch, 2).collect()} == {"a": 0.0, "b": 1.0, "c": 1.0}
+    assert [r.probability for r in classify.cross_score(df.where("fold = 0"), scratch, 2).collect()] == [None]
+    assert classify.cross_score(df.limit(0), scratch, 2).count() == 0

@@ -30,7 +30,7 @@ def test_build_corpus_from_raw_files(spark, scratch):
     assert {r.EPDocNumber for r in corpus} == {"EP0000001"}
     assert corpus[0].cpc == ["Y02W30/62", "B29B17/00"] and corpus[0].Descr == "Plastic is recycled."
     files = xml.read_response_files(spark, scratch + "/harvest").collect()
-    assert len(files) == 2 and all(f.response_file.endswith(".xml") for f in files)
+    assert {f.response_file.rsplit("/", 1)[-1] for f in files} == {"range-0001-0100.xml", "range-0101-0200.xml"}
 
 
 def test_mine_job_rejects_patterns_before_reading(spark, scratch):
