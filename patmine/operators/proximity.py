@@ -312,6 +312,28 @@ def findings(df: DataFrame, patterns: Sequence[Pattern], text: str = "Descr", ke
     )
 
 
+def findings_delta(before: DataFrame, after: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+    """How findings change between two states of the patent text, one row per publication of ``after``.
+
+    ``change`` is 'new', 'text' (another description) or 'none'; found_before (null
+    if new) and found_after count hits; ``added`` and ``removed`` list the distinct
+    sentences that hold a hit in one state only, in order.  Earlier texts are mined
+    only where they differ.
+    """
+    keys = ["Entity", "IDNumber"]  # what both states are partitioned by already
+    old = before.select(*keys, F.lit(True).alias("_known"), F.col("Descr").alias("_old"))
+    change = F.when(F.col("_known").isNull(), "new").when(~F.col("Descr").eqNullSafe(F.col("_old")), "text").otherwise("none")
+    rows = after.select(*keys, "EPDocNumber", "Descr").join(old, keys, "left").select(
+        "EPDocNumber", "Descr", "_old", change.alias("change")).withColumn("_old", F.when(F.col("change") == "text", F.col("_old")))
+    later = mine_documents(rows, patterns, "Descr").select(
+        "EPDocNumber", "change", "_old", F.col("found_count").alias("found_after"), F.col("evidence").alias("_after"))
+    both = mine_documents(later, patterns, "_old")
+    found = F.when(F.col("change") == "text", F.col("found_count")).when(F.col("change") == "none", F.col("found_after"))
+    only = lambda a, b: F.when(F.col("change") == "none", F.array().cast("array<string>")).otherwise(F.sort_array(F.array_except(a, b)))
+    return both.select("EPDocNumber", "change", found.alias("found_before"), "found_after",
+                       only("_after", "evidence").alias("added"), only("evidence", "_after").alias("removed"))
+
+
 def distance_profile(df: DataFrame, patterns: Sequence[Pattern], max_d: int, text: str = "Descr") -> DataFrame:
     """Per row: ``hits_by_d`` = total hits for each distance 1..max_d."""
     patterns = check_patterns(list(patterns))

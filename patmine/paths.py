@@ -37,6 +37,16 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "patmine", *parts])
 
 
+def kept_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder that later sessions find too, for what need not be computed again.
+
+    It lies right below the configured ``spark.checkpoint.dir``; the session's own
+    checkpoint folder, used without that setting, is new in every session.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return "/".join([base.rstrip("/"), "patmine", *parts])
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new folder name under the shared directory, unique to this call.
 

@@ -80,10 +80,10 @@ def prepared_text(spark: SparkSession, root: str, folder: str | None = None) ->
     """Normalised training text, written once and reloaded afterwards.
 
     Columns: EPDocNumber, Descr, greenPlastic, WOstopwords, lemmzd.  The text is
-    kept below ``folder`` (by default the shared folder of the session), apart
-    for each state of the input files.  A write that did not end is passed over.
+    kept below ``folder`` (by default the shared folder, where later sessions find
+    it too), apart for each state of the input files.  A write that did not end is passed over.
     """
-    base = f"{folder}/{_root_tag(spark, root)}" if folder else paths.job_dir(spark, "prepared_text", _root_tag(spark, root))
+    base = f"{folder}/{_root_tag(spark, root)}" if folder else paths.kept_dir(spark, "prepared_text", _root_tag(spark, root))
     found = paths.written(spark, base)
     if not found:
         rows = prepare_text(usable_rows(labelled_training_rows(spark, root)), tables.lemma_forms(spark, root))
@@ -118,7 +118,7 @@ def count_vectorize(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
 def _model_dir(spark: SparkSession, root: str, name: str, stable: bool = False) -> str:
     """Where a fitted model is saved: a stable folder for fits reused later, else a new one."""
     if stable:
-        return paths.job_dir(spark, "models", _root_tag(spark, root), name)
+        return paths.kept_dir(spark, "models", _root_tag(spark, root), name)
     return paths.fresh_dir(spark, "models", _root_tag(spark, root), name)
 
 

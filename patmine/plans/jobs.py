@@ -127,12 +127,23 @@ def build_corpus_job(spark: SparkSession, sections_path: str, responses_path: st
 
 
 def mine_job(spark: SparkSession, corpus_path: str, output_path: str, patterns: list[Pattern],
-             input_format: str = "parquet", output_format: str = "parquet", mode: str = "overwrite") -> dict:
-    """Corpus -> findings table.  The pattern list is checked before any read."""
+             input_format: str = "parquet", output_format: str = "parquet", mode: str = "overwrite",
+             bibliography_path: str | None = None) -> dict:
+    """Corpus -> findings table.  The pattern list is checked before any read.
+
+    With ``bibliography_path`` the input is patent text, and the corpus is never
+    built: each publication is mined once, and its findings are repeated for every
+    bibliography row that carries its number.
+    """
     check_patterns(patterns)
     obs = Observation("mine")
     rows = delimited.read_table(spark, corpus_path, input_format, schemas.CORPUS if input_format == "delimited" else None)
-    out = proximity.findings(rows, patterns).observe(obs, F.count(F.lit(1)).alias("findings_rows"))
+    if bibliography_path is None:
+        found = proximity.findings(rows, patterns)
+    else:
+        once = proximity.findings(rows, patterns, keys=("EPDocNumber", "Abstr", "Entity", "IDNumber"))
+        found = corpus.repeat_per_match(once, delimited.read_table(spark, bibliography_path, input_format)).drop("Entity", "IDNumber")
+    out = found.observe(obs, F.count(F.lit(1)).alias("findings_rows"))
     if output_format == "delimited":
         from patmine.sources.export import jsonify_columns
 

@@ -285,12 +285,22 @@ def hit_density(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mine_patterns(spark: SparkSession, root: str) -> DataFrame:
-    """Findings of every corpus row with the default pairs; writes the findings table."""
-    out = paths.fresh_dir(spark, "findings")
-    corpus_findings(spark, root).write.mode("overwrite").parquet(out)
+    """Findings of every corpus row with the default pairs: the jobs from raw tables to the written findings."""
+    text, biblio, out = (paths.fresh_dir(spark, "mine_patterns", name) for name in ("patent_text", "bibliography", "findings"))
+    pats = default_patterns(spark, root)
+    jobs.assemble_job(spark, paths.table_path(root, "patent_sections"), text)
+    jobs.flatten_job(spark, paths.table_path(root, "search_responses"), biblio)
+    jobs.mine_job(spark, text, out, pats, bibliography_path=biblio)
     return spark.read.parquet(out)
 
 
+def findings_delta(spark: SparkSession, root: str) -> DataFrame:
+    """How the grant texts (kinds ``B``) change the findings of each publication."""
+    rows = tables.patent_sections(spark, root)
+    before = sections.assemble_patents(rows.where(~F.coalesce(F.col("Type").startswith("B"), F.lit(False))))
+    return proximity.findings_delta(before, sections.assemble_patents(rows), default_patterns(spark, root))
+
+
 def export_findings_delimited(spark: SparkSession, root: str) -> DataFrame:
     """Findings written as '╬'-separated text with JSON for nested columns, read back."""
     found = corpus_findings(spark, root)

@@ -88,3 +88,23 @@ BIBLIOGRAPHY = T.StructType(
         T.StructField("abstract", T.ArrayType(T.ArrayType(S))),
     ]
 )
+
+# What an incremental table keeps of each section, and of each publication it mines.
+SECTION_VERSIONS = T.StructType([
+    T.StructField("share", T.IntegerType()),
+    *[T.StructField(c, S) for c in ["Entity", "EPNumber", "Section"]],
+    T.StructField("v", T.StructType([T.StructField("Date", S), T.StructField("Detail", S)])),
+])
+
+FINDINGS = T.StructType([
+    T.StructField("EPDocNumber", S),
+    T.StructField("Abstr", S),
+    T.StructField("found_count", T.LongType()),
+    T.StructField("sentences", T.ArrayType(S)),
+    T.StructField("pattern_counts", T.MapType(S, T.LongType())),
+    T.StructField("totalSentences", T.DoubleType()),
+    T.StructField("totalWords", T.LongType()),
+    T.StructField("occurrencesPer100Words", T.DoubleType()),
+    T.StructField("patterns_count_amount", T.ArrayType(T.LongType())),
+])
+FINDINGS_BY_BATCH = T.StructType(FINDINGS.fields + [T.StructField("batch", T.IntegerType())])

@@ -8,7 +8,7 @@ a checkpoint folder, so a stopped job restarts where it left off.
   keeps the greatest version per section, so a micro-batch replayed after a
   failure changes nothing.
 * ``mine``: as ``assemble``, and re-mines the publications each micro-batch
-  touches, replacing their findings rows.
+  touches, replacing their findings rows in the order of the batches.
 * ``flatten``: stateless flattening into a Parquet sink, whose commit log
   makes each input row's output appear exactly once across restarts; the
   numbers of records begun, complete and corrupt per micro-batch are observed.

@@ -1,10 +1,13 @@
 import os
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from patmine import schemas
-from patmine.operators import sections
-from patmine.plans import incremental
+from patmine.operators import proximity, sections
+from patmine.operators.patterns import numbered
+from patmine.plans import incremental, merged
 
 from test_sections_keywords import SECTION_ROWS
 
@@ -32,12 +35,46 @@ def test_upsert_batches(spark, scratch):
 
 def test_batches_only_add_files_and_a_failed_read_stops(spark, scratch):
     table = scratch + "/text"
+    listed = lambda: {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(table) for f in fs if f.endswith(".parquet")}
     incremental.upsert_sections(spark, spark.createDataFrame(SECTION_ROWS, schemas.SECTIONS), table)
-    files = {f: os.path.getmtime(f"{table}/versions/{f}") for f in os.listdir(f"{table}/versions") if f.endswith(".parquet")}
+    files = listed()
     incremental.upsert_sections(spark, spark.createDataFrame(SECTION_ROWS[:2], schemas.SECTIONS), table)
-    assert all(os.path.getmtime(f"{table}/versions/{f}") == t for f, t in files.items())
-    with open(f"{table}/versions/part-broken.parquet", "wb") as f:
+    assert files.items() <= listed().items()
+    with open(os.path.join(os.path.dirname(next(iter(files))), "part-broken.parquet"), "wb") as f:
         f.write(b"deliberately damaged for this test")
     with pytest.raises(Exception):
         incremental.patent_text(spark, table).collect()
-    assert all(os.path.exists(f"{table}/versions/{f}") for f in files)
+    assert files.keys() <= listed().keys()
+
+
+def test_many_batches_leave_few_parts(spark, scratch, monkeypatch):
+    """Invented numbers: each batch replaces some rows of earlier ones."""
+    monkeypatch.setattr(merged, "MERGED_AT_ONCE", 3)
+    latest = lambda df: df.groupBy("k").agg(F.max("v").alias("v"))
+    schema = spark.createDataFrame([], "k long, v long").schema
+    want = {}
+    for n in range(20):
+        rows = [(k % 7, 100 * n + k) for k in range(n % 5)]
+        want.update(rows)
+        assert merged.append(spark.createDataFrame(rows, schema), scratch + "/t", latest) == n
+        parts = merged.current_parts(spark, scratch + "/t")
+        assert [p.first for p in parts] == [0, *(p.last + 1 for p in parts[:-1])] and parts[-1].last == n and len(parts) <= 6
+        assert {r.k: r.v for r in latest(merged.read(spark, scratch + "/t", schema)).collect()} == want
+    # A merge that a crash cut short has no mark of its end, and a second attempt covers the same batches.
+    os.makedirs(scratch + "/t/000000000-000000019.unfinished")
+    latest(merged.read(spark, scratch + "/t", schema)).write.parquet(scratch + "/t/000000000-000000017.again")
+    assert {r.k: r.v for r in latest(merged.read(spark, scratch + "/t", schema)).collect()} == want
+    replaced = set(merged.replaced_parts(spark, scratch + "/t"))
+    assert replaced and not replaced & {p.path for p in merged.current_parts(spark, scratch + "/t")}
+
+
+def test_findings_follow_the_order_of_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merged, "MERGED_AT_ONCE", 2)
+    monkeypatch.setattr(time, "time_ns", lambda: 0)  # a clock that is behind must not matter
+    text = lambda date, detail: [("EP", "0000001", "A1", date, "en", part, "1", detail) for part in ("TITLE", "DESCR")]
+    pats = numbered([["plastic", "recycl"]])
+    for n, batch in enumerate([text("2013", "Plastic is recycled."), text("2015", "Nothing."), text("2016", "Plastic recycled. Recycled plastic."), text("2014", "Old.")]):
+        incremental.upsert_findings(spark, spark.createDataFrame(batch, schemas.SECTIONS), scratch, pats)
+        want = proximity.findings(incremental.patent_text(spark, scratch), pats).collect()
+        assert incremental.findings_table(spark, scratch).collect() == want and len(want) == 1
+        assert want[0].found_count == [1, 0, 2, 2][n]

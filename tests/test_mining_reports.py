@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from patmine.operators import proximity, sections
 from patmine.plans import queries as Q
+from patmine.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +102,24 @@ def test_keyword_reports(spark, folder):
         for rank, (word, n) in enumerate(Counter(ws).most_common(5), 1):
             expected[number, rank, word, n] += 1
     assert _rows(Q.top_keywords(spark, folder)) == expected
+
+
+def test_findings_delta(spark, folder, mined):
+    rows = tables.patent_sections(spark, folder)
+    pats = Q.default_patterns(spark, folder)
+    old = {r.EPDocNumber: r for r in proximity.mine_documents(sections.assemble_patents(rows.where("Type not like 'B%'")), pats).collect()}
+    got = {r.EPDocNumber: r for r in Q.findings_delta(spark, folder).collect()}
+    assert set(got) == set(mined) and {r.change for r in got.values()} == {"new", "text", "none"}
+    for key, r in got.items():
+        now, then = mined[key], old.get(key)
+        assert r.change == ("new" if then is None else "none" if then.Descr == now.Descr else "text")
+        assert (r.found_before, r.found_after) == (then and then.found_count, now.found_count)
+        gained, lost = set(now.evidence), set(then.evidence if then else ())
+        assert r.added == sorted(gained - lost, key=str.encode) and r.removed == sorted(lost - gained, key=str.encode)
+    assert any(r.added for r in got.values() if r.change == "text")
+
+
+def test_mined_corpus_rows(spark, folder, mined, bibliography):
+    matches = Counter(r.publ_document_number for r in bibliography)
+    got = Counter((r.EPDocNumber, r.found_count, tuple(r.patterns_count_amount), tuple(r.sentences)) for r in Q.mine_patterns(spark, folder).collect())
+    assert got == Counter({(k, r.found_count, tuple(r.patterns_count_amount), ("", *r.evidence)): matches[k] for k, r in mined.items() if matches[k]})

@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 
 from patmine import paths
 from patmine.plans import classification
@@ -20,3 +22,20 @@ def test_unfinished_writes_are_passed_over(spark, scratch):
     spark.range(2).write.parquet(f"{scratch}/out/whole")
     assert [p.rsplit("/", 1)[-1] for p in paths.written(spark, f"{scratch}/out")] == ["whole"]
     assert paths.written(spark, f"{scratch}/missing") == []
+
+
+SESSION = """
+import sys
+from pyspark.sql import SparkSession
+from patmine.plans import classification
+spark = SparkSession.builder.master("local[2]").config("spark.checkpoint.dir", sys.argv[1]).config(
+    "spark.sql.shuffle.partitions", "4").config("spark.ui.enabled", "false").getOrCreate()
+print(sorted(classification.prepared_text(spark, sys.argv[2]).inputFiles()))
+"""
+
+
+def test_a_second_session_reloads_the_text(data_root, scratch):
+    args = [sys.executable, "-c", SESSION, scratch, os.path.join(data_root, "sf0.001")]
+    where = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    first, second = (subprocess.run(args, cwd=where, capture_output=True, text=True, check=True).stdout.splitlines()[-1] for _ in range(2))
+    assert first == second and ".parquet" in first
