@@ -2,11 +2,12 @@
 
 import datetime as dt
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
-from patmine.operators import proximity, sections
+from patmine.operators import keywords, proximity, sections
 from patmine.plans import queries as Q
 from patmine.sources import tables
 
@@ -123,3 +124,15 @@ def test_mined_corpus_rows(spark, folder, mined, bibliography):
     matches = Counter(r.publ_document_number for r in bibliography)
     got = Counter((r.EPDocNumber, r.found_count, tuple(r.patterns_count_amount), tuple(r.sentences)) for r in Q.mine_patterns(spark, folder).collect())
     assert got == Counter({(k, r.found_count, tuple(r.patterns_count_amount), ("", *r.evidence)): matches[k] for k, r in mined.items() if matches[k]})
+
+
+def test_frequent_terms_from_a_small_sketch(spark):
+    """Invented terms: a long tail of rare ones beside a few frequent ones."""
+    words = [f"rare{i}" for i in range(60_000)] + [f"often{i}" for i in range(20) for _ in range(400 + 50 * i)]
+    random.Random(2).shuffle(words)
+    df = spark.createDataFrame([(" ".join(words[i::40]),) for i in range(40)], "text string").repartition(8)
+    exact, least = Counter(words), 0.01 * len(words)
+    got = {r.term: r.estimate for r in keywords.frequent_terms(df, 0.01).collect()}
+    assert {w for w, n in exact.items() if n >= least} <= set(got) <= {w for w, n in exact.items() if n >= least / 2}
+    assert all(abs(n - exact[w]) <= least / 2 for w, n in got.items())
+    assert keywords.frequent_terms(df.limit(0)).count() == 0

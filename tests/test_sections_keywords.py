@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from patmine import schemas
 from patmine.operators import keywords, labels, sections
 
@@ -61,7 +63,9 @@ def test_label_cleaning(spark):
                    "EP4": (1, None, "invalid"), "ep5": (1, 1, "ok")}
 
 
-def test_lemmas_from_a_large_table(spark):
+@pytest.mark.parametrize("in_row", [True, False])
+def test_lemmas_from_a_large_table(spark, monkeypatch, in_row):
+    monkeypatch.setattr(keywords, "FORMS_IN_ROW", 10_000 if in_row else 100)
     rows = [("a", "the bottles recycled bottles"), ("b", ""), ("c", None), ("d", "gears  gears"), ("e", "gears  gears"), ("f", "w7 none w2999")]
     df = spark.createDataFrame(rows, "EPDocNumber string, text string")
     forms = [("bottles", "bottle"), ("gears", "gear"), ("gears", "gear"), ("recycled", "recycle"), (None, "x"), ("the", None)]
@@ -71,6 +75,9 @@ def test_lemmas_from_a_large_table(spark):
     assert {r.EPDocNumber: r.out for r in done.collect()} == {
         "a": "the bottle recycle bottle", "b": "", "c": None, "d": "gear  gear", "e": "gear  gear", "f": "word7 none word2999"}
     plan = done._jdf.queryExecution().executedPlan().toString()
+    if in_row:  # no text is moved
+        assert not re.search("Join|Exchange", plan.split("Subquery")[0])
+        return
     kept = re.search(r"Generate explode\(.*\), \[([^]]*)\], false", plan).group(1)
     assert re.fullmatch(r"_text#\d+", kept)
 
