@@ -52,6 +52,27 @@ def checkpointed(df: DataFrame) -> DataFrame:
         spark.conf.set(FREE_SHUFFLES, before)
 
 
+SPREAD_KEYS = 10_000
+"""No more keys than this can each hold more than one part in so many of all rows."""
+
+
+def spread_join(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``many`` with the single row that ``one`` has for each key.
+
+    Rows of a frequent key are dealt over several tasks, and the row of ``one`` goes
+    to each of them, so a key may hold any share of all rows.  ``many`` is read
+    twice and should be checkpointed.
+    """
+    share, shares = spare_name(many, "share"), spare_name(many, "shares")
+    least = many.count() / SPREAD_KEYS
+    frequent = F.broadcast(many.groupBy(key).count().where(F.col("count") > least).select(
+        key, F.ceil(F.col("count") / max(least, 1)).cast("int").alias(shares)))
+    parts = F.coalesce(F.col(shares), F.lit(1))
+    dealt = many.join(frequent, key, "left").withColumn(share, F.pmod(F.xxhash64(F.monotonically_increasing_id()), parts).cast("int"))
+    copied = one.join(frequent, key, "left").withColumn(share, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop(shares).join(copied.drop(shares), [key, share]).drop(share)
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` is called so."""
     taken = {x.lower() for x in df.columns}

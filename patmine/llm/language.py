@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patmine.llm.corpus import checkpointed, read_table, slices
+from patmine.llm.corpus import checkpointed, read_table, slices, spread_join
 
 BUCKETS = 1 << 14
 PRIOR_PAGES = 5.0
@@ -102,9 +102,13 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
 
     total = facts.agg(*sums()).first()
     share = [((total[i] or 0) + 1) / (sum(x or 0 for x in total) + len(languages)) for i in each]
-    out = facts
-    for key in ("declared", "suffix", "domain", "host"):
-        out = out.join(facts.groupBy(key).agg(*sums(key)), key)
+    # A host lies in one domain with one suffix: what is known of all three is joined once, by host.
+    hosts = facts.groupBy("host", "domain", "suffix").agg(*sums("host"))
+    for key in ("domain", "suffix"):
+        hosts = hosts.join(hosts.groupBy(key).agg(*[F.sum(f"host_{i}").alias(f"{key}_{i}") for i in each]), key)
+    # Few languages can be declared: codes of two or three letters.
+    declared = F.broadcast(facts.groupBy("declared").agg(*sums("declared")))
+    out = spread_join(facts, hosts.drop("domain", "suffix"), "host").join(declared, "declared")
 
     def smoothed(key: str, i: int, before: Column) -> Column:
         """Share of a language among the other pages of a key, leaning on a wider group."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patmine.llm.components import components
-from patmine.llm.corpus import checkpointed, read_table, slices, spare_name
+from patmine.llm.corpus import checkpointed, read_table, slices, spare_name, spread_join
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -158,7 +158,8 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = M
     members = classes.join(roots.withColumnRenamed("node", "bits"), "bits")
     merged = members.join(members.groupBy("root").agg(F.min("first").alias("least")), "root").select("bits", "least")
     groups = classes.join(merged, "bits", "left").select("bits", F.coalesce("least", "first").alias("first"))
-    return rows.join(groups, "bits").select(
+    # All exact copies share one fingerprint, which may be that of a third of all rows.
+    return spread_join(rows, groups, "bits").select(
         "doc_id", "row_key", "bits", F.col("first.doc_id").alias("component_id"), F.col("first.row_key").alias("first_key"))
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,10 @@ from patmine.llm.corpus import checkpointed, read_table
 
 SCALE = 1024
 ROWS_PER_BLOCK = 16_384
-QUERIES_PER_BLOCK = 2_048
+QUERIES_PER_PASS = 32_768
+"""Queries that are sent to all tasks at once."""
+ROWS_PER_TASK = 262_144
+LEAST_TASKS = 64
 INDEXED_BITS = 7
 """Leading bits of a component that the index holds."""
 
@@ -115,9 +119,14 @@ def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
         F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("v"))
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    flat = column.combine_chunks().flatten().to_numpy()
-    return flat.reshape(len(column), -1)
+def _by_length(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, row numbers and the matrix of vectors, for each length of vector."""
+    lengths = pc.list_value_length(rows["v"])
+    found = {}
+    for size in lengths.unique().to_pylist():
+        own = rows.filter(pc.equal(lengths, size))
+        found[size] = own["vec_id"].to_numpy(), own["row"].to_numpy(), own["v"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+    return found
 
 
 def top_scores(vectors: DataFrame, is_query, k: int = 10, scale: int = SCALE) -> DataFrame:
@@ -125,39 +134,62 @@ def top_scores(vectors: DataFrame, is_query, k: int = 10, scale: int = SCALE) ->
 
     Columns: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``; equal scores
     go by smaller id.  Vectors meet only those of their own length.  Rows that
-    repeat an id count each on their own.  Blocks of queries meet blocks of rows,
-    so no task holds more than one of each, however many there are.
+    repeat an id count each on their own.  Every row is shuffled once, and indexed
+    once for all the queries of a pass; a task holds one block of rows at a time.
     """
-    rows = checkpointed(whole_vectors(vectors, scale)).withColumn("size", F.size("v"))
-    queries = rows.where(is_query)
+    rows = checkpointed(whole_vectors(vectors, scale))
+    queries = checkpointed(rows.where(is_query))
     n_rows, n_queries = rows.count(), queries.count()
-    row_blocks, query_blocks = -(-n_rows // ROWS_PER_BLOCK) or 1, -(-n_queries // QUERIES_PER_BLOCK) or 1
-
-    def dealt(df, own, n, other, m):
-        return df.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(n))).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long")))).groupBy("size", "row_block", "query_block")
-
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = {"query_row": [], "query_id": [], "vec_id": [], "score": []}
-        if left.num_rows and right.num_rows:
-            index, ids, own = BitSlices(_matrix(left["v"])), left["vec_id"].to_numpy(), left["row"].to_numpy()
-            for row, query_id, query in zip(right["row"].to_pylist(), right["vec_id"].to_pylist(), _matrix(right["v"])):
-                near, scores = index.top(query, k, np.flatnonzero(own == row))
-                best = np.lexsort((ids[near], -scores))[:k]
-                found["query_row"] += [row] * len(best)
-                found["query_id"] += [query_id] * len(best)
-                found["vec_id"] += ids[near[best]].tolist()
-                found["score"] += scores[best].tolist()
-        return pa.table({name: pa.array(x, pa.int64()) for name, x in found.items()})
-
-    found = dealt(rows, "row_block", row_blocks, "query_block", query_blocks).cogroup(
-        dealt(queries, "query_block", query_blocks, "row_block", row_blocks)).applyInArrow(
-        search, "query_row long, query_id long, vec_id long, score long")
+    tasks = max(-(-n_rows // ROWS_PER_TASK), min(LEAST_TASKS, -(-n_rows // ROWS_PER_BLOCK)), 1)
+    dealt = checkpointed(rows.repartition(tasks, "row"))
+    passes = -(-n_queries // QUERIES_PER_PASS) or 1
+    found = None
+    for i in range(passes):
+        own = queries.where(F.pmod(F.xxhash64("row"), F.lit(passes)) == i).toArrow()
+        part = _search(dealt, own, k)
+        found = part if found is None else found.unionAll(part)
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 
 
+def _search(rows: DataFrame, queries: pa.Table, k: int) -> DataFrame:
+    """The ``k`` best rows of each task for a bounded number of queries."""
+    shared = rows.sparkSession.sparkContext.broadcast(_by_length(queries))
+
+    def run(batches):
+        best = {size: [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(own[0]) for size, own in shared.value.items()}
+
+        def search(held: list[pa.RecordBatch]) -> None:
+            """Index one block of rows and let all queries of their length meet it."""
+            for size, (ids, places, matrix) in _by_length(pa.Table.from_batches(held)).items():
+                if size not in best:
+                    continue
+                index, at = BitSlices(matrix), {row: i for i, row in enumerate(places.tolist())}
+                for i, (row, query) in enumerate(zip(shared.value[size][1].tolist(), shared.value[size][2])):
+                    near, scores = index.top(query, k, np.array([at[row]] if row in at else [], np.int64))
+                    scores, near = np.r_[best[size][i][0], scores], np.r_[best[size][i][1], ids[near]]
+                    first = np.lexsort((near, -scores))[:k]
+                    best[size][i] = scores[first], near[first]
+
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += batch.num_rows
+            if count >= ROWS_PER_BLOCK:
+                search(held)
+                held, count = [], 0
+        if count:
+            search(held)
+        for size, (ids, places, _) in shared.value.items():
+            counts = [len(scores) for scores, _ in best[size]]
+            yield pa.RecordBatch.from_pydict({
+                "query_row": np.repeat(places, counts), "query_id": np.repeat(ids, counts),
+                "vec_id": np.concatenate([near for _, near in best[size]]), "score": np.concatenate([scores for scores, _ in best[size]])})
+
+    return rows.mapInArrow(run, "query_row long, query_id long, vec_id long, score long")
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all embeddings for every hundredth one."""
     return top_scores(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)

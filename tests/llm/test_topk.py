@@ -18,7 +18,7 @@ def brute(rows, k):
 
 def test_top_scores_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "ROWS_PER_BLOCK", 150)
-    monkeypatch.setattr(topk, "QUERIES_PER_BLOCK", 9)
+    monkeypatch.setattr(topk, "QUERIES_PER_PASS", 20)
     rng = np.random.default_rng(5)
     rows = [(i, (rng.normal(size=12) * (5 if i % 7 == 0 else 0.3)).tolist()) for i in range(500)]
     rows += [(i, [0.25] * 12) for i in range(500, 560)] + [(0, [0.1] * 12), (10, None), (20, []), (30, [float("nan")] * 12),
