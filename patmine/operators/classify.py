@@ -146,25 +146,29 @@ def evaluate(result: FitResult, test_rows: DataFrame, text: str = "text") -> Dat
     return binary_metrics(predict(result, test_rows, text))
 
 
+def score_from(train: DataFrame, rows: DataFrame, model_dir: str, text: str = "text", tol: float = 1e-8) -> DataFrame:
+    """Add ``probability`` of class 1 to ``rows`` from a model of the training rows.
+
+    If those hold a single class it has probability 1; without any the probability
+    is null.
+    """
+    classes = [r["label"] for r in train.select("label").distinct().collect()]
+    if len(classes) < 2:
+        return rows.withColumn("probability", F.lit(float(classes[0]) if classes else None).cast("double"))
+    return predict(fit(train, model_dir, text, tol=tol), rows, text).drop("prediction")
+
+
 def cross_score(rows: DataFrame, model_dir: str, folds: int = 5, text: str = "text", tol: float = 1e-8) -> DataFrame:
     """Add ``probability`` of class 1 from a model that saw no row of the same ``fold``.
 
     ``rows`` have ``fold`` (0 to ``folds`` - 1), ``label`` and a text.  Each fold is
-    scored by a model of its own, trained on all others; vocabulary and penalty
-    come from those rows too.  Where they hold a single class it has probability
-    1, and without any the probability is null.  The fits run side by side.
+    scored by a model of its own, trained on all others (see :func:`score_from`);
+    vocabulary and penalty come from those rows too.  The fits run side by side.
     """
-    counts = {(r["fold"], r["label"]): r["count"] for r in rows.groupBy("fold", "label").count().collect()}
 
     def scored(fold: int) -> DataFrame:
-        own, others = rows.where(F.col("fold") == fold), rows.where(F.col("fold") != fold)
-        classes = {label for (other, label), n in counts.items() if other != fold and n}
-        if len(classes) < 2:
-            return own.withColumn("probability", F.lit(float(classes.pop()) if classes else None).cast("double"))
-        result = fit(others, f"{model_dir}/fold_{fold}", text, tol=tol)
-        return predict(result, own, text).drop("prediction")
-
-    present = sorted({fold for fold, _ in counts}) or [0]
+        own = F.col("fold") == fold
+        return score_from(rows.where(~own), rows.where(own), f"{model_dir}/fold_{fold}", text, tol)
+
     with ThreadPoolExecutor(max_workers=folds) as pool:
-        parts = list(pool.map(scored, present))
-    return functools.reduce(DataFrame.unionByName, parts)
+        return functools.reduce(DataFrame.unionByName, pool.map(scored, range(folds)))

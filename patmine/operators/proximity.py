@@ -334,6 +334,21 @@ def findings_delta(before: DataFrame, after: DataFrame, patterns: Sequence[Patte
                        only("_after", "evidence").alias("added"), only("evidence", "_after").alias("removed"))
 
 
+def claim_scope(publications: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+    """Whether each publication claims a pattern's theme or only describes it.
+
+    ``publications`` have ``Claims``, ``has_claims`` and ``Descr``.  Columns:
+    EPDocNumber, claim_hits (null without claims), description_hits,
+    claimed_patterns (numbers from 1 in order) and scope: 'claimed', 'described' or 'none'.
+    """
+    claims = mine_documents(publications.select("EPDocNumber", "Descr", "Claims", "has_claims"), patterns, "Claims", evidence=False)
+    found = F.filter(F.transform("patterns_count_amount", lambda n, i: F.when(n > 0, i + 1)), lambda i: i.isNotNull())
+    staged = claims.select("EPDocNumber", "Descr", F.when(F.col("has_claims"), F.col("found_count")).alias("claim_hits"), found.alias("claimed_patterns"))
+    both = mine_documents(staged, patterns, "Descr", evidence=False)
+    scope = F.when(F.col("claim_hits") > 0, "claimed").when(F.col("found_count") > 0, "described").otherwise("none")
+    return both.select("EPDocNumber", "claim_hits", F.col("found_count").alias("description_hits"), "claimed_patterns", scope.alias("scope"))
+
+
 def distance_profile(df: DataFrame, patterns: Sequence[Pattern], max_d: int, text: str = "Descr") -> DataFrame:
     """Per row: ``hits_by_d`` = total hits for each distance 1..max_d."""
     patterns = check_patterns(list(patterns))

@@ -12,7 +12,7 @@ side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patmine.functions.cpc import parse_iso_date
@@ -26,26 +26,27 @@ def filter_language(sections: DataFrame, lang: str = "en") -> DataFrame:
     return sections.where(F.col("Lang") == F.lit(lang)).select("Entity", "EPNumber", "Date", "Lang", "Section", "Detail")
 
 
-def latest_section_versions(sections: DataFrame, lang: str = "en") -> DataFrame:
+def latest_section_versions(sections: DataFrame, lang: str = "en", names=(TITLE, ABSTRACT, DESCRIPTION), keys=("Entity", "EPNumber")) -> DataFrame:
     """One row per (Entity, EPNumber) with the latest title, abstract and description.
 
-    Each section is a struct ``(Date, Detail)`` or null when the publication
+    ``names`` may list other sections too.  Each section is a struct ``(Date, Detail)`` or null when the publication
     has no such row.  Nulls sort lowest, and exact repeats change nothing.
     """
-    wanted = filter_language(sections, lang).where(F.col("Section").isin(TITLE, ABSTRACT, DESCRIPTION))
+    wanted = filter_language(sections, lang).where(F.col("Section").isin(*names))
 
     def latest(section: str):
         version = F.struct(F.col("Date").alias("Date"), F.col("Detail").alias("Detail"))
         return F.max(F.when(F.col("Section") == F.lit(section), version)).alias(section)
 
-    return wanted.groupBy("Entity", "EPNumber").agg(latest(TITLE), latest(ABSTRACT), latest(DESCRIPTION))
+    return wanted.groupBy(*keys).agg(*[latest(name) for name in names])
 
 
-def assemble_from_versions(versions: DataFrame, lang: str = "en", replacement: str = "") -> DataFrame:
+def assemble_from_versions(versions: DataFrame, lang: str = "en", replacement: str = "", more: dict[str, Column] | None = None) -> DataFrame:
     """Project latest section versions into patent text rows.
 
     Publications without a title or a description are dropped; the abstract is
-    optional.  Markup is removed from abstract and description only.
+    optional.  Markup is removed from abstract and description only.  ``more`` adds
+    columns made from the versions.
     """
     return versions.where(F.col(TITLE).isNotNull() & F.col(DESCRIPTION).isNotNull()).select(
         document_key("Entity", "EPNumber").alias("EPDocNumber"),
@@ -56,6 +57,7 @@ def assemble_from_versions(versions: DataFrame, lang: str = "en", replacement: s
         F.col("Entity"),
         F.col("EPNumber").alias("IDNumber"),
         F.lit(lang).alias("Lang"),
+        *[column.alias(name) for name, column in (more or {}).items()],
     )
 
 
@@ -67,6 +69,31 @@ def assemble_patents(sections: DataFrame, lang: str = "en", replacement: str = "
     return assemble_from_versions(latest_section_versions(sections, lang), lang, replacement)
 
 
+def with_claims(sections: DataFrame, lang: str = "en") -> DataFrame:
+    """Assembled publications with their latest claims: ``Claims`` and ``has_claims`` (false without a row of claims)."""
+    versions = latest_section_versions(sections, lang, (TITLE, ABSTRACT, DESCRIPTION, CLAIMS))
+    return assemble_from_versions(versions, lang, more={"has_claims": F.col(CLAIMS).isNotNull(), "Claims": strip_markup(F.col(CLAIMS)["Detail"])})
+
+
+def text_history(sections: DataFrame, lang: str = "en") -> DataFrame:
+    """From when to when each text of a publication was current.
+
+    Columns: EPDocNumber, valid_from, valid_to, Title, Abstr and Descr.  The text on
+    a date is what assembly gives for the rows up to it; rows without a date come
+    first.  The last text of a publication has no ``valid_to``.  Versions are reduced
+    to one row per date before the shuffle, so exact repeats do not weigh on it.
+    """
+    dated = latest_section_versions(sections, lang, keys=("Entity", "EPNumber", "Date"))
+    by_date = Window.partitionBy("Entity", "EPNumber").orderBy(F.asc_nulls_first("Date"))
+    # A later date wins over all earlier ones, so the version in force is the last one met.
+    current = dated.select("Entity", "EPNumber", "Date", *[F.last(name, ignorenulls=True).over(by_date).alias(name) for name in (TITLE, ABSTRACT, DESCRIPTION)])
+    texts = assemble_from_versions(current, lang, more={"valid_from": F.col("Date")})
+    order = Window.partitionBy("Entity", "IDNumber").orderBy(F.asc_nulls_first("valid_from"))
+    text = F.struct("Title", "Abstr", "Descr")
+    changed = texts.withColumn("_same", F.coalesce(F.lag(text).over(order).eqNullSafe(text), F.lit(False))).where(~F.col("_same"))
+    return changed.select("EPDocNumber", "valid_from", F.lead("valid_from").over(order).alias("valid_to"), "Title", "Abstr", "Descr")
+
+
 def dedup_by_key(sections: DataFrame) -> DataFrame:
     """Keep the latest version of each (Entity, EPNumber, Lang, Section).
 

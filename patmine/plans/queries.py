@@ -102,6 +102,11 @@ def strip_markup(spark: SparkSession, root: str) -> DataFrame:
     return sections.markup_free(tables.patent_sections(spark, root))
 
 
+def patent_text_history(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when each English text of a publication was current."""
+    return sections.text_history(tables.patent_sections(spark, root))
+
+
 def split_column(spark: SparkSession, root: str) -> DataFrame:
     """Description rows split into paragraph pieces at <p> tags."""
     return sections.split_paragraphs(tables.patent_sections(spark, root))
@@ -309,6 +314,11 @@ def export_findings_delimited(spark: SparkSession, root: str) -> DataFrame:
     return delimited.read_delimited(spark, out, found.columns)
 
 
+def claim_scope(spark: SparkSession, root: str) -> DataFrame:
+    """Publications that claim a default pair, apart from those that only describe one."""
+    return proximity.claim_scope(sections.with_claims(tables.patent_sections(spark, root)), default_patterns(spark, root))
+
+
 def pattern_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per default pair: publications with hits and total hits, zeros included."""
     pats = default_patterns(spark, root)
