@@ -19,7 +19,7 @@ present in every harvest never forms a large join group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,10 +48,25 @@ def _on_key(patents: DataFrame, cuts: DataFrame, number: str = "publ_document_nu
 
 
 def enrich_patents(patents: DataFrame, bibliography: DataFrame, prefix: str = "EP") -> DataFrame:
-    """Attach ``cpc`` to each patent row, one output row per matching bibliography row."""
-    cuts = number_cuts(classified_numbers(bibliography, prefix))
+    """Attach ``cpc`` to each patent row, one output row per matching bibliography row.
+
+    Repeated harvests bring the same classifications again and again.  Equal ones
+    are counted before the join and repeated after it, so a publication in every
+    harvest meets its text in a few rows like any other.
+    """
+    cuts = number_cuts(distinct_matches(bibliography, prefix))
     joined = patents.join(cuts, _on_key(patents, cuts), "inner")
-    return joined.select(*[patents[c] for c in patents.columns], cuts["cpc"])
+    return joined.select(*[patents[c] for c in patents.columns], cuts["cpc"], _repeated(cuts["n_matches"])).drop("_copy")
+
+
+def distinct_matches(bibliography: DataFrame, prefix: str = "EP") -> DataFrame:
+    """Distinct (publ_document_number, cpc) with the number of bibliography rows that have them."""
+    return classified_numbers(bibliography, prefix).groupBy("publ_document_number", "cpc").agg(F.count(F.lit(1)).alias("n_matches"))
+
+
+def _repeated(n: Column) -> Column:
+    """Generates each row ``n`` times, with a column ``_copy`` to be dropped."""
+    return F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_copy")
 
 
 def match_counts(bibliography: DataFrame, prefix: str = "EP") -> DataFrame:
@@ -72,7 +87,7 @@ def repeat_per_match(per_publication: DataFrame, bibliography: DataFrame, prefix
     joined = per_publication.join(cuts, _on_key(per_publication, cuts), "inner")
     return joined.select(
         *[per_publication[c] for c in per_publication.columns],
-        F.explode(F.array_repeat(F.lit(0), cuts["n_matches"].cast("int"))).alias("_copy"),
+        _repeated(cuts["n_matches"]),
     ).drop("_copy")
 
 

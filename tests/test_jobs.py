@@ -1,6 +1,8 @@
 import os
+from collections import Counter
 
 from patmine import schemas
+from patmine.operators import corpus
 from patmine.plans import jobs
 from patmine.sources import delimited, xml
 
@@ -59,3 +61,14 @@ def test_mine_job_writes_delimited_findings(spark, scratch):
     assert back["EP0000001"].sentences == '["","Plastic is recycled.","Green plastic."]'
     assert back["EP0000002"].found_count == "0" and back["EP0000002"].occurrencesPer100Words is None
     assert back["EP0000002"].Abstr is None
+
+
+def test_a_publication_in_every_harvest_joins_in_few_rows(spark):
+    """Invented harvests: one publication comes in each of them, with two sets of codes."""
+    rows = [("EP0000001", ["A"] if i % 3 else ["A", "B"]) for i in range(3000)] + [(f"EP{i:07d}", ["C"]) for i in range(2, 300)] + [(None, ["D"])]
+    bibliography = spark.createDataFrame(rows, "publ_document_number string, cpc array<string>").repartition(6)
+    patents = spark.createDataFrame([(f"EP{i:07d}", "EP", f"{i:07d}", "text") for i in range(1, 400)], "EPDocNumber string, Entity string, IDNumber string, Descr string")
+    per_number = corpus.distinct_matches(bibliography).groupBy("publ_document_number").count()
+    assert per_number.agg({"count": "max"}).first()[0] == 2
+    got = Counter((r.EPDocNumber, tuple(r.cpc)) for r in corpus.enrich_patents(patents, bibliography).collect())
+    assert got == Counter((number, tuple(cpc)) for number, cpc in rows if number)

@@ -42,9 +42,9 @@ def test_enrichment_reuses_assembly_partitioning(spark, sf001):
         exchanges = [line for line in _plan(df).split("\n") if "Exchange hashpartitioning" in line]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert len(exchanges) == 2
-    assert any("Entity" in e and "EPNumber" in e for e in exchanges)
-    assert any("_office" in e for e in exchanges)
+    # The text moves once; the other two carry classifications, counted and then cut.
+    assert len(exchanges) == 3 and sum("Entity" in e and "EPNumber" in e for e in exchanges) == 1
+    assert any("publ_document_number" in e for e in exchanges) and any("_office" in e for e in exchanges)
 
 
 def test_each_text_is_mined_once(spark, sf001):
