@@ -82,7 +82,12 @@ def spare_name(df: DataFrame, name: str) -> str:
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[dict[str, list]]:
-    """Arrow batches as dictionaries of Python lists, a few rows at a time."""
+    """Arrow batches as dictionaries of Python lists, a few rows at a time.
+
+    Python workers serve one stage after the other, so what Arrow holds in reserve
+    is given back at the end.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows).to_pydict()
+    pa.default_memory_pool().release_unused()

@@ -25,7 +25,7 @@ SAMPLE_ROWS = 2_000
 SAMPLE_CHARS = 20_000
 """Longer documents are scored like all others, but not used for training."""
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 15, 8, 4, (1, 2, 3)
-WORDS_KEPT = 200_000
+WORDS_KEPT = 100_000
 MARKS = ".,;:!?&|()\"'"
 
 FUNCTION_WORDS = {

@@ -13,7 +13,7 @@ import os
 import re
 import struct
 
-WORDS_KEPT = 300_000
+WORDS_KEPT = 120_000
 """Words after which the cache starts a new generation: the bound on its memory."""
 
 PLAIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
