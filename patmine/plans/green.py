@@ -11,6 +11,7 @@ from patmine import paths
 from patmine.operators import classify, keywords, labels
 from patmine.operators.patterns import Pattern
 from patmine.plans import jobs, queries
+from patmine.plans.classification import METRICS_TOL
 from patmine.sources import delimited
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,7 @@ def find_green_job(spark: SparkSession, sections_path: str, responses_path: str,
     training = keywords.remove_stopwords(usable, "Descr", "text").select("EPDocNumber", F.col("greenPlastic").cast("int").alias("label"), "text").cache()
     models = paths.fresh_dir(spark, "models", "green")
     split = classify.train_test_split(training, seed)
-    held_out = classify.score_from(split.where(~F.col("is_test")), split.where("is_test"), f"{models}/held_out")
+    held_out = classify.score_from(split.where(~F.col("is_test")), split.where("is_test"), f"{models}/held_out", tol=METRICS_TOL)
     report = labels.binary_metrics(held_out.withColumn("prediction", (F.col("probability") >= 0.5).cast("int"))).first().asDict()
     log.info("classifier on held-out rows: %s", report)
     clean = labels.validate_labels(delimited.read_table(spark, labels_path, input_format)).where("status = 'ok'").select("EPDocNumber", "label")
