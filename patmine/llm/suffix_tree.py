@@ -6,16 +6,17 @@ the same context without its first word.  Distributions are smoothed with those
 of the shorter context, and each word is scored in the state of the longest
 suffix kept.  The root holds smoothed token counts.
 
-Contexts grow by one word in each pass over the training texts.  A task sums what
-it reads before a shuffle, in which the runs of a context meet as packed arrays.
-The chance of a word in a state is kept as a factor on its chance at the root, so
-scoring needs one more pass, and only the counts of rare tokens are joined to it.
+The tree grows with the corpus and is never in one place.  Texts are kept as blocks
+of tokens.  In each round every block asks for the totals of the distinct runs of
+words, or contexts, that it holds; the rows that ask for a key meet in one task,
+which adds them up and answers each block.  A key comes at most once from a block,
+however frequent it is, so no task gets more than its share.  From the answers so
+far a block works out the chances of its own words and what to ask next.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import repeat
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patmine.llm.corpus import checkpointed, read_table, slices, texts
+from patmine.llm.corpus import checkpointed, read_table, slices
 
-DEPTH = 2
+DEPTH = 3
 """Longest context in words."""
 LEAST_GAIN = 8.0
 """Divergence test: nats that a context must save over its suffix on the training texts."""
@@ -33,253 +34,220 @@ LEAST_RUN_GAIN = 2.0
 """Nats that a next word must save to have a chance of its own in a context."""
 DISCOUNT = 0.75
 """Taken from the count of each such word, for all others."""
-STATES_SIZE = 2_000_000
-"""Most chances kept of each depth, from the contexts that save most for their size: the bound on the model's memory."""
-FREQUENT = 100_000
-"""Tokens that contexts are made of, and whose counts every task holds."""
-TOKENS_KEPT = 200_000
-RUNS_HELD = 1 << 21
-"""Places that a task sums before it passes them on."""
-GROUP_TOKENS = 1 << 21
-"""Training tokens whose contexts meet in one group of a shuffle."""
+BLOCK_TOKENS = 1 << 20
+"""Tokens after which a block ends with the text at hand."""
+PART_TOKENS = 1 << 21
+"""Tokens for each part of the keys: the more there are, the more parts."""
+HASHES_KEPT = 200_000
 
 START = b"\n"
 """Stands before the first word of a text.  The empty token ends it."""
-OTHERS, RARE, FIRST, WORDS = range(4)
-"""Codes: all next words without a chance of their own, tokens that are not frequent, the start, the first frequent token."""
-BITS = 20
+ANSWERS = "block long, round int, part int, fresh long, totals binary"
 
 
-def token_counts(docs: DataFrame) -> DataFrame:
-    """``token`` and its count ``c``: words in lower case (A to Z only), and one end for each text."""
+class Hashes(dict):
+    """64-bit hashes of tokens; those met first are remembered."""
 
-    def run(batches):
-        counts = Counter()
+    def __missing__(self, token: bytes) -> int:
+        import xxhash
 
-        def flush():
-            words = [x.decode() for x in counts]
-            return pa.RecordBatch.from_pydict({"token": pa.array(words, pa.string()), "c": pa.array(counts.values(), pa.int64())})
+        found = xxhash.xxh64_intdigest(token, 42)
+        if len(self) < HASHES_KEPT:
+            self[token] = found
+        return found
 
-        for rows in slices(batches):
-            for text in rows["text"]:
-                counts.update(text.encode().lower().split())
-            counts[b""] += len(rows["text"])
-            if len(counts) > TOKENS_KEPT:
-                yield flush()
-                counts.clear()
-        if counts:
-            yield flush()
 
-    return texts(docs).mapInArrow(run, "token string, c long").groupBy("token").agg(F.sum("c").alias("c"))
+def packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers: all first bytes, then all second ones, and so on."""
+    import zstandard
 
+    numbers = np.ascontiguousarray(numbers).ravel()
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
-def split(rows: list[str]) -> list[bytes]:
-    """The tokens of some texts, one text after the other, each behind a start."""
-    found = []
-    for text in rows:
-        found.append(START)
-        found += text.encode().lower().split()
-        found.append(b"")
-    return found
 
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    import zstandard
+
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def in_blocks(docs: DataFrame, learned: Column) -> DataFrame:
+    """Whole texts as blocks of tokens: distinct ``words`` as sorted hashes, and ``codes`` that point to them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, block = Hashes(), TaskContext.get().partitionId() << 32
+        ids, learns, sizes, held, count = [], [], [], [], 0
+
+        def flush():
+            words, codes = np.unique(np.concatenate(held), return_inverse=True)
+            trained = sum(size - 1 for size, learn in zip(sizes, learns) if learn)
+            return pa.RecordBatch.from_pydict({
+                "block": pa.array([block], pa.int64()), "doc_ids": pa.array([ids], pa.list_(pa.int64())),
+                "learns": pa.array([learns], pa.list_(pa.bool_())), "sizes": pa.array([sizes], pa.list_(pa.int64())),
+                "words": [packed(words)], "codes": [packed(codes.astype(np.int32))],
+                "tokens": pa.array([count], pa.int64()), "trained": pa.array([trained], pa.int64())})
 
-def runs_of(codes: np.ndarray, depth: int) -> np.ndarray:
-    """Each token with up to ``depth`` tokens before it in its text, as one number."""
-    runs, inside = codes.copy(), codes != FIRST
-    for back in range(1, depth + 1):
-        before = np.zeros_like(codes)
-        before[back:] = codes[:-back]
-        runs |= np.where(inside, before, 0) << (BITS * back)
-        inside &= before != FIRST
-    return runs
-
-
-class SuffixTree:
-    """Contexts with the factors by which they change the chances of next words."""
-
-    def __init__(self, counts: dict[bytes, int], size: float):
-        """``counts`` of the frequent tokens, and what a smoothed count is divided by."""
-        self.codes = {START: FIRST} | {token: code for code, token in enumerate(counts, WORDS)}
-        self.root = np.zeros(len(counts) + WORDS)
-        self.root[WORDS:] = np.log10((np.fromiter(counts.values(), float, len(counts)) + 0.1) / size)
-        self.runs, self.factors = np.zeros(0, np.int64), np.zeros(0, np.float32)
-
-    def add(self, runs: np.ndarray, factors: np.ndarray) -> None:
-        runs, factors = np.r_[self.runs, runs], np.r_[self.factors, factors]
-        order = np.argsort(runs)
-        self.runs, self.factors = runs[order], factors[order]
-
-    def encode(self, tokens: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.codes.get, tokens, repeat(RARE)), np.int64, len(tokens))
-
-    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which runs the tree holds, and their log10 factors (0 for others)."""
-        if not len(self.runs):
-            return np.zeros(len(runs), bool), np.zeros(len(runs))
-        order = np.argsort(runs)  # neighbours are then looked up together
-        wanted = runs[order]
-        at = np.minimum(np.searchsorted(self.runs, wanted), len(self.runs) - 1)
-        held, factors = np.empty(len(runs), bool), np.empty(len(runs))
-        held[order] = same = self.runs[at] == wanted
-        factors[order] = np.where(same, self.factors[at], 0)
-        return held, factors
-
-    def gains(self, runs: np.ndarray, depth: int) -> np.ndarray:
-        """log10 of the factor on the last token's chance, in the state of the longest suffix of up to ``depth`` tokens."""
-        total = np.zeros(len(runs))
-        for back in range(1, depth + 1):
-            at = np.flatnonzero((runs >> (BITS * back)) & ((1 << BITS) - 1))
-            run = runs[at] & ((1 << BITS * (back + 1)) - 1)
-            held, factors = self.find(run)
-            total[at[held]] = factors[held]
-            at, run = at[~held], run[~held]
-            total[at] += self.find(run >> BITS << BITS)[1]
-        return total
-
-
-def _packed(runs: np.ndarray, groups: int) -> pa.RecordBatch:
-    """Distinct runs with their counts, one row for each group of contexts.
-
-    Runs are sent as steps, and all first bytes before all second ones: both make them compress well.
-    """
-    runs, counts = np.unique(runs, return_counts=True)
-    mixed = (runs >> BITS).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    group = ((mixed >> np.uint64(32)) % np.uint64(groups)).astype(np.int32)
-    order = np.argsort(group, kind="stable")
-    found, starts = np.unique(group[order], return_index=True)
-    planes = lambda x: np.ascontiguousarray(x).view(np.uint8).reshape(len(x), -1).T.tobytes()
-    parts = np.split(order, starts[1:]) if len(order) else []
-    return pa.RecordBatch.from_arrays([
-        pa.array(found, pa.int32()), pa.array([planes(np.diff(runs[x], prepend=0)) for x in parts], pa.binary()),
-        pa.array([planes(counts[x].astype(np.int32)) for x in parts], pa.binary())], ["part", "steps", "counts"])
-
-
-def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct runs of a group in order, and their counts over all tasks."""
-    whole = lambda x, kind: np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-    runs = np.concatenate([np.cumsum(whole(x, np.int64)) for x in table["steps"].to_pylist()])
-    counts = np.concatenate([whole(x, np.int32) for x in table["counts"].to_pylist()])
-    order = np.argsort(runs)
-    runs = runs[order]
-    first = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
-    return runs[first], np.add.reduceat(counts[order].astype(np.int64), first)
-
-
-def states(tree: SuffixTree, runs: np.ndarray, counts: np.ndarray, depth: int, least_gain: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Contexts that pass the divergence test: their runs, log10 factors, and what the context saves for each of them.
-
-    ``runs`` are in order and hold all that follows each of their contexts.  The
-    run that ends in ``OTHERS`` has the factor for every other next word.
-    """
-    context, word = runs >> BITS, runs & ((1 << BITS) - 1)
-    first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
-    own = np.cumsum(np.r_[False, context[1:] != context[:-1]])
-    seen = np.add.reduceat(counts, first)
-    before = tree.gains(runs, depth - 1)
-    shorter = 10 ** (tree.root[word] + before)
-    share = (counts - DISCOUNT) / seen[own]
-    held = (counts > 1) & (word != RARE)
-    held &= counts * np.log(share / shorter) >= LEAST_RUN_GAIN
-    rest = 1 - np.add.reduceat(np.where(held, share, 0), first)
-    chance = np.where(held, share, 0) + rest[own] * shorter
-    saved = np.add.reduceat(counts * np.where(held, np.log(chance / shorter), np.log(rest)[own]), first)
-    size = np.add.reduceat(held.astype(int), first) + 1
-    kept = (saved >= least_gain) & (size > 1)
-    held &= kept[own]
-    worth = saved / size
-    return (np.r_[runs[held], context[first][kept] << BITS], np.r_[np.log10(chance / shorter)[held] + before[held], np.log10(rest[kept])],
-            np.r_[worth[own][held], worth[kept]])
-
-
-def fit(docs: DataFrame, counts: DataFrame, least_gain: float = LEAST_GAIN) -> tuple[SuffixTree, int]:
-    """The tree of some texts with their token counts, and the number of their tokens."""
-    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("c"), "token").limit(FREQUENT).toArrow()
-    tree = SuffixTree({x.encode(): c for x, c in zip(top["token"].to_pylist(), top["c"].to_pylist())}, total + 0.1 * (distinct + 1))
-    groups = total // GROUP_TOKENS + 1
-    for depth in range(1, DEPTH + 1):
-        found = checkpointed(_tested(docs, docs.sparkSession.sparkContext.broadcast(tree), depth, groups, least_gain))
-        size = found.count()
-        if size > STATES_SIZE:
-            bound = found.agg(F.percentile_approx("worth", 1 - STATES_SIZE / size)).first()[0]
-            found = found.where(F.col("worth") > bound)
-        kept = found.select("run", "factor").toArrow()
-        tree.add(kept["run"].to_numpy(), kept["factor"].to_numpy())
-    return tree, total
-
-
-def _tested(docs: DataFrame, shared, depth: int, groups: int, least_gain: float) -> DataFrame:
-    """The states of one depth among all contexts that continue a run of the tree."""
-
-    def read(batches):
-        tree, held, count = shared.value, [], 0
         for rows in slices(batches):
-            codes = tree.encode(split(rows["text"]))
-            runs = runs_of(codes, depth)
-            runs = runs[(codes != FIRST) & (runs >> (BITS * depth) > 0)]
-            context = runs >> BITS
-            held.append(runs[tree.find(context)[0] if depth > 1 else context != RARE])
-            count += len(held[-1])
-            if count > RUNS_HELD:
-                yield _packed(np.concatenate(held), groups)
-                held, count = [], 0
-        if count:
-            yield _packed(np.concatenate(held), groups)
+            for doc_id, text, learn in zip(rows["doc_id"], rows["text"], rows["learn"]):
+                tokens = [START, *text.encode().lower().split(), b""]
+                held.append(np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens)))
+                ids.append(doc_id)
+                learns.append(learn)
+                sizes.append(len(tokens))
+                count += len(tokens)
+                if count >= BLOCK_TOKENS:
+                    yield flush()
+                    block += 1
+                    ids, learns, sizes, held, count = [], [], [], [], 0
+        if ids:
+            yield flush()
+
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+        F.coalesce(learned, F.lit(False)).alias("learn")).mapInArrow(
+        run, "block long, doc_ids array<long>, learns array<boolean>, sizes array<long>, words binary, codes binary, tokens long, trained long")
 
-    def test(table: pa.Table) -> pa.Table:
-        runs, factors, worth = states(shared.value, *_unpacked(table), depth, least_gain)
-        return pa.table({"run": runs, "factor": factors.astype(np.float32), "worth": worth.astype(np.float32)})
 
-    return texts(docs).mapInArrow(read, "part int, steps binary, counts binary").groupBy("part").applyInArrow(
-        test, "run long, factor float, worth float")
+def longer(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of runs of words: those of the contexts, continued by one word each."""
+    mixed = (context ^ (context >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))
 
 
-def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Scores of every whole text in ``docs`` under models of the texts in ``training``.
+def follow(words: np.ndarray, codes: np.ndarray, place: np.ndarray, learn: np.ndarray, answers: list[np.ndarray],
+           size: float, depth: int = DEPTH, least_gain: float = LEAST_GAIN):
+    """What a block knows by the ``answers`` so far: its next question, or in the end the counts and chances of its tokens.
+
+    ``place`` is the place of each token in its text, ``learn`` 1 in training texts and
+    ``size`` what a smoothed count is divided by.  A question is distinct keys in order and rows of numbers to be added
+    up for each.  Its answer has a first row that is 1 in one block alone for each key, then the totals.
+
+    Only runs met twice can have a chance of their own.  Their parts are met at least
+    as often, so a longer run is asked for only where both of its parts were met twice.
+    """
+    answers = iter(answers)
+    answer = next(answers, None)
+    if answer is None:
+        return words, np.bincount(codes, learn, len(words))[None]
+    known = counts = answer[1][codes]
+    chance = (counts + 0.1) / size
+    keys = words[codes]
+    for back in range(1, depth + 1):
+        at = np.flatnonzero((place[1:] >= back) & (counts[:-1] > 1)) + 1
+        before, seen = keys[at - 1], counts[at - 1]
+        again = np.flatnonzero(counts[at] > 1)
+        runs, first, own = np.unique(longer(before[again], words[codes[at[again]]]), return_index=True, return_inverse=True)
+        answer = next(answers, None)
+        if answer is None:
+            return runs, np.bincount(own, learn[at[again]], len(runs))[None]
+        met = np.zeros(len(at))
+        met[again] = answer[1][own]
+        share = np.maximum(met - DISCOUNT, 1e-9) / seen
+        gain = met * np.log(share / chance[at])
+        held = (met > 1) & (gain >= LEAST_RUN_GAIN)
+        contexts, context = np.unique(before, return_inverse=True)
+        once = again[first[answer[0] > 0]]
+        once = once[held[once]]
+        answer = next(answers, None)
+        if answer is None:
+            return contexts, np.stack([np.bincount(context[once], x[once], len(contexts)) for x in (share, gain, met)])
+        shares, gains, covered = answer[1:, context]
+        rest = 1 - shares
+        kept = (covered > 0) & (gains + (seen - covered) * np.log(rest) >= least_gain)
+        chance[at] = np.where(kept, np.where(held, share, 0) + rest * chance[at], chance[at])
+        keys, counts = np.zeros_like(keys), np.zeros_like(counts)
+        keys[at[again]], counts[at] = runs[own], met
+    return known, chance
+
+
+def by_part(keys: np.ndarray, numbers: np.ndarray, parts: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """A question in pieces of neighbouring keys, one for each part of all keys that it touches."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    found, starts = np.unique(part, return_index=True)
+    for own, start, end in zip(found.tolist(), starts, [*starts[1:], len(keys)]):
+        yield own, packed(np.diff(keys[start:end], prepend=np.uint64(0))), packed(numbers[:, start:end])
+
+
+def added_up(table: pa.Table) -> pa.Table:
+    """The answers to all questions about one part of the keys."""
+    pieces = [np.cumsum(unpacked(x, np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()]
+    numbers = np.concatenate([unpacked(x, np.float64).reshape(-1, len(k)) for x, k in zip(table["numbers"].to_pylist(), pieces)], axis=1)
+    keys, first, own = np.unique(np.concatenate(pieces), return_index=True, return_inverse=True)
+    totals = np.stack([np.bincount(own, x, len(keys)) for x in numbers])
+    owner = np.zeros(len(own))
+    owner[first] = 1
+    answers = np.vstack([owner[None], totals[:, own]])
+    ends = np.cumsum([len(x) for x in pieces])[:-1]
+    answers = np.split(answers, ends, axis=1)
+    return pa.table({
+        "block": table["block"], "round": table["round"], "part": table["part"],
+        "fresh": pa.array([int(((x[0] > 0) & (x[1] > 0)).sum()) for x in answers], pa.int64()),
+        "totals": pa.array([packed(x) for x in answers], pa.binary())})
+
+
+def known_by(block: pa.Table, answers: pa.Table, rounds: int, size: float):
+    """``follow`` for a block as stored, with the first token of each of its texts."""
+    row = block.to_pylist()[0]
+    sizes = np.array(row["sizes"])
+    first = np.cumsum(sizes) - sizes
+    codes = unpacked(row["codes"], np.int32)
+    place = np.arange(len(codes)) - np.repeat(first, sizes)
+    found = [[] for _ in range(rounds)]
+    for answer in sorted(answers.select(["round", "part", "totals"]).to_pylist(), key=lambda x: x["part"]):
+        numbers = unpacked(answer["totals"], np.float64)
+        found[answer["round"]].append(numbers.reshape(4 if answer["round"] and answer["round"] % 2 == 0 else 2, -1))
+    found = [np.concatenate(x, axis=1) if x else np.zeros((4, 0)) for x in found]
+    return row, first, follow(unpacked(row["words"], np.uint64), codes, place, np.repeat(np.array(row["learns"], float), sizes), found, size)
+
+
+def scored(docs: DataFrame, learned: Column) -> DataFrame:
+    """Scores of every whole text under a model of the texts for which ``learned`` holds.
 
     Columns: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability by smoothed token counts)
     and ``score`` (by the suffix tree).  Null texts count as empty and have only
     their end; repeated rows are scored each on their own; other columns are
-    ignored.  Without training texts both scores are 0.  Rare tokens are told apart
-    by 64-bit hashes.
+    ignored.  Without training texts both scores are 0.  Words and runs of words are
+    told apart by 64-bit hashes.
     """
-    counts = checkpointed(token_counts(training))
-    tree, total = fit(training, counts)
-    size = total + 0.1 * (counts.count() + 1)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-
-    def run(batches):
-        import xxhash
-
-        tree = shared.value
-        part, row = TaskContext.get().partitionId() << 40, 0
-        for rows in slices(batches):
-            tokens = split(rows["text"])
-            codes = tree.encode(tokens)
-            first = np.flatnonzero(codes == FIRST)
-            gains = np.where(codes == FIRST, 0, tree.gains(runs_of(codes, DEPTH), DEPTH))
-            rare = np.flatnonzero(codes == RARE)
-            keys = np.fromiter((xxhash.xxh64_intdigest(tokens[i], 42) for i in rare.tolist()), np.uint64, len(rare)).view(np.int64)
-            bounds = np.r_[np.searchsorted(rare, first), len(rare)].astype(np.int32)
-            base = np.add.reduceat(tree.root[codes], first)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows["doc_id"], pa.int64()), pa.array(np.arange(len(first)) + part + row),
-                 pa.array(np.diff(np.r_[first, len(codes)]) - 1), pa.array(np.add.reduceat((codes >= WORDS).astype(np.int64), first)),
-                 pa.array(base), pa.array(np.add.reduceat(gains, first)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys))],
-                ["doc_id", "row", "n_tokens", "n_known", "base", "gain", "rare"])
-            row += len(first)
-
-    first = checkpointed(texts(docs).mapInArrow(
-        run, "doc_id long, row long, n_tokens long, n_known long, base double, gain double, rare array<long>"))
-    rare = first.select("row", F.explode("rare").alias("key")).join(
-        counts.select(F.xxhash64("token").alias("key"), "c"), "key", "left")
-    added = rare.groupBy("row").agg(
-        F.count("c").alias("more_known"), F.sum(F.log10((F.coalesce("c", F.lit(0)) + 0.1) / F.lit(size))).alias("more_base"))
-    base = F.col("base") + F.coalesce("more_base", F.lit(0.0))
-    return first.join(added, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+    blocks = checkpointed(in_blocks(docs, learned))
+    tokens, total = blocks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
+    parts = tokens // PART_TOKENS + 1
+    answers, size = docs.sparkSession.createDataFrame([], ANSWERS), 1.0
+
+    def joined(run, schema: str) -> DataFrame:
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+
+    for done in range(2 * DEPTH + 1):
+
+        def ask(block: pa.Table, known: pa.Table) -> pa.Table:
+            row, _, (keys, numbers) = known_by(block, known, done, size)
+            rows = [(row["block"], done, *x) for x in by_part(keys, numbers, parts)]
+            kinds = {"block": pa.int64(), "round": pa.int32(), "part": pa.int32(), "keys": pa.binary(), "numbers": pa.binary()}
+            return pa.table({name: pa.array([x[i] for x in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+
+        asked = joined(ask, "block long, round int, part int, keys binary, numbers binary")
+        found = checkpointed(asked.groupBy("part").applyInArrow(added_up, ANSWERS))
+        answers = answers.unionByName(found)
+        if not done:
+            distinct = found.agg(F.coalesce(F.sum("fresh"), F.lit(0))).first()[0]
+            size = total + 0.1 * (max(distinct - 1, 0) + 1)  # the start of texts is no token
+
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        row, first, (counts, chance) = known_by(block, known, 2 * DEPTH + 1, size)
+        base = np.log10((counts + 0.1) / size)
+        better = np.log10(chance)
+        seen = (counts > 0).astype(np.int64)
+        for x in (base, better, seen):
+            x[first] = 0
+        return pa.table({
+            "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": pa.array(np.array(row["sizes"]) - 1),
+            "n_known": np.add.reduceat(seen, first), "train_tokens": pa.array([total] * len(first), pa.int64()),
+            "base_score": np.add.reduceat(base, first), "score": np.add.reduceat(better, first)})
+
+    return joined(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def held_out() -> Column:
@@ -289,6 +257,5 @@ def held_out() -> Column:
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a model of nine tenths of them."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return scored(docs, docs.where(~held_out())).select(
+    return scored(read_table(spark, folder, "documents"), ~held_out()).select(
         "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,10 +1,11 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from patmine.llm import suffix_tree as S
 
@@ -15,61 +16,100 @@ def made_up(rng, n):
     return [" \t".join(rng.choices(words, weights=[1 / (i + 1) for i in range(120)], k=rng.randrange(60))) for _ in range(n)]
 
 
-def test_base_scores_equal_plain_counts_and_the_tree_is_better(spark, monkeypatch):
-    monkeypatch.setattr(S, "FREQUENT", 10)
+def split(text):
+    return ["".join(c.lower() if c.isascii() else c for c in w) for w in (text or "").split()] + [""]
+
+
+class PlainTree:
+    """The same model in plain Python: every context in one dictionary."""
+
+    def __init__(self, texts):
+        runs = Counter()
+        for text in texts:
+            tokens = ["\n", *split(text)]
+            for end in range(len(tokens)):
+                for start in range(max(0, end - S.DEPTH), end + 1):
+                    runs[tuple(tokens[start:end + 1])] += 1
+        self.counts = {x[0]: n for x, n in runs.items() if len(x) == 1 and x[0] != "\n"}
+        self.total = sum(self.counts.values())
+        self.size = self.total + 0.1 * (len(self.counts) + 1)
+        self.states = {}
+        after = defaultdict(dict)
+        for run, n in runs.items():
+            if len(run) > 1:
+                after[run[:-1]][run[-1]] = n
+        for context in sorted(after, key=len):
+            seen, own, saved, covered = runs[context], {}, 0.0, 0
+            for word, n in after[context].items():
+                share = (n - S.DISCOUNT) / seen
+                gain = n * math.log(share / self.chance(context[1:], word))
+                if n > 1 and gain >= S.LEAST_RUN_GAIN:
+                    own[word] = share
+                    saved, covered = saved + gain, covered + n
+            rest = 1 - sum(own.values())
+            if own and saved + (seen - covered) * math.log(rest) >= S.LEAST_GAIN:
+                self.states[context] = own, rest
+
+    def chance(self, context, word):
+        if not context:
+            return (self.counts.get(word, 0) + 0.1) / self.size
+        shorter = self.chance(context[1:], word)
+        if context not in self.states:
+            return shorter
+        own, rest = self.states[context]
+        return own.get(word, 0) + rest * shorter
+
+    def score(self, text):
+        tokens = ["\n", *split(text)]
+        return sum(math.log10(self.chance(tuple(tokens[max(0, i - S.DEPTH):i]), tokens[i])) for i in range(1, len(tokens)))
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(S, "BLOCK_TOKENS", 900)
+    monkeypatch.setattr(S, "PART_TOKENS", 2000)
+
+
+def test_scores_equal_a_plain_tree(spark, small_blocks):
     rng = random.Random(5)
-    train, other = made_up(rng, 300) + [None, "", "same", "same"], made_up(rng, 40) + ["never seen ΩΩ", None]
-    split = lambda t: ["".join(c.lower() if c.isascii() else c for c in w) for w in (t or "").split()] + [""]
-    counts = Counter(w for t in train for w in split(t))
-    total, distinct = sum(counts.values()), len(counts)
-    training = spark.createDataFrame([(i, t, "x") for i, t in enumerate(train)], "doc_id long, text string, token string").repartition(4)
-    docs = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(other)], "doc_id long, text string, score double").repartition(3)
-    rows = {r.doc_id: r for r in S.scored(docs, training).collect()}
-    assert len(rows) == len(other)
-    for i, text in enumerate(other):
+    phrase = "green house stands on the hill above a river"
+    train = [f"{t} {phrase} {rng.choice('xyz')}" if i % 3 else t for i, t in enumerate(made_up(rng, 250))] + [None, "", "same", "same"]
+    other = [f"{t} {phrase}" for t in made_up(rng, 30)] + ["never seen ΩΩ", None]
+    tree = PlainTree(train)
+    assert {len(x) for x in tree.states} == {1, 2, 3}, "contexts of every length pass the test"
+    rows = [(i, t, i < len(train), "x") for i, t in enumerate(train + other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, mine boolean, words string").repartition(4)
+    got = {r.doc_id: r for r in S.scored(docs, F.col("mine")).collect()}
+    assert len(got) == len(rows)
+    for i, text, *_ in rows:
         words = split(text)
-        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in words)
-        assert rows[i].base_score == pytest.approx(base, rel=1e-9)
-        assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
-    assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values()) * 1.05
-
-
-def test_next_words_have_total_chance_one(spark):
-    rng = random.Random(3)
-    follow = {"a": "bbbbc", "b": "cccca", "c": "aaabd", "d": "a"}
-    made = []
-    for _ in range(400):
-        words = ["a"]
-        while len(words) < 12:
-            words.append("d" if words[-2:] == ["b", "c"] else rng.choice(follow[words[-1]]))
-        made.append((" ".join(words),))
-    docs = spark.createDataFrame(made, "text string").selectExpr("1 AS doc_id", "text")
-    tree, total = S.fit(docs, S.token_counts(docs))
-    assert total == 400 * 13
-    code = tree.codes
-    contexts = {int(x) >> S.BITS for x in tree.runs}
-    assert {c >> S.BITS > 0 for c in contexts} == {True, False}, "contexts of one and of two words"
-    words = np.array([code[x] for x in (b"a", b"b", b"c", b"d", b"")])
-    for context in contexts:
-        chances = 10 ** (tree.root[words] + tree.gains((context << S.BITS) | words, S.DEPTH))
-        assert sum(chances) == pytest.approx(1, abs=0.01)
-    after_bc = ((code[b"b"] << S.BITS | code[b"c"]) << S.BITS) | words
-    assert 10 ** (tree.root[words] + tree.gains(after_bc, S.DEPTH))[3] > 0.95
-
-
-def test_packed_runs_come_back_with_their_counts():
-    runs = np.random.default_rng(1).integers(1 << S.BITS, 1 << 2 * S.BITS, 500).repeat(3)
-    batch = S._packed(runs, 7)
-    assert batch.num_rows == 7
-    got = [S._unpacked(pa.Table.from_batches([batch.slice(i, 1), batch.slice(i, 1)])) for i in range(7)]
-    values, counts = np.unique(runs, return_counts=True)
-    found = dict(zip(np.concatenate([x for x, _ in got]).tolist(), np.concatenate([n for _, n in got]).tolist()))
-    assert found == dict(zip(values.tolist(), (2 * counts).tolist()))
+        base = sum(math.log10(tree.chance((), w)) for w in words)
+        assert got[i].base_score == pytest.approx(base, rel=1e-9)
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in tree.counts for w in words), tree.total)
+        assert got[i].score == pytest.approx(tree.score(text), rel=1e-6)
+    unseen = [got[i] for i in range(len(train), len(rows))]
+    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) * 0.95
+
+
+def test_totals_cover_all_blocks_and_each_key_has_one_owner():
+    rng = np.random.default_rng(1)
+    asked = [np.unique(rng.integers(0, 1 << 64, 40, np.uint64)[rng.integers(0, 40, 30)]) for _ in range(2)]
+    asked.append(np.union1d(asked[0][:9], asked[1][5:]))
+    rows = [(i, *piece) for i, keys in enumerate(asked) for piece in S.by_part(keys, np.full((1, len(keys)), i + 1.0), 1)]
+    answers = S.added_up(pa.table({
+        "block": [r[0] for r in rows], "round": [0] * len(rows), "part": [r[1] for r in rows],
+        "keys": [r[2] for r in rows], "numbers": [r[3] for r in rows]})).to_pylist()
+    owners = Counter()
+    for answer, keys in zip(answers, asked):
+        owner, totals = S.unpacked(answer["totals"], np.float64).reshape(2, -1)
+        assert totals.tolist() == [sum(i + 1 for i, other in enumerate(asked) if key in other) for key in keys]
+        owners.update(keys[owner > 0].tolist())
+    assert owners == Counter(np.unique(np.concatenate(asked)).tolist())
 
 
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    row = S.scored(docs, docs.limit(0)).first()
+    row = S.scored(docs, F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
     assert row.score == row.base_score == 0, "without training texts the smoothed chance of any token is 1"
-    assert S.scored(docs.limit(0), docs).count() == 0
+    assert S.scored(docs.limit(0), F.lit(True)).count() == 0
