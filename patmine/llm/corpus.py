@@ -52,6 +52,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
         spark.conf.set(FREE_SHUFFLES, before)
 
 
+def partitioned(df: DataFrame, parts: int, key: str) -> DataFrame:
+    """``df``, checkpointed in ``parts`` by ``key``.  Later joins and groups by ``key`` do not move its rows again."""
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # checkpoints of adaptive plans do not know their partitioning
+    try:
+        return checkpointed(df.repartition(parts, key))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 SPREAD_KEYS = 10_000
 """No more keys than this can each hold more than one part in so many of all rows."""
 

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patmine.llm.corpus import checkpointed, read_table, slices
+from patmine.llm.corpus import checkpointed, partitioned, read_table, slices
 
 DEPTH = 3
 """Longest context in words."""
@@ -38,6 +38,8 @@ BLOCK_TOKENS = 1 << 20
 """Tokens after which a block ends with the text at hand."""
 PART_TOKENS = 1 << 21
 """Tokens for each part of the keys: the more there are, the more parts."""
+PARTS_PER_SPLIT = 4
+"""Partitions of the blocks for each one of the texts: several, as blocks fall into them by chance."""
 HASHES_KEPT = 200_000
 
 START = b"\n"
@@ -72,6 +74,15 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Keys in order, as steps from one to the next."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def in_blocks(docs: DataFrame, learned: Column) -> DataFrame:
     """Whole texts as blocks of tokens: distinct ``words`` as sorted hashes, and ``codes`` that point to them."""
 
@@ -85,7 +96,7 @@ def in_blocks(docs: DataFrame, learned: Column) -> DataFrame:
             return pa.RecordBatch.from_pydict({
                 "block": pa.array([block], pa.int64()), "doc_ids": pa.array([ids], pa.list_(pa.int64())),
                 "learns": pa.array([learns], pa.list_(pa.bool_())), "sizes": pa.array([sizes], pa.list_(pa.int64())),
-                "words": [packed(words)], "codes": [packed(codes.astype(np.int32))],
+                "words": [packed_keys(words)], "codes": [packed(codes.astype(np.int32))],
                 "tokens": pa.array([count], pa.int64()), "trained": pa.array([trained], pa.int64())})
 
         for rows in slices(batches):
@@ -116,13 +127,21 @@ def longer(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def follow(words: np.ndarray, codes: np.ndarray, place: np.ndarray, learn: np.ndarray, answers: list[np.ndarray],
-           size: float, depth: int = DEPTH, least_gain: float = LEAST_GAIN):
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys in order, one place of each, and which of them stands at each place."""
+    found, own = np.unique(keys, return_inverse=True)
+    at = np.empty(len(found), np.int64)
+    at[own] = np.arange(len(own))
+    return found, at, own
+
+
+def follow(words: np.ndarray, codes: np.ndarray, place: np.ndarray, learn: np.ndarray, answers: list[np.ndarray], size: float, depth: int = DEPTH):
     """What a block knows by the ``answers`` so far: its next question, or in the end the counts and chances of its tokens.
 
     ``place`` is the place of each token in its text, ``learn`` 1 in training texts and
-    ``size`` what a smoothed count is divided by.  A question is distinct keys in order and rows of numbers to be added
-    up for each.  Its answer has a first row that is 1 in one block alone for each key, then the totals.
+    ``size`` what a smoothed count is divided by.  A question is distinct keys in order
+    and rows of numbers for them: at first and for runs of words, their count in the
+    training texts (see ``counted``), then for contexts what ``tested`` needs.
 
     Only runs met twice can have a chance of their own.  Their parts are met at least
     as often, so a longer run is asked for only where both of its parts were met twice.
@@ -133,57 +152,77 @@ def follow(words: np.ndarray, codes: np.ndarray, place: np.ndarray, learn: np.nd
         return words, np.bincount(codes, learn, len(words))[None]
     known = counts = answer[1][codes]
     chance = (counts + 0.1) / size
-    keys = words[codes]
+    runs, run = words, codes
     for back in range(1, depth + 1):
         at = np.flatnonzero((place[1:] >= back) & (counts[:-1] > 1)) + 1
-        before, seen = keys[at - 1], counts[at - 1]
+        before, seen = run[at - 1], counts[at - 1]
         again = np.flatnonzero(counts[at] > 1)
-        runs, first, own = np.unique(longer(before[again], words[codes[at[again]]]), return_index=True, return_inverse=True)
+        longest, first, own = distinct(longer(runs[before[again]], words[codes[at[again]]]))
         answer = next(answers, None)
         if answer is None:
-            return runs, np.bincount(own, learn[at[again]], len(runs))[None]
+            return longest, np.bincount(own, learn[at[again]], len(longest))[None]
         met = np.zeros(len(at))
         met[again] = answer[1][own]
         share = np.maximum(met - DISCOUNT, 1e-9) / seen
         gain = met * np.log(share / chance[at])
         held = (met > 1) & (gain >= LEAST_RUN_GAIN)
-        contexts, context = np.unique(before, return_inverse=True)
+        times = np.zeros(len(runs))
+        times[before] = seen
         once = again[first[answer[0] > 0]]
         once = once[held[once]]
         answer = next(answers, None)
         if answer is None:
-            return contexts, np.stack([np.bincount(context[once], x[once], len(contexts)) for x in (share, gain, met)])
-        shares, gains, covered = answer[1:, context]
-        rest = 1 - shares
-        kept = (covered > 0) & (gains + (seen - covered) * np.log(rest) >= least_gain)
-        chance[at] = np.where(kept, np.where(held, share, 0) + rest * chance[at], chance[at])
-        keys, counts = np.zeros_like(keys), np.zeros_like(counts)
-        keys[at[again]], counts[at] = runs[own], met
+            sums = [np.bincount(before[once], x, len(runs)) for x in (None, met[once], gain[once].astype(np.float32))]
+            return runs[times > 0], np.stack([times, *sums])[:, times > 0]
+        rest = np.ones(len(runs))
+        rest[times > 0] = answer[0]
+        rest = rest[before]
+        chance[at] = np.where(held & (rest < 1), share, 0) + rest * chance[at]
+        run, counts = np.zeros(len(codes), np.int64), np.zeros(len(codes))
+        runs, run[at[again]], counts[at] = longest, own, met
     return known, chance
 
 
+def counted(own: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """For the keys of all blocks, of which those with the same ``own`` are equal: 1 in one block alone, and the total count."""
+    total = np.bincount(own, numbers[0])
+    owner = np.zeros(len(total), np.int64)
+    owner[own] = np.arange(len(own))
+    return np.stack([owner[own] == np.arange(len(own)), total[own]])
+
+
+def tested(own: np.ndarray, numbers: np.ndarray, least_gain: float = LEAST_GAIN) -> np.ndarray:
+    """What contexts leave to next words without a chance of their own; 1 for contexts that fail the divergence test.
+
+    ``numbers``: how often the context was met; next words with a chance of their own,
+    their count and the nats that they save, each from the one block that owns the run.
+    """
+    held, covered, gains = (np.bincount(own, x) for x in numbers[1:])
+    seen = np.empty(len(held))
+    seen[own] = numbers[0]
+    rest = 1 - (covered - DISCOUNT * held) / seen
+    kept = (held > 0) & (gains + (seen - covered) * np.log(rest) >= least_gain)
+    return np.where(kept, rest, 1).astype(np.float32).astype(float)[own][None]
+
+
 def by_part(keys: np.ndarray, numbers: np.ndarray, parts: int) -> Iterator[tuple[int, bytes, bytes]]:
     """A question in pieces of neighbouring keys, one for each part of all keys that it touches."""
     part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
     found, starts = np.unique(part, return_index=True)
     for own, start, end in zip(found.tolist(), starts, [*starts[1:], len(keys)]):
-        yield own, packed(np.diff(keys[start:end], prepend=np.uint64(0))), packed(numbers[:, start:end])
+        yield own, packed_keys(keys[start:end]), packed(numbers[:, start:end])
 
 
-def added_up(table: pa.Table) -> pa.Table:
+def answered(table: pa.Table) -> pa.Table:
     """The answers to all questions about one part of the keys."""
-    pieces = [np.cumsum(unpacked(x, np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()]
+    pieces = [unpacked_keys(x) for x in table["keys"].to_pylist()]
     numbers = np.concatenate([unpacked(x, np.float64).reshape(-1, len(k)) for x, k in zip(table["numbers"].to_pylist(), pieces)], axis=1)
-    keys, first, own = np.unique(np.concatenate(pieces), return_index=True, return_inverse=True)
-    totals = np.stack([np.bincount(own, x, len(keys)) for x in numbers])
-    owner = np.zeros(len(own))
-    owner[first] = 1
-    answers = np.vstack([owner[None], totals[:, own]])
-    ends = np.cumsum([len(x) for x in pieces])[:-1]
-    answers = np.split(answers, ends, axis=1)
+    own = np.unique(np.concatenate(pieces), return_inverse=True)[1]
+    answers = (counted if len(numbers) == 1 else tested)(own, numbers)
+    answers = np.split(answers, np.cumsum([len(x) for x in pieces])[:-1], axis=1)
     return pa.table({
         "block": table["block"], "round": table["round"], "part": table["part"],
-        "fresh": pa.array([int(((x[0] > 0) & (x[1] > 0)).sum()) for x in answers], pa.int64()),
+        "fresh": pa.array([int(((x[0] > 0) & (x[-1] > 0)).sum()) for x in answers], pa.int64()),
         "totals": pa.array([packed(x) for x in answers], pa.binary())})
 
 
@@ -197,9 +236,9 @@ def known_by(block: pa.Table, answers: pa.Table, rounds: int, size: float):
     found = [[] for _ in range(rounds)]
     for answer in sorted(answers.select(["round", "part", "totals"]).to_pylist(), key=lambda x: x["part"]):
         numbers = unpacked(answer["totals"], np.float64)
-        found[answer["round"]].append(numbers.reshape(4 if answer["round"] and answer["round"] % 2 == 0 else 2, -1))
-    found = [np.concatenate(x, axis=1) if x else np.zeros((4, 0)) for x in found]
-    return row, first, follow(unpacked(row["words"], np.uint64), codes, place, np.repeat(np.array(row["learns"], float), sizes), found, size)
+        found[answer["round"]].append(numbers.reshape(1 if answer["round"] and answer["round"] % 2 == 0 else 2, -1))
+    found = [np.concatenate(x, axis=1) if x else np.zeros((2, 0)) for x in found]
+    return row, first, follow(unpacked_keys(row["words"]), codes, place, np.repeat(np.array(row["learns"], float), sizes), found, size)
 
 
 def scored(docs: DataFrame, learned: Column) -> DataFrame:
@@ -212,7 +251,7 @@ def scored(docs: DataFrame, learned: Column) -> DataFrame:
     ignored.  Without training texts both scores are 0.  Words and runs of words are
     told apart by 64-bit hashes.
     """
-    blocks = checkpointed(in_blocks(docs, learned))
+    blocks = partitioned(in_blocks(docs, learned), PARTS_PER_SPLIT * docs.rdd.getNumPartitions(), "block")
     tokens, total = blocks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
     parts = tokens // PART_TOKENS + 1
     answers, size = docs.sparkSession.createDataFrame([], ANSWERS), 1.0
@@ -229,11 +268,11 @@ def scored(docs: DataFrame, learned: Column) -> DataFrame:
             return pa.table({name: pa.array([x[i] for x in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
 
         asked = joined(ask, "block long, round int, part int, keys binary, numbers binary")
-        found = checkpointed(asked.groupBy("part").applyInArrow(added_up, ANSWERS))
+        found = checkpointed(asked.groupBy("part").applyInArrow(answered, ANSWERS))
         answers = answers.unionByName(found)
         if not done:
-            distinct = found.agg(F.coalesce(F.sum("fresh"), F.lit(0))).first()[0]
-            size = total + 0.1 * (max(distinct - 1, 0) + 1)  # the start of texts is no token
+            fresh = found.agg(F.coalesce(F.sum("fresh"), F.lit(0))).first()[0]
+            size = total + 0.1 * (max(fresh - 1, 0) + 1)  # the start of texts is no token
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
         row, first, (counts, chance) = known_by(block, known, 2 * DEPTH + 1, size)

@@ -96,7 +96,7 @@ def test_totals_cover_all_blocks_and_each_key_has_one_owner():
     asked = [np.unique(rng.integers(0, 1 << 64, 40, np.uint64)[rng.integers(0, 40, 30)]) for _ in range(2)]
     asked.append(np.union1d(asked[0][:9], asked[1][5:]))
     rows = [(i, *piece) for i, keys in enumerate(asked) for piece in S.by_part(keys, np.full((1, len(keys)), i + 1.0), 1)]
-    answers = S.added_up(pa.table({
+    answers = S.answered(pa.table({
         "block": [r[0] for r in rows], "round": [0] * len(rows), "part": [r[1] for r in rows],
         "keys": [r[2] for r in rows], "numbers": [r[3] for r in rows]})).to_pylist()
     owners = Counter()
