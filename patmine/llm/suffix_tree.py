@@ -251,7 +251,7 @@ def scored(docs: DataFrame, learned: Column) -> DataFrame:
     ignored.  Without training texts both scores are 0.  Words and runs of words are
     told apart by 64-bit hashes.
     """
-    blocks = partitioned(in_blocks(docs, learned), PARTS_PER_SPLIT * docs.rdd.getNumPartitions(), "block")
+    blocks = partitioned(in_blocks(docs, learned), PARTS_PER_SPLIT * max(1, docs.rdd.getNumPartitions()), "block")
     tokens, total = blocks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
     parts = tokens // PART_TOKENS + 1
     answers, size = docs.sparkSession.createDataFrame([], ANSWERS), 1.0
