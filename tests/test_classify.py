@@ -92,3 +92,14 @@ def test_cross_scores_without_two_classes(spark, scratch):
     assert {r.EPDocNumber: r.probability for r in classify.cross_score(df, scratch, 2).collect()} == {"a": 0.0, "b": 1.0, "c": 1.0}
     assert [r.probability for r in classify.cross_score(df.where("fold = 0"), scratch, 2).collect()] == [None]
     assert classify.cross_score(df.limit(0), scratch, 2).count() == 0
+
+
+def test_long_texts_get_more_tasks(spark, scratch, monkeypatch):
+    df = spark.createDataFrame(_rows(), "EPDocNumber string, text string, label int")
+    one = classify.fit(df, scratch + "/one", "text", tol=1e-12)
+    monkeypatch.setattr(classify, "CHARACTERS_PER_TASK", 500)
+    more = classify.fit(df, scratch + "/more", "text", tol=1e-12)
+    assert one.extra["tasks"] == 1 and more.extra["tasks"] == -(-sum(len(text) for _, text, _ in _rows()) // 500) > 1
+    want = {r.term: r.weight for r in classify.weights(one).collect()}
+    got = {r.term: r.weight for r in classify.weights(more).collect()}
+    assert got.keys() == want.keys() and all(abs(got[t] - want[t]) < 1e-4 for t in want)
