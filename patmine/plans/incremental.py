@@ -35,9 +35,14 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
     return latest.repartitionByRange("share", "Entity", "EPNumber")
 
 
+def _text_rows(rows: DataFrame, lang: str) -> DataFrame:
+    """The section rows that patent text is made of."""
+    return rows.where((F.col("Lang") == F.lit(lang)) & F.col("Section").isin(*_PARTS))
+
+
 def section_versions(rows: DataFrame, lang: str = "en") -> DataFrame:
     """Latest (Date, Detail) per (Entity, EPNumber, Section) for the English parts."""
-    wanted = rows.where((F.col("Lang") == F.lit(lang)) & F.col("Section").isin(*_PARTS))
+    wanted = _text_rows(rows, lang)
     share = F.pmod(F.xxhash64("Entity", "EPNumber"), F.lit(SHARES)).cast("int")
     return _latest_versions(wanted.select(share.alias("share"), "Entity", "EPNumber", "Section", F.struct("Date", "Detail").alias("v")))
 
@@ -71,9 +76,12 @@ def _latest_findings(rows: DataFrame) -> DataFrame:
 
 
 def upsert_findings(spark: SparkSession, batch: DataFrame, table_dir: str, patterns: list[Pattern], lang: str = "en") -> None:
-    """Merge section rows, then replace the findings of the publications they touch."""
+    """Merge section rows, then replace the findings of the publications whose text they touch.
+
+    Claims and rows in other languages change no findings, so they cause no mining.
+    """
     number = upsert_sections(spark, batch, table_dir, lang)
-    keys = batch.select("Entity", "EPNumber").distinct()
+    keys = _text_rows(batch, lang).select("Entity", "EPNumber").distinct()
     share = F.pmod(F.xxhash64("Entity", "EPNumber"), F.lit(SHARES)).cast("int")
     shares = [r[0] for r in keys.select(share).distinct().collect()]
     touched = merged.read(spark, f"{table_dir}/versions", schemas.SECTION_VERSIONS).where(F.col("share").isin(shares)).join(keys, ["Entity", "EPNumber"], "left_semi")
