@@ -348,7 +348,8 @@ def distance_sweep(spark: SparkSession, root: str, max_d: int = 15) -> DataFrame
 
 def top_patents_by_density(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` publications with the densest hits (a top-k report)."""
-    dens = hit_density(spark, root).where(F.col("occurrencesPer100Words").isNotNull())
+    # A text has a density if it has a word; asked of the text, that needs no count of all its words.
+    dens = mined_patents(spark, root).where(F.col("Descr").rlike(r"(?U)\S"))
     top = dens.orderBy(F.col("occurrencesPer100Words").desc(), F.col("found_count").desc(), F.col("EPDocNumber").asc()).limit(k)
     from pyspark.sql import Window
 

@@ -5,6 +5,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
+from patmine.functions.text import sentence_prefilter
 from patmine.operators import proximity as P
 from patmine.operators.patterns import Pattern, check_patterns, numbered
 
@@ -166,3 +167,22 @@ def test_tokens_and_punctuation(spark):
     flags = dict(toks)
     assert flags["-"] and flags["("] and flags[","] and flags["."]
     assert not flags["°"] and not flags["≥"] and not flags["µm"]
+
+
+def test_sentence_screen_counts_token_starts(spark):
+    """Sentences are cut into tokens only if two of these may begin with a term."""
+    def starts(text, terms):
+        df = spark.createDataFrame([(text,)], "s string")
+        return df.select(F.regexp_count("s", F.lit(sentence_prefilter(terms)))).first()[0]
+
+    assert starts("Bioplastic or PLASTICS, (plastic)", ["plastic", "recycl"]) == 2
+    assert starts("re-usable Kelp, reusable", ["re.?usab", "kelp"]) == 3  # the Kelvin sign is a K
+    assert starts("bioplastic plastic", [".?plastic", "recycl"]) >= 2  # may begin with any sign
+    assert starts("green house", ["green.?house", "house"]) == 2  # one may begin within another
+
+
+def test_terms_that_begin_with_no_letter(spark):
+    pats = numbered([["x?plastic", "recycl|[0-9]+"], ["éco", "plastic"]], 10)
+    texts = ["Xplastic is recycled.", "Plastic has 30 parts.", "Écologie: plastic.", "bioplastic 30"]
+    rows = P.mine_documents(_docs(spark, texts), pats, evidence=False).orderBy("EPDocNumber").collect()
+    assert [r.patterns_count_amount for r in rows] == [[1, 0], [1, 0], [0, 1], [0, 0]]
