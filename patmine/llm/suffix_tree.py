@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,23 +41,20 @@ PART_TOKENS = 1 << 21
 """Tokens for each part of the keys: the more there are, the more parts."""
 PARTS_PER_SPLIT = 4
 """Partitions of the blocks for each one of the texts: several, as blocks fall into them by chance."""
-HASHES_KEPT = 200_000
 
-START = b"\n"
-"""Stands before the first word of a text.  The empty token ends it."""
+START = "A"
+"""Stands before the first word of a text; no lower-case word is equal to it.  The empty token ends a text."""
 ANSWERS = "block long, round int, part int, fresh long, totals binary"
+"""``round`` numbers the questions: even ones after 0 test contexts, the others count."""
+ASKED_AT_ONCE = [1, 1, 1, 1, *[2] * (DEPTH - 2), 1]
+"""Questions that go out together: from contexts of two words on, their test and the next longer runs."""
 
 
-class Hashes(dict):
-    """64-bit hashes of tokens; those met first are remembered."""
-
-    def __missing__(self, token: bytes) -> int:
-        import xxhash
-
-        found = xxhash.xxh64_intdigest(token, 42)
-        if len(self) < HASHES_KEPT:
-            self[token] = found
-        return found
+def tokenized(texts: list[str]) -> tuple[pa.Array, list[int]]:
+    """The tokens of all texts, one after the other, and how many each text has."""
+    # The space at the end leaves an empty piece after the last word.
+    found = pc.ascii_split_whitespace(pc.binary_join_element_wise(START, pc.ascii_lower(pa.array(texts, pa.string())), "", " "))
+    return found.flatten(), pc.list_value_length(found).to_pylist()
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -64,7 +62,7 @@ def packed(numbers: np.ndarray) -> bytes:
     import zstandard
 
     numbers = np.ascontiguousarray(numbers).ravel()
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).ravel(), 1)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
@@ -87,11 +85,16 @@ def in_blocks(docs: DataFrame, learned: Column) -> DataFrame:
     """Whole texts as blocks of tokens: distinct ``words`` as sorted hashes, and ``codes`` that point to them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, block = Hashes(), TaskContext.get().partitionId() << 32
+        import xxhash
+
+        block = TaskContext.get().partitionId() << 32
         ids, learns, sizes, held, count = [], [], [], [], 0
 
         def flush():
-            words, codes = np.unique(np.concatenate(held), return_inverse=True)
+            found = pa.concat_arrays(held).dictionary_encode()
+            each = found.dictionary.to_numpy(zero_copy_only=False)
+            words, _, own = distinct(np.fromiter((xxhash.xxh64_intdigest(x, 42) for x in each), np.uint64, len(each)))
+            codes = own[found.indices.to_numpy()]
             trained = sum(size - 1 for size, learn in zip(sizes, learns) if learn)
             return pa.RecordBatch.from_pydict({
                 "block": pa.array([block], pa.int64()), "doc_ids": pa.array([ids], pa.list_(pa.int64())),
@@ -100,13 +103,15 @@ def in_blocks(docs: DataFrame, learned: Column) -> DataFrame:
                 "tokens": pa.array([count], pa.int64()), "trained": pa.array([trained], pa.int64())})
 
         for rows in slices(batches):
-            for doc_id, text, learn in zip(rows["doc_id"], rows["text"], rows["learn"]):
-                tokens = [START, *text.encode().lower().split(), b""]
-                held.append(np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens)))
+            found, lengths = tokenized(rows["text"])
+            start = 0
+            for doc_id, size, learn in zip(rows["doc_id"], lengths, rows["learn"]):
+                held.append(found.slice(start, size))
+                start += size
                 ids.append(doc_id)
                 learns.append(learn)
-                sizes.append(len(tokens))
-                count += len(tokens)
+                sizes.append(size)
+                count += size
                 if count >= BLOCK_TOKENS:
                     yield flush()
                     block += 1
@@ -129,58 +134,66 @@ def longer(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different keys in order, one place of each, and which of them stands at each place."""
-    found, own = np.unique(keys, return_inverse=True)
-    at = np.empty(len(found), np.int64)
-    at[own] = np.arange(len(own))
-    return found, at, own
+    order = np.argsort(keys)
+    ranked = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    own = np.empty(len(keys), np.int64)
+    own[order] = np.cumsum(new) - 1
+    return ranked[new], order[new], own
 
 
 def follow(words: np.ndarray, codes: np.ndarray, place: np.ndarray, learn: np.ndarray, answers: list[np.ndarray], size: float, depth: int = DEPTH):
-    """What a block knows by the ``answers`` so far: its next question, or in the end the counts and chances of its tokens.
+    """What a block knows by the ``answers`` so far: its next questions, or in the end the counts and chances of its tokens.
 
     ``place`` is the place of each token in its text, ``learn`` 1 in training texts and
     ``size`` what a smoothed count is divided by.  A question is distinct keys in order
     and rows of numbers for them: at first and for runs of words, their count in the
-    training texts (see ``counted``), then for contexts what ``tested`` needs.
+    training texts (see ``counted``), then for contexts what ``tested`` needs.  Which
+    longer runs to count does not depend on that test, so both are asked at once, but
+    for contexts of one word: these are so many that both would take much disk.
 
     Only runs met twice can have a chance of their own.  Their parts are met at least
     as often, so a longer run is asked for only where both of its parts were met twice.
     """
-    answers = iter(answers)
+    answers, questions = iter(answers), []
     answer = next(answers, None)
     if answer is None:
-        return words, np.bincount(codes, learn, len(words))[None]
+        return [(words, np.bincount(codes, learn, len(words))[None])]
     known = counts = answer[1][codes]
     chance = (counts + 0.1) / size
     runs, run = words, codes
     for back in range(1, depth + 1):
         at = np.flatnonzero((place[1:] >= back) & (counts[:-1] > 1)) + 1
-        before, seen = run[at - 1], counts[at - 1]
+        before = run[at - 1]
         again = np.flatnonzero(counts[at] > 1)
-        longest, first, own = distinct(longer(runs[before[again]], words[codes[at[again]]]))
+        ends = at[again]
+        longest, first, own = distinct(longer(runs[before[again]], words[codes[ends]]))
         answer = next(answers, None)
         if answer is None:
-            return longest, np.bincount(own, learn[at[again]], len(longest))[None]
-        met = np.zeros(len(at))
-        met[again] = answer[1][own]
-        share = np.maximum(met - DISCOUNT, 1e-9) / seen
-        gain = met * np.log(share / chance[at])
-        held = (met > 1) & (gain >= LEAST_RUN_GAIN)
+            return [*questions, (longest, np.bincount(own, learn[ends], len(longest))[None])]
         times = np.zeros(len(runs))
-        times[before] = seen
-        once = again[first[answer[0] > 0]]
-        once = once[held[once]]
-        answer = next(answers, None)
-        if answer is None:
-            sums = [np.bincount(before[once], x, len(runs)) for x in (None, met[once], gain[once].astype(np.float32))]
-            return runs[times > 0], np.stack([times, *sums])[:, times > 0]
-        rest = np.ones(len(runs))
-        rest[times > 0] = answer[0]
-        rest = rest[before]
-        chance[at] = np.where(held & (rest < 1), share, 0) + rest * chance[at]
+        times[before] = counts[at - 1]
+        # Equal runs have equal chances, so these are worked out once for each.
+        met, context = answer[1], before[again[first]]
+        share = np.maximum(met - DISCOUNT, 1e-9) / times[context]
+        gain = met * np.log(share / chance[ends[first]])
+        held = (met > 1) & (gain >= LEAST_RUN_GAIN)
+        test = next(answers, None)
+        if test is None:
+            once = held & (answer[0] > 0)
+            sums = [np.bincount(context[once], x, len(runs)) for x in (None, met[once], gain[once].astype(np.float32))]
+            questions = [(runs[times > 0], np.stack([times, *sums])[:, times > 0])]
+            if back == 1:
+                return questions
+        else:
+            rest = np.ones(len(runs))
+            rest[times > 0] = test[0]
+            chance[at] *= rest[before]
+            chance[ends] += np.where(held & (rest[context] < 1), share, 0)[own]
         run, counts = np.zeros(len(codes), np.int64), np.zeros(len(codes))
-        runs, run[at[again]], counts[at] = longest, own, met
-    return known, chance
+        runs, run[ends], counts[ends] = longest, own, met[own]
+    return questions or (known, chance)
 
 
 def counted(own: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -226,14 +239,14 @@ def answered(table: pa.Table) -> pa.Table:
         "totals": pa.array([packed(x) for x in answers], pa.binary())})
 
 
-def known_by(block: pa.Table, answers: pa.Table, rounds: int, size: float):
+def known_by(block: pa.Table, answers: pa.Table, questions: int, size: float):
     """``follow`` for a block as stored, with the first token of each of its texts."""
     row = block.to_pylist()[0]
     sizes = np.array(row["sizes"])
     first = np.cumsum(sizes) - sizes
     codes = unpacked(row["codes"], np.int32)
     place = np.arange(len(codes)) - np.repeat(first, sizes)
-    found = [[] for _ in range(rounds)]
+    found = [[] for _ in range(questions)]
     for answer in sorted(answers.select(["round", "part", "totals"]).to_pylist(), key=lambda x: x["part"]):
         numbers = unpacked(answer["totals"], np.float64)
         found[answer["round"]].append(numbers.reshape(1 if answer["round"] and answer["round"] % 2 == 0 else 2, -1))
@@ -259,23 +272,25 @@ def scored(docs: DataFrame, learned: Column) -> DataFrame:
     def joined(run, schema: str) -> DataFrame:
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 
-    for done in range(2 * DEPTH + 1):
+    done = 0
+    for together in ASKED_AT_ONCE:
 
         def ask(block: pa.Table, known: pa.Table) -> pa.Table:
-            row, _, (keys, numbers) = known_by(block, known, done, size)
-            rows = [(row["block"], done, *x) for x in by_part(keys, numbers, parts)]
+            row, _, questions = known_by(block, known, done, size)
+            rows = [(row["block"], done + i, *x) for i, question in enumerate(questions) for x in by_part(*question, parts)]
             kinds = {"block": pa.int64(), "round": pa.int32(), "part": pa.int32(), "keys": pa.binary(), "numbers": pa.binary()}
             return pa.table({name: pa.array([x[i] for x in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
 
         asked = joined(ask, "block long, round int, part int, keys binary, numbers binary")
-        found = checkpointed(asked.groupBy("part").applyInArrow(answered, ANSWERS))
+        found = checkpointed(asked.groupBy("round", "part").applyInArrow(answered, ANSWERS))
         answers = answers.unionByName(found)
         if not done:
             fresh = found.agg(F.coalesce(F.sum("fresh"), F.lit(0))).first()[0]
             size = total + 0.1 * (max(fresh - 1, 0) + 1)  # the start of texts is no token
+        done += together
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        row, first, (counts, chance) = known_by(block, known, 2 * DEPTH + 1, size)
+        row, first, (counts, chance) = known_by(block, known, done, size)
         base = np.log10((counts + 0.1) / size)
         better = np.log10(chance)
         seen = (counts > 0).astype(np.int64)

@@ -107,6 +107,25 @@ def test_totals_cover_all_blocks_and_each_key_has_one_owner():
     assert owners == Counter(np.unique(np.concatenate(asked)).tolist())
 
 
+def test_contexts_are_tested_while_longer_runs_are_counted():
+    rng = np.random.default_rng(3)
+    codes = np.minimum(rng.geometric(0.3, 4000), 12) - 1
+    words, place, learn = np.arange(1, 13, dtype=np.uint64) << np.uint64(50), np.arange(4000), np.ones(4000)
+    answers, together = [], []
+    while isinstance(questions := S.follow(words, codes, place, learn, answers, 4001.0), list):
+        together.append(len(questions))
+        for keys, numbers in questions:
+            assert (np.diff(keys) > 0).all()
+            answers.append((S.counted if len(numbers) == 1 else S.tested)(np.arange(len(keys)), numbers))
+    assert together == S.ASKED_AT_ONCE == [1, 1, 1, 1, 2, 1]
+
+
+def test_tokens_are_lower_case_words_and_an_end():
+    found, sizes = S.tokenized(["  One\x0btwo\x1cÉ \n", "", " "])
+    assert found.to_pylist() == [S.START, "one", "two\x1cÉ", "", S.START, "", S.START, ""]
+    assert sizes == [4, 2, 2]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = S.scored(docs, F.lit(False)).first()
